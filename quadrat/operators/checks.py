@@ -214,13 +214,14 @@ def positive_observations(dense_count: DataFrame, dense_length: DataFrame,
             .select(F.lit("count").alias("source"), *SAMPLE_KEY, *TAXON)
             .unionByName(dense_length.where(F.col("number") > 0)
                          .select(F.lit("length").alias("source"), *SAMPLE_KEY, *TAXON)))
-    return apply_synonyms(rows.distinct(), synonyms).distinct()
+    return apply_synonyms(rows.distinct(), synonyms).distinct().select("source", *SAMPLE_KEY, *TAXON)
 
 
 def taxa_not_in_list(dense_count: DataFrame, dense_length: DataFrame, synonyms: DataFrame,
                      traits: DataFrame) -> DataFrame:
     seen = positive_observations(dense_count, dense_length, synonyms)
-    return seen.join(traits.select(*TAXON).distinct(), list(TAXON), "left_anti")
+    return (seen.join(traits.select(*TAXON).distinct(), list(TAXON), "left_anti")
+            .select("source", *SAMPLE_KEY, *TAXON))
 
 
 def out_of_region_taxa(dense_count: DataFrame, dense_length: DataFrame, synonyms: DataFrame,

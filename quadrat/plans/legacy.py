@@ -90,7 +90,7 @@ def legacy_length_migration(lengths: DataFrame, synonyms: DataFrame, traits: Dat
 def legacy_habitat_migration(points: DataFrame, legacy: DataFrame) -> DataFrame:
     """Habitat points of deployments that the migrated legacy sheet knows (exact text)."""
     known = legacy.select(*SAMPLE_KEY).distinct()
-    return points.join(known, list(SAMPLE_KEY), "left_semi")
+    return points.join(known, list(SAMPLE_KEY), "left_semi").select(*points.columns)
 
 
 def legacy_campaigns(legacy: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from quadrat.operators import (abundance, checks, habitat, sketches, spatial, su
 from quadrat.operators.abundance import successful_samples
 from quadrat.plans import audit, legacy, roundtrip, uploads
 from quadrat.session import run_folder
-from quadrat.sources.tables import SurveyTables
+from quadrat.sources.tables import SurveyTables, stream_source
+from quadrat.streaming import length_alerts, maxn_stream
 
 
 def _t(spark: SparkSession, root: str) -> SurveyTables:
@@ -482,3 +483,25 @@ def approx_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def label_lineage_check(spark: SparkSession, root: str) -> DataFrame:
     """Label lineages rebuilt from parent links and compared with the stored text."""
     return habitat.label_lineage_check(_t(spark, root).label_scheme)
+
+
+# --- streams ------------------------------------------------------------------------------------
+
+def points_stream_maxn(spark: SparkSession, root: str) -> DataFrame:
+    """Stage-level MaxN maintained over frame annotations read as a stream."""
+    t = _t(spark, root)
+    folder = run_folder(spark, "points-stream-maxn")
+    source, options = stream_source(root, "frame_points")
+    maxn_stream.run_maxn_stream(spark, source, t.survey_samples, t.frame_points.schema,
+                                f"{folder}/table", f"{folder}/checkpoint", source_options=options)
+    return maxn_stream.current_maxn(spark, f"{folder}/table")
+
+
+def stream_length_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stereo measurements breaking a quality limit, flagged as they arrive."""
+    t = _t(spark, root)
+    folder = run_folder(spark, "stream-length-alerts")
+    source, options = stream_source(root, "stereo_lengths")
+    length_alerts.run_length_alerts(spark, source, t.stereo_lengths.schema, f"{folder}/alerts",
+                                    f"{folder}/checkpoint", source_options=options)
+    return length_alerts.read_alerts(spark, f"{folder}/alerts")

@@ -7,6 +7,7 @@ scan (``PushedFilters`` / ``ReadSchema`` in the plan).
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,3 +39,17 @@ class SurveyTables:
         if name not in self._cache:
             self._cache[name] = read_table(self.spark, self.root, name)
         return self._cache[name]
+
+
+def stream_source(root: str, name: str) -> tuple[str, dict[str, str]]:
+    """Folder and options for reading table ``name`` with Structured Streaming.
+
+    A table stored as a folder of Parquet files is streamed from that folder;
+    a table stored as one local file is streamed from its parent folder with a
+    file-name filter, since the file source watches folders.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in local and os.path.isfile(local):
+        return os.path.dirname(local), {"pathGlobFilter": os.path.basename(local)}
+    return path, {}
