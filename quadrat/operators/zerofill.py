@@ -86,18 +86,26 @@ def complete_length(lengths: DataFrame, samples: DataFrame, spread: int = DEFAUL
     return complete_length_parts(lengths, samples, spread)[0]
 
 
-def count_matrix(dense: DataFrame) -> DataFrame:
+def count_matrix(dense: DataFrame, ok_samples: DataFrame | None = None) -> DataFrame:
     """Deployment-by-taxon abundance as a ``map<scientific, count>`` per deployment.
 
     The table is hash-partitioned once on the deployment key; both the per-name
     sum and the per-deployment collection reuse that partitioning.  Each
     collected group is one deployment's taxa, bounded by its campaign's list.
+    When ``ok_samples`` is given, successful deployments of campaigns without
+    any taxon are kept with an empty map and a total of 0.
     """
     per_name = (dense.repartition(*SAMPLE_KEY)
                 .groupBy(*SAMPLE_KEY, "scientific").agg(F.sum("count").alias("count")))
-    return (per_name.groupBy(*SAMPLE_KEY)
-            .agg(F.map_from_entries(F.collect_list(F.struct("scientific", "count"))).alias("counts"),
-                 F.sum("count").alias("total")))
+    matrix = (per_name.groupBy(*SAMPLE_KEY)
+              .agg(F.map_from_entries(F.collect_list(F.struct("scientific", "count"))).alias("counts"),
+                   F.sum("count").alias("total")))
+    if ok_samples is None:
+        return matrix
+    empty = F.create_map().cast("map<string,double>")
+    return (ok_samples.select(*SAMPLE_KEY).join(matrix, list(SAMPLE_KEY), "left")
+            .select(*SAMPLE_KEY, F.coalesce("counts", empty).alias("counts"),
+                    F.coalesce("total", F.lit(0.0)).alias("total")))
 
 
 def species_richness(dense: DataFrame, ok_samples: DataFrame) -> DataFrame:

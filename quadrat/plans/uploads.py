@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import SAMPLE_KEY, TAXON, pool_species, with_clean_taxa
+from quadrat.functions.columns import SAMPLE_KEY, TAXON, finite, pool_species, with_clean_taxa
 from quadrat.operators.abundance import ADULT_STAGE, maxn_collapsed_stage, successful_samples
 from quadrat.operators.taxonomy import (apply_synonyms, attach_codes, override_genera,
                                         split_unknown_family, with_scientific)
@@ -56,7 +56,9 @@ def length_upload_parts(lengths: DataFrame, samples: DataFrame, synonyms: DataFr
     kept, dropped = split_unknown_family(with_clean_taxa(rows))
     staged = override_genera(kept.withColumn("stage", F.lit(ADULT_STAGE)))
     coded = attach_codes(apply_synonyms(staged, synonyms), traits)
-    return coded.withColumn("count", F.col("number")).select(*LENGTH_UPLOAD_COLUMNS), dropped
+    measures = {m: finite(m) for m in ("length_mm", "precision_mm", "range_mm", "rms_mm")}
+    return (coded.withColumn("count", F.col("number")).withColumns(measures)
+            .select(*LENGTH_UPLOAD_COLUMNS), dropped)
 
 
 def length_upload(lengths: DataFrame, samples: DataFrame, synonyms: DataFrame,
