@@ -9,24 +9,26 @@ with x longitude and y latitude in degrees.
   band it spans.  Points on an edge count as inside.
 * Points outside every polygon take the region of the nearest edge, measured
   as great-circle distance on a sphere to the arc between the edge's ends.
-  Every edge is a candidate, so this is the one nested-loop join of the
-  library; the edge lookup is broadcast only after its row count has been
-  checked against ``max_broadcast_edges``, and otherwise joined without
-  broadcast.
+  The search is an exact equi-join on widening latitude bands (see
+  :func:`nearest_edge_region`), so no point is paired with every edge.
 * Grid values are looked up with integer cell indices computed from the
   grid's origin and cell size, an equi-join on ``(col, row)``.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.columns import SAMPLE_KEY
+from quadrat.session import checkpoint_root
 
 EARTH_RADIUS_M = 6_371_008.8
 DEFAULT_BAND_DEGREES = 0.05
-MAX_BROADCAST_EDGES = 200_000
+NEAREST_FIRST_BAND_DEGREES = 1.0
+NEAREST_BAND_GROWTH = 8.0
 ON_EDGE_TOLERANCE = 1e-12
 
 POSITION = ("latitude_dd", "longitude_dd")
@@ -92,39 +94,117 @@ def _angle(a, b):
     return F.atan2(_norm(_cross(a, b)), _dot(a, b))
 
 
-def arc_distance_m(lat: Column, lon: Column, y1: Column, x1: Column, y2: Column, x2: Column) -> Column:
-    """Great-circle distance in metres from a point to the minor arc between two points."""
-    p, a, b = _unit(lat, lon), _unit(y1, x1), _unit(y2, x2)
-    n = _cross(a, b)
-    n_len = _norm(n)
-    endpoint = F.least(_angle(p, a), _angle(p, b))
+def with_arc_distance(df: DataFrame, lat: str, lon: str, y1: str, x1: str, y2: str, x2: str,
+                      out: str = "distance_m") -> DataFrame:
+    """Add ``out``: great-circle distance in metres from (lat, lon) to the minor arc
+    between (y1, x1) and (y2, x2).
+
+    The vector algebra is spread over a few projections, each adding named
+    columns, so every intermediate value is computed once per row instead of
+    being repeated inside one large expression.
+    """
+    p, a, b = ("_px", "_py", "_pz"), ("_ax", "_ay", "_az"), ("_bx", "_by", "_bz")
+    n, c = ("_nx", "_ny", "_nz"), ("_cx", "_cy", "_cz")
+
+    def cols(names):
+        return tuple(F.col(x) for x in names)
+
+    def unit(la, lo, names):
+        return dict(zip(names, _unit(F.col(la), F.col(lo))))
+
+    df = df.withColumns({**unit(lat, lon, p), **unit(y1, x1, a), **unit(y2, x2, b)})
+    df = df.withColumns(dict(zip(n, _cross(cols(a), cols(b)))))
+    df = df.withColumns({
+        "_nl": _norm(cols(n)), "_pn": _dot(cols(p), cols(n)),
+        "_da": _angle(cols(p), cols(a)), "_db": _angle(cols(p), cols(b)),
+    })
     # Foot of the perpendicular from p onto the great circle through a and b;
     # it lies on the arc when it is on the same side of both ends.
-    pn = _dot(p, n)
-    c = tuple(p[i] * n_len * n_len - n[i] * pn for i in range(3))
-    on_arc = (_dot(_cross(a, c), n) >= 0) & (_dot(_cross(c, b), n) >= 0)
-    to_circle = F.asin(F.least(F.lit(1.0), F.abs(pn) / n_len))
-    ang = F.when((n_len > 0) & on_arc & (_norm(c) > 0), F.least(to_circle, endpoint)).otherwise(endpoint)
-    return ang * F.lit(EARTH_RADIUS_M)
+    nl, pn = F.col("_nl"), F.col("_pn")
+    df = df.withColumns({c[i]: F.col(p[i]) * nl * nl - F.col(n[i]) * pn for i in range(3)})
+    on_arc = ((nl > 0) & (_norm(cols(c)) > 0)
+              & (_dot(_cross(cols(a), cols(c)), cols(n)) >= 0)
+              & (_dot(_cross(cols(c), cols(b)), cols(n)) >= 0))
+    endpoint = F.least("_da", "_db")
+    to_circle = F.asin(F.least(F.lit(1.0), F.abs(pn) / nl))
+    ang = F.when(on_arc, F.least(to_circle, endpoint)).otherwise(endpoint)
+    return (df.withColumn(out, ang * F.lit(EARTH_RADIUS_M))
+            .drop(*p, *a, *b, *n, *c, "_nl", "_pn", "_da", "_db"))
+
+
+def _edge_latitude_span(edges: DataFrame) -> DataFrame:
+    """Edges with a latitude interval that holds every point of their great-circle arc.
+
+    An arc can bulge poleward of its ends, but no point of it is farther than
+    half the arc's length from one of the ends, so the ends' latitudes padded
+    by that half-length bound the arc.
+    """
+    a, b = _unit(F.col("y1"), F.col("x1")), _unit(F.col("y2"), F.col("x2"))
+    pad = F.degrees(_angle(a, b)) / 2
+    return edges.withColumns({
+        "lat_lo": F.greatest(F.least("y1", "y2") - pad, F.lit(-90.0)),
+        "lat_hi": F.least(F.greatest("y1", "y2") + pad, F.lit(90.0)),
+    })
 
 
 def nearest_edge_region(points: DataFrame, edges: DataFrame,
-                        max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
-    """(point columns..., marine_region, distance_m) by the nearest edge; ties to the smallest name."""
+                        first_band: float = NEAREST_FIRST_BAND_DEGREES,
+                        growth: float = NEAREST_BAND_GROWTH) -> DataFrame:
+    """(point columns..., marine_region, distance_m) by the nearest edge; ties to the smallest name.
+
+    An exact search without a cross join.  In round k the bands are
+    ``w = first_band * growth**k`` degrees of latitude wide; every edge is
+    listed under each band its arc touches, and every point is equi-joined to
+    the edges of its own band and the two next to it.  Any edge not joined
+    lies at least ``w`` degrees of latitude away, and great-circle distance
+    is never less than the latitude difference, so a point whose best
+    candidate is closer than ``w`` has found its nearest edge (strictly, so
+    ties are settled too).  The other points go on to the next, wider round;
+    the last round's bands span the globe, so every point is settled.  A
+    point therefore meets only the edges near it, and the edge table is
+    never crossed with the points.  Each round's result (one row per pending
+    point) is checkpointed to the session's checkpoint folder.
+    """
     key = points.columns
-    e = unique_edges(edges).select("region", "x1", "y1", "x2", "y2")
-    n_edges = e.count()
-    if n_edges <= max_broadcast_edges:
-        e = F.broadcast(e)
-    d = arc_distance_m(F.col("latitude_dd"), F.col("longitude_dd"),
-                       F.col("y1"), F.col("x1"), F.col("y2"), F.col("x2"))
-    pairs = points.crossJoin(e).select(*key, F.struct(d.alias("d"), F.col("region").alias("r")).alias("m"))
-    best = pairs.groupBy(*key).agg(F.min("m").alias("m"))
-    return best.select(*key, F.col("m.r").alias("marine_region"), F.col("m.d").alias("distance_m"))
+    checkpoint_root(points.sparkSession)
+    e = _edge_latitude_span(unique_edges(edges).select("region", "x1", "y1", "x2", "y2"))
+    settled = []
+    pending = points
+    width = first_band
+    while True:
+        banded = e.select("region", "x1", "y1", "x2", "y2",
+                          F.explode(F.sequence(_band(F.col("lat_lo"), width),
+                                               _band(F.col("lat_hi"), width))).alias("_band"))
+        here = _band(F.col("latitude_dd"), width)
+        probes = pending.withColumn("_band", F.explode(F.array(here - 1, here, here + 1)))
+        # A left join keeps points with no edge nearby; they stay pending.
+        candidate = F.when(F.col("region").isNotNull(),
+                           F.struct(F.col("_d").alias("d"), F.col("region").alias("r")))
+        pairs = with_arc_distance(probes.join(banded, "_band", "left"), "latitude_dd",
+                                  "longitude_dd", "y1", "x1", "y2", "x2", out="_d")
+        # One row per pending point; checkpointing it cuts the lineage of the
+        # rounds before and lets the search stop as soon as nothing is pending.
+        best = (pairs.groupBy(*key).agg(F.min(candidate).alias("m"))
+                .select(*key, F.col("m.r").alias("marine_region"), F.col("m.d").alias("distance_m"))
+                .checkpoint())
+        if width >= 180.0:
+            settled.append(best)
+            break
+        near_enough = F.coalesce(F.col("distance_m") < F.lit(math.radians(width) * EARTH_RADIUS_M),
+                                 F.lit(False))
+        settled.append(best.where(near_enough))
+        pending = best.where(~near_enough).select(*key)
+        if pending.isEmpty():
+            break
+        width *= growth
+    out = settled[0]
+    for part in settled[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def nearest_region(samples: DataFrame, edges: DataFrame, band: float = DEFAULT_BAND_DEGREES,
-                   max_broadcast_edges: int = MAX_BROADCAST_EDGES) -> DataFrame:
+                   first_band: float = NEAREST_FIRST_BAND_DEGREES) -> DataFrame:
     """Marine region of each distinct deployment position.
 
     The containing polygon's region (``inside`` true, distance 0), else the
@@ -135,7 +215,7 @@ def nearest_region(samples: DataFrame, edges: DataFrame, band: float = DEFAULT_B
     key = pts.columns
     inside = containing_region(pts, edges, band)
     outside = pts.join(inside.select(*key), key, "left_anti")
-    near = nearest_edge_region(outside, edges, max_broadcast_edges)
+    near = nearest_edge_region(outside, edges, first_band)
     return (inside.select(*key, "marine_region", F.lit(True).alias("inside"),
                           F.lit(0.0).alias("distance_m"))
             .unionByName(near.select(*key, "marine_region", F.lit(False).alias("inside"),
