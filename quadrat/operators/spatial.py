@@ -22,7 +22,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import SAMPLE_KEY
+from quadrat.functions.columns import SAMPLE_KEY, null_safe_join
 from quadrat.session import checkpoint_root
 
 EARTH_RADIUS_M = 6_371_008.8
@@ -214,7 +214,8 @@ def nearest_region(samples: DataFrame, edges: DataFrame, band: float = DEFAULT_B
            .select(*SAMPLE_KEY, *POSITION).distinct())
     key = pts.columns
     inside = containing_region(pts, edges, band)
-    outside = pts.join(inside.select(*key), key, "left_anti")
+    # NULL-safe: a deployment with a NULL id inside a polygon is not also an outside point.
+    outside = null_safe_join(pts, inside.select(*key), key, "left_anti")
     near = nearest_edge_region(outside, edges, first_band)
     return (inside.select(*key, "marine_region", F.lit(True).alias("inside"),
                           F.lit(0.0).alias("distance_m"))
