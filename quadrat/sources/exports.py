@@ -76,8 +76,14 @@ def list_exports(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return sorted(chosen.values())
 
 
-def read_exports(spark: SparkSession, folder: str, suffix: str, options: dict[str, str]) -> DataFrame | None:
-    """Stack every ``*<suffix>`` export by column name, with ``campaignid`` from the file name."""
+def read_exports(spark: SparkSession, folder: str, suffix: str, options: dict[str, str],
+                 renames: dict[str, tuple[str, ...]] | None = None) -> DataFrame | None:
+    """Stack every ``*<suffix>`` export by column name, with ``campaignid`` from the file name.
+
+    ``renames`` maps a canonical column to its alternative names; it is applied
+    to each group of files sharing a header before the groups are stacked, so
+    campaigns that name a column differently still land in one column.
+    """
     paths = list_exports(spark, folder, suffix)
     if not paths:
         return None
@@ -89,7 +95,7 @@ def read_exports(spark: SparkSession, folder: str, suffix: str, options: dict[st
     for header, members in groups.items():
         part = (spark.read.options(**options).schema(
             ", ".join(f"`{c}` string" for c in header)).csv(members))
-        part = clean_names(part).withColumn(
+        part = rename_first_present(clean_names(part), renames or {}).withColumn(
             "campaignid", F.regexp_extract(F.col("_metadata.file_name"), rf"^(.*){re.escape(suffix)}$", 1))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
@@ -97,10 +103,10 @@ def read_exports(spark: SparkSession, folder: str, suffix: str, options: dict[st
 
 def read_metadata(spark: SparkSession, folder: str, suffix: str = "_Metadata.csv") -> DataFrame | None:
     """Deployment sheets of every campaign; numeric columns typed, the rest text."""
-    df = read_exports(spark, folder, suffix, CSV_READ_OPTIONS)
+    df = read_exports(spark, folder, suffix, CSV_READ_OPTIONS,
+                      {"sample": ("sample", "opcode", "period")})
     if df is None:
         return None
-    df = rename_first_present(df, {"sample": ("sample", "opcode", "period")})
     casts = {c: F.expr(f"try_cast(`{c}` AS DOUBLE)") for c in ("latitude_dd", "longitude_dd", "depth_m")
              if c in df.columns}
     return df.withColumns(casts)
@@ -116,10 +122,9 @@ PERIOD_RENAMES = {"sample": ("op_code", "opcode"), "period_index": ("period_inde
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame | None:
     """Frame annotations of every campaign (``_Points.txt``); ``number`` stays text."""
-    df = read_exports(spark, folder, "_Points.txt", TAB_READ_OPTIONS)
+    df = read_exports(spark, folder, "_Points.txt", TAB_READ_OPTIONS, POINT_RENAMES)
     if df is None:
         return None
-    df = rename_first_present(df, POINT_RENAMES)
     return df.withColumns({"periodtime": F.expr("try_cast(periodtime AS DOUBLE)"),
                            "frame": F.expr("try_cast(frame AS BIGINT)")})
 
@@ -128,9 +133,9 @@ def read_lengths(spark: SparkSession, folder: str) -> DataFrame | None:
     """Stereo lengths and 3D points together; header-only files add no rows."""
     parts = []
     for suffix, kind in (("_Lengths.txt", "length"), ("_3DPoints.txt", "point3d")):
-        df = read_exports(spark, folder, suffix, TAB_READ_OPTIONS)
+        df = read_exports(spark, folder, suffix, TAB_READ_OPTIONS, LENGTH_RENAMES)
         if df is not None:
-            parts.append(rename_first_present(df, LENGTH_RENAMES).withColumn("kind", F.lit(kind)))
+            parts.append(df.withColumn("kind", F.lit(kind)))
     if not parts:
         return None
     out = parts[0]
@@ -145,10 +150,9 @@ def read_lengths(spark: SparkSession, folder: str) -> DataFrame | None:
 
 def read_periods(spark: SparkSession, folder: str) -> DataFrame | None:
     """Annotated periods of every campaign (``_Period.txt``), times in minutes."""
-    df = read_exports(spark, folder, "_Period.txt", TAB_READ_OPTIONS)
+    df = read_exports(spark, folder, "_Period.txt", TAB_READ_OPTIONS, PERIOD_RENAMES)
     if df is None:
         return None
-    df = rename_first_present(df, PERIOD_RENAMES)
     typed = {"time_start": "DOUBLE", "time_end": "DOUBLE", "has_end": "INT", "period_index": "INT",
              "frame_start": "BIGINT", "frame_end": "BIGINT"}
     return df.withColumns({c: F.expr(f"try_cast({c} AS {t})") for c, t in typed.items() if c in df.columns})
