@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quadrat.functions.columns import SAMPLE_KEY, TAXON, pool_species, with_clean_taxa
 from quadrat.operators.abundance import maxn_by_stage, successful_samples, taxon_totals
 from quadrat.operators.taxonomy import split_unknown_family, with_scientific
+from quadrat.session import checkpoint_root
 
 DEFAULT_SPREAD = 16
 MEASURES = ("length_mm", "range_mm", "rms_mm", "precision_mm")
@@ -35,8 +36,14 @@ def densify(samples: DataFrame, taxa: DataFrame, spread: int = DEFAULT_SPREAD) -
 
 def complete_count_from(abundance: DataFrame, ok_samples: DataFrame,
                         spread: int = DEFAULT_SPREAD) -> DataFrame:
-    """Zero-fill per-sample taxon totals over the successful deployments."""
-    known = abundance.where(F.col("family") != "Unknown")
+    """Zero-fill per-sample taxon totals over the successful deployments.
+
+    The sparse totals feed both the campaign taxon lists and the filled
+    values, so they are checkpointed once to the session's checkpoint folder
+    instead of being reduced from the annotations twice.
+    """
+    checkpoint_root(abundance.sparkSession)
+    known = abundance.where(F.col("family") != "Unknown").checkpoint()
     taxa = known.select("campaignid", *TAXON).distinct()
     dense = densify(ok_samples, taxa, spread)
     filled = (dense.join(known.select(*SAMPLE_KEY, *TAXON, "total_maxn"),
@@ -64,8 +71,14 @@ def length_kept_rows(lengths: DataFrame, samples: DataFrame) -> tuple[DataFrame,
 
 def complete_length_parts(lengths: DataFrame, samples: DataFrame,
                           spread: int = DEFAULT_SPREAD) -> tuple[DataFrame, DataFrame]:
-    """The zero-filled length table and the kept rows dropped for a NULL ``number``."""
+    """The zero-filled length table and the kept rows dropped for a NULL ``number``.
+
+    The cleaned rows feed the fish, the campaign taxon lists and the report
+    of dropped rows, so they are checkpointed once.
+    """
+    checkpoint_root(lengths.sparkSession)
     kept, _ = length_kept_rows(lengths, samples)
+    kept = kept.checkpoint()
     fish = kept.select(*SAMPLE_KEY, *TAXON,
                        F.explode(F.array_repeat(F.lit(1).cast("long"),
                                                 F.col("number").cast("int"))).alias("number"),

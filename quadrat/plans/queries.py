@@ -444,7 +444,9 @@ def metadata_version_diff(spark: SparkSession, root: str) -> DataFrame:
 
 def audit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Finding counts of every quality check."""
-    return audit.audit_summary(audit.run_checks(audit.Survey.from_tables(_t(spark, root))))
+    survey = audit.Survey.from_tables(_t(spark, root))
+    staged = audit.staged_intermediates(survey, run_folder(spark, "audit"))
+    return audit.audit_summary(audit.run_checks(survey, staged))
 
 
 def campaign_audit(spark: SparkSession, root: str) -> DataFrame:
