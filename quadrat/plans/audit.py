@@ -84,20 +84,6 @@ def intermediates(s: Survey, dense_count: DataFrame | None = None,
         habitat.resolve_labels(s.seabed, s.label_scheme, s.classes))
 
 
-def staged_intermediates(s: Survey, folder: str) -> Intermediates:
-    """The shared intermediates written once as Parquet under ``folder`` and read back.
-
-    Every check then starts from the written tables, so the reductions the
-    checks have in common run once per audit instead of once per check.
-    """
-    im = intermediates(s)
-    base = folder.rstrip("/")
-    return Intermediates(*[stage(df, f"{base}/{name}") for name, df in (
-        ("complete_count", im.dense_count), ("complete_length", im.dense_length),
-        ("count_upload", im.count_up), ("length_upload", im.length_up),
-        ("regions", im.located), ("resolved_points", im.resolved))])
-
-
 def habitat_tables(s: Survey, resolved: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(cover, relief statistics, tidy summary) of a survey's seabed points."""
     cover = habitat.habitat_cover(habitat.benthos_counts(resolved))
