@@ -14,6 +14,8 @@ POINTS = ("campaignid string, sample string, filename string, period string, per
 SAMPLES = "campaignid string, sample string, successful_count string"
 C = "2024-04_Test_stereo-BRUVs"
 
+# All annotations, deployments and taxa in these tests are made up for the tests.
+
 
 def pt(sample, frame, species, number, stage="AD", family="Labridae", genus="Coris",
        filename="a.mp4", periodtime=1.0):

@@ -15,6 +15,8 @@ SYN = ("family string, genus string, species string, family_correct string, genu
        "species_correct string")
 B = "2024-04_Test_stereo-BRUVs"
 
+# All periods, measurements and taxa in these tests are made up for the tests.
+
 
 def test_wrong_period_length_rounds_half_to_even(spark):
     periods = spark.createDataFrame([

@@ -16,6 +16,8 @@ BENTHOS = (f"campaignid string, sample string, caab_code string, {LEVELS}, famil
 RELIEF = f"campaignid string, sample string, caab_code string, {LEVELS}, count long"
 C = "2024-04_Test_BOSS"
 
+# All points, labels and scores in these tests are made up for the tests.
+
 
 def b(level_2, level_3, count, sample="1"):
     return (C, sample, None, "Biota", level_2, level_3, None, None, None, None, None,

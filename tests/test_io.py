@@ -30,6 +30,7 @@ def test_metadata_sheets_bind_by_name_and_skip_sidecars_and_copies(spark, tmp_pa
 
 
 def test_lengths_and_3d_points_stack_with_header_only_files(spark, tmp_path):
+    # Made-up measurement exports; one campaign exports only a header.
     write(tmp_path / "2024-04_Bay_stereo-BRUVs_Lengths.txt",
           "OpCode\tPeriod\tLength\tPrecision\tRMS\tRange\tFamily\tGenus\tSpecies\tNumber\tStage\n"
           "7\tP1\t250.5\t3.1\t4.2\t2100\tLabridae\tCoris\tauricularis\t1\tAD\n")
@@ -54,6 +55,7 @@ def test_label_export_aliases(spark, tmp_path):
 
 
 def test_upload_round_trip_keeps_rows_nulls_and_headers(spark, tmp_path):
+    # Made-up upload rows with quotes, commas, a padded id and non-ASCII text.
     df = spark.createDataFrame(
         [("2024-04_Bay_BOSS", " 1", "Labridae", None, 2.0, 'say "hi", ok'),
          ("2024-04_Bay_BOSS", " 1", "Labridae", None, 2.0, 'say "hi", ok'),

@@ -12,6 +12,8 @@ from tests.test_abundance import POINTS, pt
 
 C = "2024-04_Test_stereo-BRUVs"
 
+# All annotations and measurements in these tests are made up for the tests.
+
 
 def test_streamed_maxn_equals_batch_maxn_across_batches_and_restart(spark, tmp_path):
     rows = [pt("1", 1, "a", "2"), pt("1", 1, "a", "3"), pt("1", 2, "a", "4"),

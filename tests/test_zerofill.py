@@ -12,6 +12,8 @@ LENGTHS = ("campaignid string, opcode string, sample string, kind string, family
            "rms_mm double, precision_mm double")
 C = "2024-04_Test_stereo-BRUVs"
 
+# All deployments, measurements and taxa in these tests are made up for the tests.
+
 
 def sheet(spark):
     return spark.createDataFrame([(C, "1", "Yes", "Yes"), (C, "2", "Yes", "Yes"),
