@@ -59,6 +59,37 @@ def complete_count(points: DataFrame, samples: DataFrame, spread: int = DEFAULT_
     return complete_count_from(abundance, successful_samples(samples), spread)
 
 
+def positive_counts(points: DataFrame, samples: DataFrame) -> DataFrame:
+    """The rows of :func:`complete_count` with a count above zero, without the zeros.
+
+    Checks that only look at taxa seen with positive abundance (or at the
+    taxa lists, which every campaign's positive rows already hold) read this
+    sparse table, so they never build deployments x taxa.
+    """
+    abundance = taxon_totals(maxn_by_stage(points, samples))
+    known = (abundance.where(F.col("family") != "Unknown")
+             .select(*SAMPLE_KEY, *TAXON, F.col("total_maxn").alias("count")))
+    return with_scientific(known).select(*SAMPLE_KEY, *TAXON, "scientific", "count")
+
+
+def _fish(kept: DataFrame) -> DataFrame:
+    """One row per measured fish (``number`` = 1) of the kept length rows."""
+    return kept.select(*SAMPLE_KEY, *TAXON,
+                       F.explode(F.array_repeat(F.lit(1).cast("long"),
+                                                F.col("number").cast("int"))).alias("number"),
+                       *MEASURES)
+
+
+def measured_fish(lengths: DataFrame, samples: DataFrame) -> DataFrame:
+    """The rows of :func:`complete_length` with ``number`` = 1, without the zero rows.
+
+    Zero rows carry no measurement, so measurement checks and positive-abundance
+    checks give the same findings on this table as on the zero-filled one.
+    """
+    kept, _ = length_kept_rows(lengths, samples)
+    return _fish(kept)
+
+
 def length_kept_rows(lengths: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned length rows of length-successful deployments, and the rows of unknown family."""
     ok = successful_samples(samples, "successful_length")
@@ -79,10 +110,7 @@ def complete_length_parts(lengths: DataFrame, samples: DataFrame,
     checkpoint_root(lengths.sparkSession)
     kept, _ = length_kept_rows(lengths, samples)
     kept = kept.checkpoint()
-    fish = kept.select(*SAMPLE_KEY, *TAXON,
-                       F.explode(F.array_repeat(F.lit(1).cast("long"),
-                                                F.col("number").cast("int"))).alias("number"),
-                       *MEASURES)
+    fish = _fish(kept)
     taxa = kept.select("campaignid", *TAXON).distinct()
     dense = densify(successful_samples(samples, "successful_length"), taxa, spread)
     zeros = (dense.join(fish.select(*SAMPLE_KEY, *TAXON).distinct(),

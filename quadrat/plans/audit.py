@@ -71,6 +71,8 @@ class Intermediates:
     length_up: DataFrame
     located: DataFrame
     resolved: DataFrame
+    positive_count: DataFrame
+    fish: DataFrame
 
 
 def intermediates(s: Survey, dense_count: DataFrame | None = None,
@@ -81,7 +83,9 @@ def intermediates(s: Survey, dense_count: DataFrame | None = None,
         uploads.count_upload(s.points, s.samples, s.synonyms, s.traits),
         uploads.length_upload(s.lengths, s.samples, s.synonyms, s.traits),
         spatial.nearest_region(s.samples, s.edges),
-        habitat.resolve_labels(s.seabed, s.label_scheme, s.classes))
+        habitat.resolve_labels(s.seabed, s.label_scheme, s.classes),
+        zerofill.positive_counts(s.points, s.samples),
+        zerofill.measured_fish(s.lengths, s.samples))
 
 
 def habitat_tables(s: Survey, resolved: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -94,7 +98,9 @@ def habitat_tables(s: Survey, resolved: DataFrame) -> tuple[DataFrame, DataFrame
 def run_checks(s: Survey, im: Intermediates | None = None) -> dict[str, DataFrame]:
     """Every quality check of the survey, by name, as lazy DataFrames."""
     im = im or intermediates(s)
-    fish = im.dense_length
+    # Checks that look only at positive abundance or at measured fish read the
+    # sparse tables; only the count-against-length comparison needs the zeros.
+    fish, seen = im.fish, im.positive_count
     _, _, summary = habitat_tables(s, im.resolved)
     found = {
         "duplicate_samples": checks.duplicate_samples(s.samples),
@@ -112,13 +118,12 @@ def run_checks(s: Survey, im: Intermediates | None = None) -> dict[str, DataFram
         "count_length_reconciliation": checks.count_length_reconciliation(
             im.count_up, im.length_up, s.samples),
         "lengths_without_count": checks.lengths_without_count(im.length_up, im.count_up),
-        "synonyms_used": checks.synonyms_used(im.dense_count, im.dense_length, s.synonyms),
+        "synonyms_used": checks.synonyms_used(seen, fish, s.synonyms),
         "out_of_region_taxa": checks.out_of_region_taxa(
-            im.dense_count, im.dense_length, s.synonyms, s.traits,
+            seen, fish, s.synonyms, s.traits,
             spatial.sample_regions(im.located), taxonomy.taxon_regions(s.traits)),
-        "taxa_not_in_list": checks.taxa_not_in_list(im.dense_count, im.dense_length, s.synonyms,
-                                                    s.traits),
-        "length_outliers": checks.length_outliers(im.dense_length, s.synonyms, s.traits),
+        "taxa_not_in_list": checks.taxa_not_in_list(seen, fish, s.synonyms, s.traits),
+        "length_outliers": checks.length_outliers(fish, s.synonyms, s.traits),
         "over_rms": checks.over_rms(fish),
         "over_precision": checks.over_precision(fish),
         "over_range": checks.over_range(fish),

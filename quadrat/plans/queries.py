@@ -209,14 +209,17 @@ def lengths_without_count(spark: SparkSession, root: str) -> DataFrame:
 
 def synonyms_used(spark: SparkSession, root: str) -> DataFrame:
     """Superseded names present in the zero-filled tables."""
-    return checks.synonyms_used(complete_count(spark, root), complete_length(spark, root),
-                                _t(spark, root).taxon_synonyms)
+    t = _t(spark, root)
+    return checks.synonyms_used(zerofill.positive_counts(t.frame_points, t.survey_samples),
+                                zerofill.measured_fish(t.stereo_lengths, t.survey_samples),
+                                t.taxon_synonyms)
 
 
 def taxa_not_in_list(spark: SparkSession, root: str) -> DataFrame:
     """Taxa seen with positive abundance that the life-history list lacks."""
     t = _t(spark, root)
-    return checks.taxa_not_in_list(complete_count(spark, root), complete_length(spark, root),
+    return checks.taxa_not_in_list(zerofill.positive_counts(t.frame_points, t.survey_samples),
+                                   zerofill.measured_fish(t.stereo_lengths, t.survey_samples),
                                    t.taxon_synonyms, t.taxa_traits)
 
 
@@ -224,7 +227,8 @@ def out_of_region_taxa(spark: SparkSession, root: str) -> DataFrame:
     """Listed taxa seen in a region where the life-history list never recorded them."""
     t = _t(spark, root)
     located = spatial.nearest_region(t.survey_samples, t.region_edges)
-    return checks.out_of_region_taxa(complete_count(spark, root), complete_length(spark, root),
+    return checks.out_of_region_taxa(zerofill.positive_counts(t.frame_points, t.survey_samples),
+                                     zerofill.measured_fish(t.stereo_lengths, t.survey_samples),
                                      t.taxon_synonyms, t.taxa_traits,
                                      spatial.sample_regions(located), taxonomy.taxon_regions(t.taxa_traits))
 
@@ -232,22 +236,26 @@ def out_of_region_taxa(spark: SparkSession, root: str) -> DataFrame:
 def length_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Measured fish outside their taxon's plausible length range."""
     t = _t(spark, root)
-    return checks.length_outliers(complete_length(spark, root), t.taxon_synonyms, t.taxa_traits)
+    return checks.length_outliers(zerofill.measured_fish(t.stereo_lengths, t.survey_samples),
+                                  t.taxon_synonyms, t.taxa_traits)
 
 
 def over_rms(spark: SparkSession, root: str) -> DataFrame:
     """Measurements whose RMS error exceeds the limit."""
-    return checks.over_rms(complete_length(spark, root))
+    t = _t(spark, root)
+    return checks.over_rms(zerofill.measured_fish(t.stereo_lengths, t.survey_samples))
 
 
 def over_precision(spark: SparkSession, root: str) -> DataFrame:
     """Measurements whose precision is worse than the limit."""
-    return checks.over_precision(complete_length(spark, root))
+    t = _t(spark, root)
+    return checks.over_precision(zerofill.measured_fish(t.stereo_lengths, t.survey_samples))
 
 
 def over_range(spark: SparkSession, root: str) -> DataFrame:
     """Measurements taken too far from the cameras."""
-    return checks.over_range(complete_length(spark, root))
+    t = _t(spark, root)
+    return checks.over_range(zerofill.measured_fish(t.stereo_lengths, t.survey_samples))
 
 
 def missing_codes(spark: SparkSession, root: str) -> DataFrame:
