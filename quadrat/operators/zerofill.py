@@ -2,9 +2,10 @@
 
 Zero-filling crosses every successful deployment of a campaign with every
 taxon seen in that campaign.  The product is formed by an equi-join on
-campaign id, salted so that one very large campaign is spread over
-``spread`` tasks instead of landing in one: each deployment gets a salt from
-a hash of its id, and the campaign's taxon list is replicated once per salt.
+campaign id, salted so that one very large campaign is spread over many
+tasks instead of landing in one: the number of salts of a campaign grows
+with its deployments x taxa, each deployment gets a salt from a hash of its
+id, and the campaign's taxon list is replicated once per salt.
 The dense tables stay long (one row per deployment and taxon); a wide matrix
 is produced only as a map column.
 """
@@ -19,23 +20,39 @@ from quadrat.operators.abundance import maxn_by_stage, successful_samples, taxon
 from quadrat.operators.taxonomy import split_unknown_family, with_scientific
 from quadrat.session import checkpoint_root
 
-DEFAULT_SPREAD = 16
+# Dense rows each zero-filling task should produce.
+DEFAULT_ROWS_PER_TASK = 2_000_000
 MEASURES = ("length_mm", "range_mm", "rms_mm", "precision_mm")
 
 
-def densify(samples: DataFrame, taxa: DataFrame, spread: int = DEFAULT_SPREAD) -> DataFrame:
+def densify(samples: DataFrame, taxa: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Every (campaignid, sample) crossed with every taxon of the same campaign.
 
-    ``samples`` has (campaignid, sample); ``taxa`` has campaignid and the taxon ranks.
+    ``samples`` has (campaignid, sample); ``taxa`` has campaignid and the taxon
+    ranks.  Each campaign gets ``ceil(samples x taxa / rows_per_task)`` salts
+    from a small per-campaign aggregate; a deployment takes the salt of a hash
+    of its id, and the campaign's taxon list is repeated once per salt, so the
+    equi-join on (campaignid, salt) hands every task about ``rows_per_task``
+    output rows however large one campaign is.
     """
-    salted = samples.withColumn("_salt", F.pmod(F.xxhash64("sample"), F.lit(spread)))
-    replicated = taxa.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                               F.lit(spread - 1).cast("long"))))
+    n_samples = samples.groupBy("campaignid").agg(F.count(F.lit(1)).alias("_ns"))
+    n_taxa = taxa.groupBy("campaignid").agg(F.count(F.lit(1)).alias("_nt"))
+    salts = (n_samples.join(n_taxa, "campaignid")
+             .select("campaignid",
+                     F.greatest(F.lit(1).cast("long"),
+                                F.ceil(F.col("_ns") * F.col("_nt") / F.lit(rows_per_task))
+                                .cast("long")).alias("_salts")))
+    salted = (samples.join(salts, "campaignid")
+              .withColumn("_salt", F.pmod(F.xxhash64("sample"), F.col("_salts")))
+              .drop("_salts"))
+    replicated = (taxa.join(salts, "campaignid")
+                  .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)))
+                  .drop("_salts"))
     return salted.join(replicated, ["campaignid", "_salt"]).drop("_salt")
 
 
 def complete_count_from(abundance: DataFrame, ok_samples: DataFrame,
-                        spread: int = DEFAULT_SPREAD) -> DataFrame:
+                        rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Zero-fill per-sample taxon totals over the successful deployments.
 
     The sparse totals feed both the campaign taxon lists and the filled
@@ -45,18 +62,18 @@ def complete_count_from(abundance: DataFrame, ok_samples: DataFrame,
     checkpoint_root(abundance.sparkSession)
     known = abundance.where(F.col("family") != "Unknown").checkpoint()
     taxa = known.select("campaignid", *TAXON).distinct()
-    dense = densify(ok_samples, taxa, spread)
+    dense = densify(ok_samples, taxa, rows_per_task)
     filled = (dense.join(known.select(*SAMPLE_KEY, *TAXON, "total_maxn"),
                          [*SAMPLE_KEY, *TAXON], "left")
               .withColumn("count", F.coalesce("total_maxn", F.lit(0.0))))
     return with_scientific(filled).select(*SAMPLE_KEY, *TAXON, "scientific", "count")
 
 
-def complete_count(points: DataFrame, samples: DataFrame, spread: int = DEFAULT_SPREAD) -> DataFrame:
+def complete_count(points: DataFrame, samples: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Every count-successful deployment crossed with every known taxon of its
     campaign, with the taxon's MaxN summed over stages, or 0."""
     abundance = taxon_totals(maxn_by_stage(points, samples))
-    return complete_count_from(abundance, successful_samples(samples), spread)
+    return complete_count_from(abundance, successful_samples(samples), rows_per_task)
 
 
 def positive_counts(points: DataFrame, samples: DataFrame) -> DataFrame:
@@ -101,7 +118,7 @@ def length_kept_rows(lengths: DataFrame, samples: DataFrame) -> tuple[DataFrame,
 
 
 def complete_length_parts(lengths: DataFrame, samples: DataFrame,
-                          spread: int = DEFAULT_SPREAD) -> tuple[DataFrame, DataFrame]:
+                          rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> tuple[DataFrame, DataFrame]:
     """The zero-filled length table and the kept rows dropped for a NULL ``number``.
 
     The cleaned rows feed the fish, the campaign taxon lists and the report
@@ -112,7 +129,7 @@ def complete_length_parts(lengths: DataFrame, samples: DataFrame,
     kept = kept.checkpoint()
     fish = _fish(kept)
     taxa = kept.select("campaignid", *TAXON).distinct()
-    dense = densify(successful_samples(samples, "successful_length"), taxa, spread)
+    dense = densify(successful_samples(samples, "successful_length"), taxa, rows_per_task)
     zeros = (dense.join(fish.select(*SAMPLE_KEY, *TAXON).distinct(),
                         [*SAMPLE_KEY, *TAXON], "left_anti")
              .select(*SAMPLE_KEY, *TAXON, F.lit(0).cast("long").alias("number"),
@@ -121,10 +138,10 @@ def complete_length_parts(lengths: DataFrame, samples: DataFrame,
     return table, kept.where(F.col("number").isNull())
 
 
-def complete_length(lengths: DataFrame, samples: DataFrame, spread: int = DEFAULT_SPREAD) -> DataFrame:
+def complete_length(lengths: DataFrame, samples: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """One row per measured fish (``number`` = 1), plus a zero row for each
     campaign taxon a length-successful deployment did not measure."""
-    return complete_length_parts(lengths, samples, spread)[0]
+    return complete_length_parts(lengths, samples, rows_per_task)[0]
 
 
 def count_matrix(dense: DataFrame, ok_samples: DataFrame | None = None) -> DataFrame:

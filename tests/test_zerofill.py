@@ -24,7 +24,7 @@ def sheet(spark):
 def test_complete_count_crosses_campaign_samples_and_taxa(spark):
     points = spark.createDataFrame([pt("1", 1, "a", "2"), pt("2", 1, "b", "3"),
                                     pt("1", 1, "c", "1", family="NA")], POINTS)
-    dense = zerofill.complete_count(points, sheet(spark), spread=3)
+    dense = zerofill.complete_count(points, sheet(spark), rows_per_task=2)
     got = rows_of(dense.select("sample", "species", "count"))
     assert got == [("1", "a", 2.0), ("1", "b", 0.0), ("2", "a", 0.0), ("2", "b", 3.0),
                    ("3", "a", 0.0), ("3", "b", 0.0)]
@@ -49,7 +49,7 @@ def test_complete_length_expands_numbers_and_adds_zero_rows(spark):
         (C, "3", None, "length", "Labridae", "Coris", "c", 5, 70.0, 1.0, 2.0, 3.0),
         (C, "1", None, "length", "unknown", "Coris", "d", 1, 70.0, 1.0, 2.0, 3.0),
     ], LENGTHS)
-    table, dropped = zerofill.complete_length_parts(lengths, sheet(spark), spread=2)
+    table, dropped = zerofill.complete_length_parts(lengths, sheet(spark), rows_per_task=3)
     got = rows_of(table.select("sample", "species", "number", "length_mm"))
     assert got == [("1", "a", 1, 100.0), ("1", "a", 1, 100.0), ("1", "b", 0, None),
                    ("2", "a", 0, None), ("2", "b", 1, None)]
@@ -63,7 +63,21 @@ def test_results_ignore_partitioning(spark):
                                     for f in range(3) for sp, n in (("a", f), ("b", 3 - f))],
                                    POINTS)
     samples = spark.createDataFrame([(C, str(s), "Yes", "Yes") for s in range(1, 4)], SAMPLES)
-    one = rows_of(zerofill.complete_count(points.coalesce(1), samples, spread=1))
-    many = rows_of(zerofill.complete_count(points.repartition(7), samples, spread=5))
+    one = rows_of(zerofill.complete_count(points.coalesce(1), samples, rows_per_task=10**9))
+    many = rows_of(zerofill.complete_count(points.repartition(7), samples, rows_per_task=1))
     assert one == many
     assert sum(r[-1] for r in one) == 3 * (2 + 3)
+
+
+def test_densify_equals_the_campaign_product_for_any_salting(spark):
+    samples = spark.createDataFrame([("A", str(i)) for i in range(13)] + [("B", "x"), ("C", "y")],
+                                    "campaignid string, sample string")
+    taxa = spark.createDataFrame([("A", "F", "G", f"s{j}") for j in range(7)] + [("B", "F", "G", "b")],
+                                 "campaignid string, family string, genus string, species string")
+    want = sorted((c, s, sp) for c, s in [("A", str(i)) for i in range(13)] + [("B", "x")]
+                  for c2, _, _, sp in [("A", "F", "G", f"s{j}") for j in range(7)] + [("B", "F", "G", "b")]
+                  if c == c2)
+    for rows_per_task in (1, 5, 10**9):
+        got = sorted((r["campaignid"], r["sample"], r["species"])
+                     for r in zerofill.densify(samples, taxa, rows_per_task).collect())
+        assert got == want
