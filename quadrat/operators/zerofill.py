@@ -166,26 +166,32 @@ def count_matrix(dense: DataFrame, ok_samples: DataFrame | None = None) -> DataF
                     F.coalesce("total", F.lit(0.0)).alias("total")))
 
 
-def species_richness(dense: DataFrame, ok_samples: DataFrame) -> DataFrame:
-    """Taxa present and total abundance per count-successful deployment."""
-    per_sample = (dense.groupBy(*SAMPLE_KEY)
-                  .agg(F.count_if(F.col("count") > 0).alias("n_taxa"),
-                       F.sum("count").alias("total_abundance")))
+def species_richness(positive: DataFrame, ok_samples: DataFrame) -> DataFrame:
+    """Taxa present and total abundance per count-successful deployment, zeros included.
+
+    ``positive`` holds the non-zero rows of the zero-filled count table
+    (:func:`positive_counts`); a zero adds nothing to either figure, so the
+    dense table is not needed.  Deployments without fish report 0 and 0.
+    """
+    per_sample = (positive.groupBy(*SAMPLE_KEY)
+                  .agg(F.count(F.lit(1)).alias("n_taxa"), F.sum("count").alias("total_abundance")))
     return (ok_samples.join(per_sample, list(SAMPLE_KEY), "left")
             .select(*SAMPLE_KEY, F.coalesce("n_taxa", F.lit(0).cast("long")).alias("n_taxa"),
                     F.coalesce("total_abundance", F.lit(0.0)).alias("total_abundance")))
 
 
-def frequency_of_occurrence(dense: DataFrame) -> DataFrame:
+def frequency_of_occurrence(positive: DataFrame, ok_samples: DataFrame) -> DataFrame:
     """Share of a campaign's deployments where each taxon was seen, and its mean MaxN.
 
-    The dense table has one row per deployment for every campaign taxon, so a
-    single grouped count gives the number of deployments.
+    Every count-successful deployment of a campaign is a row of the
+    zero-filled table for each of the campaign's taxa, so the denominators are
+    the campaign's deployment counts and the numerators sums over the
+    non-zero rows.
     """
-    return (dense.groupBy("campaignid", *TAXON)
-            .agg(F.count(F.lit(1)).alias("n_samples"),
-                 F.count_if(F.col("count") > 0).alias("n_present"),
-                 F.sum("count").alias("total"))
+    n = ok_samples.groupBy("campaignid").agg(F.count(F.lit(1)).alias("n_samples"))
+    per_taxon = (positive.groupBy("campaignid", *TAXON)
+                 .agg(F.count(F.lit(1)).alias("n_present"), F.sum("count").alias("total")))
+    return (per_taxon.join(n, "campaignid")
             .select("campaignid", *TAXON, "n_samples", "n_present",
                     (F.col("n_present") / F.col("n_samples")).alias("frequency"),
                     (F.col("total") / F.col("n_samples")).alias("mean_count")))
@@ -200,15 +206,24 @@ def length_frequency(fish: DataFrame, width: float = 50.0) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_fish")))
 
 
-def region_abundance(dense: DataFrame, regions: DataFrame) -> DataFrame:
+def region_abundance(positive: DataFrame, ok_samples: DataFrame, regions: DataFrame) -> DataFrame:
     """Mean MaxN per marine region and taxon over the deployments placed in the region.
 
-    ``regions`` holds one (campaignid, sample, marine_region) row per deployment.
+    ``regions`` holds one (campaignid, sample, marine_region) row per
+    deployment.  A region's deployments count for a taxon when their campaign
+    has the taxon, so the denominators come from deployment counts per region
+    and campaign joined to each campaign's taxon list, and the sums from the
+    non-zero rows; the zero-filled table is never built.
     """
-    placed = dense.join(regions.select(*SAMPLE_KEY, "marine_region"), list(SAMPLE_KEY))
-    return (placed.groupBy("marine_region", *TAXON)
-            .agg(F.count(F.lit(1)).alias("n_samples"),
-                 F.count_if(F.col("count") > 0).alias("n_present"),
-                 F.sum("count").alias("total"))
-            .select("marine_region", *TAXON, "n_samples", "n_present",
-                    (F.col("total") / F.col("n_samples")).alias("mean_count")))
+    placed = ok_samples.join(regions.select(*SAMPLE_KEY, "marine_region"), list(SAMPLE_KEY))
+    per_campaign = placed.groupBy("marine_region", "campaignid").agg(F.count(F.lit(1)).alias("_n"))
+    taxa = positive.select("campaignid", *TAXON).distinct()
+    n = (per_campaign.join(taxa, "campaignid")
+         .groupBy("marine_region", *TAXON).agg(F.sum("_n").alias("n_samples")))
+    seen = (positive.join(regions.select(*SAMPLE_KEY, "marine_region"), list(SAMPLE_KEY))
+            .groupBy("marine_region", *TAXON)
+            .agg(F.count(F.lit(1)).alias("n_present"), F.sum("count").alias("total")))
+    return (n.join(seen, ["marine_region", *TAXON], "left")
+            .select("marine_region", *TAXON, "n_samples",
+                    F.coalesce("n_present", F.lit(0).cast("long")).alias("n_present"),
+                    (F.coalesce("total", F.lit(0.0)) / F.col("n_samples")).alias("mean_count")))

@@ -95,13 +95,15 @@ def count_matrix(spark: SparkSession, root: str) -> DataFrame:
 def species_richness(spark: SparkSession, root: str) -> DataFrame:
     """Taxa present and total abundance per count-successful deployment."""
     t = _t(spark, root)
-    return zerofill.species_richness(zerofill.complete_count(t.frame_points, t.survey_samples),
+    return zerofill.species_richness(zerofill.positive_counts(t.frame_points, t.survey_samples),
                                      successful_samples(t.survey_samples))
 
 
 def frequency_of_occurrence(spark: SparkSession, root: str) -> DataFrame:
     """Share of deployments where each taxon was seen, with its mean MaxN."""
-    return zerofill.frequency_of_occurrence(complete_count(spark, root))
+    t = _t(spark, root)
+    return zerofill.frequency_of_occurrence(zerofill.positive_counts(t.frame_points, t.survey_samples),
+                                            successful_samples(t.survey_samples))
 
 
 def length_frequency(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +322,8 @@ def region_abundance(spark: SparkSession, root: str) -> DataFrame:
     """Mean MaxN per marine region and taxon, zeros included."""
     t = _t(spark, root)
     regions = spatial.one_region_per_sample(spatial.nearest_region(t.survey_samples, t.region_edges))
-    return zerofill.region_abundance(complete_count(spark, root), regions)
+    return zerofill.region_abundance(zerofill.positive_counts(t.frame_points, t.survey_samples),
+                                     successful_samples(t.survey_samples), regions)
 
 
 # --- habitat ------------------------------------------------------------------------------------

@@ -32,11 +32,13 @@ def test_complete_count_crosses_campaign_samples_and_taxa(spark):
               zerofill.count_matrix(dense, zerofill.successful_samples(sheet(spark))).collect()}
     assert matrix["1"] == ({"Labridae Coris a": 2.0, "Labridae Coris b": 0.0}, 2.0)
     assert matrix["9"] == ({}, 0.0)
+    positive = zerofill.positive_counts(points, sheet(spark))
+    ok = zerofill.successful_samples(sheet(spark))
     rich = {r["sample"]: (r["n_taxa"], r["total_abundance"]) for r in
-            zerofill.species_richness(dense, zerofill.successful_samples(sheet(spark))).collect()}
+            zerofill.species_richness(positive, ok).collect()}
     assert rich == {"1": (1, 2.0), "2": (1, 3.0), "3": (0, 0.0), "9": (0, 0.0)}
     freq = {r["species"]: (r["n_samples"], r["n_present"], r["mean_count"])
-            for r in zerofill.frequency_of_occurrence(dense).collect()}
+            for r in zerofill.frequency_of_occurrence(positive, ok).collect()}
     assert freq == {"a": (3, 1, 2.0 / 3), "b": (3, 1, 1.0)}
 
 
