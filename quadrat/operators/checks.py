@@ -154,16 +154,6 @@ def lengths_without_number(lengths: DataFrame) -> DataFrame:
 
 # --- counts against lengths -------------------------------------------------------
 
-def length_vs_maxn(dense_length: DataFrame, dense_count: DataFrame) -> DataFrame:
-    """Deployment-taxon pairs whose measured fish differ from MaxN, compared row by row."""
-    keys = [*SAMPLE_KEY, *TAXON]
-    measured = dense_length.groupBy(*keys).agg(F.sum("number").alias("length_maxn"))
-    both = null_safe_join(measured, dense_count.select(*keys, "count"), keys, "full")
-    out = both.select(*keys, F.coalesce("length_maxn", F.lit(0).cast("long")).alias("length_maxn"),
-                      "count")
-    return out.where(F.col("count").isNull() | (F.col("length_maxn") != F.col("count")))
-
-
 def count_length_reconciliation(count_up: DataFrame, length_up: DataFrame,
                                 samples: DataFrame) -> DataFrame:
     """Deployment-taxon-stage totals of counts against measured fish, both excesses,
@@ -197,7 +187,12 @@ def lengths_without_count(length_up: DataFrame, count_up: DataFrame) -> DataFram
 # --- taxonomy ---------------------------------------------------------------------
 
 def synonyms_used(dense_count: DataFrame, dense_length: DataFrame, synonyms: DataFrame) -> DataFrame:
-    """Superseded names present in the zero-filled tables, with their replacements."""
+    """Superseded names present in the zero-filled tables, with their replacements.
+
+    Only the taxa of each table matter, so any table with the same taxon set
+    serves: the non-zero counts, and the kept length rows (whose taxa include
+    those measured only with a zero count).
+    """
     taxa = (dense_count.select(F.lit("count").alias("source"), *TAXON)
             .unionByName(dense_length.select(F.lit("length").alias("source"), *TAXON))
             .distinct())

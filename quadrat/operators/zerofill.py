@@ -107,6 +107,70 @@ def measured_fish(lengths: DataFrame, samples: DataFrame) -> DataFrame:
     return _fish(kept)
 
 
+def length_sums(lengths: DataFrame, samples: DataFrame) -> DataFrame:
+    """(campaignid, sample, taxon, fish): measured fish per deployment and taxon of the kept rows.
+
+    The kept rows are the non-zero and the explicitly zero entries of
+    :func:`complete_length`; ``fish`` is the number of one-fish rows the
+    zero-filled table holds for the pair (0 when only a zero count was kept).
+    """
+    kept, _ = length_kept_rows(lengths, samples)
+    copies = F.when(F.col("number") > 0, F.col("number")).otherwise(F.lit(0)).cast("long")
+    return kept.groupBy(*SAMPLE_KEY, *TAXON).agg(F.sum(copies).alias("fish"))
+
+
+def length_vs_maxn(positive: DataFrame, measured: DataFrame, count_samples: DataFrame,
+                   length_samples: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """Deployment-taxon pairs whose measured fish differ from MaxN in the zero-filled tables.
+
+    The zero-filled count table is count-successful deployments x campaign
+    taxa of ``positive``; the zero-filled length table is length-successful
+    deployments x campaign taxa of ``measured`` (:func:`length_sums`).  A pair
+    is reported when it is missing from the count table or its two figures
+    differ.  Pairs in both tables where both figures are zero never differ, so
+    only two kinds of pair are produced:
+
+    * pairs of the sparse tables that the count table holds, compared
+      directly;
+    * pairs of the length table that the count table lacks (a deployment not
+      count-successful, or a taxon its campaign never counted), all of which
+      are findings, built by :func:`densify` for those deployments and taxa only.
+
+    Work therefore grows with the inputs and the findings, not with
+    deployments x taxa.
+    """
+    keys = [*SAMPLE_KEY, *TAXON]
+    # Both sparse inputs are read several times below; checkpoint them once.
+    checkpoint_root(positive.sparkSession)
+    positive = positive.select(*keys, "count").checkpoint()
+    measured = measured.select(*keys, "fish").checkpoint()
+    count_taxa = positive.select("campaignid", *TAXON).distinct()
+    length_taxa = measured.select("campaignid", *TAXON).distinct()
+    # Pairs of the sparse tables inside the count table.
+    candidates = (positive.select(*keys).unionByName(measured.where(F.col("fish") > 0).select(*keys))
+                  .distinct()
+                  .join(count_samples.select(*SAMPLE_KEY), list(SAMPLE_KEY), "left_semi")
+                  .join(count_taxa, ["campaignid", *TAXON], "left_semi"))
+    compared = (candidates
+                .join(positive.select(*keys, "count"), keys, "left")
+                .join(measured.select(*keys, "fish"), keys, "left")
+                .select(*keys, F.coalesce("fish", F.lit(0).cast("long")).alias("length_maxn"),
+                        F.coalesce("count", F.lit(0.0)).alias("count"))
+                .where(F.col("length_maxn") != F.col("count")))
+    # Pairs of the length table outside the count table.
+    only_length = length_samples.select(*SAMPLE_KEY).join(count_samples.select(*SAMPLE_KEY),
+                                                          list(SAMPLE_KEY), "left_anti")
+    both = length_samples.select(*SAMPLE_KEY).join(count_samples.select(*SAMPLE_KEY),
+                                                   list(SAMPLE_KEY), "left_semi")
+    uncounted_taxa = length_taxa.join(count_taxa, ["campaignid", *TAXON], "left_anti")
+    outside = (densify(only_length, length_taxa, rows_per_task)
+               .unionByName(densify(both, uncounted_taxa, rows_per_task))
+               .join(measured.select(*keys, "fish"), keys, "left")
+               .select(*keys, F.coalesce("fish", F.lit(0).cast("long")).alias("length_maxn"),
+                       F.lit(None).cast("double").alias("count")))
+    return compared.unionByName(outside)
+
+
 def length_kept_rows(lengths: DataFrame, samples: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned length rows of length-successful deployments, and the rows of unknown family."""
     ok = successful_samples(samples, "successful_length")

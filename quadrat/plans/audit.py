@@ -101,6 +101,7 @@ def run_checks(s: Survey, im: Intermediates | None = None) -> dict[str, DataFram
     # Checks that look only at positive abundance or at measured fish read the
     # sparse tables; only the count-against-length comparison needs the zeros.
     fish, seen = im.fish, im.positive_count
+    measured = zerofill.length_sums(s.lengths, s.samples)
     _, _, summary = habitat_tables(s, im.resolved)
     found = {
         "duplicate_samples": checks.duplicate_samples(s.samples),
@@ -114,11 +115,14 @@ def run_checks(s: Survey, im: Intermediates | None = None) -> dict[str, DataFram
         "wrong_period_length": checks.wrong_period_length(s.periods),
         "points_without_number": checks.points_without_number(s.points),
         "lengths_without_number": checks.lengths_without_number(s.lengths),
-        "length_vs_maxn": checks.length_vs_maxn(im.dense_length, im.dense_count),
+        "length_vs_maxn": zerofill.length_vs_maxn(
+            seen, measured,
+            zerofill.successful_samples(s.samples),
+            zerofill.successful_samples(s.samples, "successful_length")),
         "count_length_reconciliation": checks.count_length_reconciliation(
             im.count_up, im.length_up, s.samples),
         "lengths_without_count": checks.lengths_without_count(im.length_up, im.count_up),
-        "synonyms_used": checks.synonyms_used(seen, fish, s.synonyms),
+        "synonyms_used": checks.synonyms_used(seen, measured, s.synonyms),
         "out_of_region_taxa": checks.out_of_region_taxa(
             seen, fish, s.synonyms, s.traits,
             spatial.sample_regions(im.located), taxonomy.taxon_regions(s.traits)),

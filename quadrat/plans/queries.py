@@ -195,7 +195,12 @@ def lengths_without_number(spark: SparkSession, root: str) -> DataFrame:
 
 def length_vs_maxn(spark: SparkSession, root: str) -> DataFrame:
     """Deployment-taxon pairs whose measured fish differ from MaxN."""
-    return checks.length_vs_maxn(complete_length(spark, root), complete_count(spark, root))
+    t = _t(spark, root)
+    samples = t.survey_samples
+    return zerofill.length_vs_maxn(zerofill.positive_counts(t.frame_points, samples),
+                                   zerofill.length_sums(t.stereo_lengths, samples),
+                                   successful_samples(samples),
+                                   successful_samples(samples, "successful_length"))
 
 
 def count_length_reconciliation(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +218,7 @@ def synonyms_used(spark: SparkSession, root: str) -> DataFrame:
     """Superseded names present in the zero-filled tables."""
     t = _t(spark, root)
     return checks.synonyms_used(zerofill.positive_counts(t.frame_points, t.survey_samples),
-                                zerofill.measured_fish(t.stereo_lengths, t.survey_samples),
+                                zerofill.length_sums(t.stereo_lengths, t.survey_samples),
                                 t.taxon_synonyms)
 
 
