@@ -16,7 +16,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import (FLAG_YES, SAMPLE_KEY, TAXON, null_safe_join,
+from quadrat.functions.columns import (FLAG_YES, SAMPLE_KEY, TAXON,
                                        parse_number, pool_species, strict_sum,
                                        with_clean_taxa)
 
@@ -88,20 +88,18 @@ def maxn_peak_frame(points: DataFrame) -> DataFrame:
     """The frame where each deployment's taxon and stage reached its MaxN.
 
     Ties go to the smallest filename, then periodtime, then frame, NULLs last.
-    Implemented as aggregate, join back on the group key, aggregate again, so
-    no group is ever gathered into a single task the way a window would.
+    One aggregation after the frame totals picks the smallest
+    ``(-total, tie-break keys)`` of each group; it is combined map-side like
+    any other minimum, so no group is ever gathered into a single task.
     """
     totals = frame_totals(points).where(F.col("total").isNotNull())
-    peak = totals.groupBy(*STAGE_KEY).agg(F.max("total").alias("maxn"))
-    at_peak = (null_safe_join(totals, peak, list(STAGE_KEY))
-               .where(F.col("total") == F.col("maxn")))
-    order = F.struct(F.col("filename").isNull(), F.col("filename"),
-                     F.col("periodtime").isNull(), F.col("periodtime"),
-                     F.col("frame").isNull(), F.col("frame"))
-    first = (at_peak.groupBy(*STAGE_KEY, "maxn")
-             .agg(F.min(F.struct(order.alias("o"), F.col("filename"), F.col("periodtime"),
-                                 F.col("frame"))).alias("m")))
-    return first.select(*STAGE_KEY, "m.filename", "m.periodtime", "m.frame", "maxn")
+    rank = F.struct((-F.col("total")).alias("neg_total"),
+                    F.col("filename").isNull().alias("f0"), F.col("filename").alias("f"),
+                    F.col("periodtime").isNull().alias("p0"), F.col("periodtime").alias("p"),
+                    F.col("frame").isNull().alias("n0"), F.col("frame").alias("n"))
+    best = totals.groupBy(*STAGE_KEY).agg(F.min(rank).alias("m"))
+    return best.select(*STAGE_KEY, F.col("m.f").alias("filename"), F.col("m.p").alias("periodtime"),
+                       F.col("m.n").alias("frame"), (-F.col("m.neg_total")).alias("maxn"))
 
 
 def taxon_totals(stage_maxn: DataFrame) -> DataFrame:
