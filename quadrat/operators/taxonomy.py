@@ -1,6 +1,6 @@
 """Taxon harmonisation: superseded names, genus rules, codes and life-history lookups.
 
-The lookups (synonyms, life-history list) are fixed-size reference tables.
+The lookups (synonyms, life-history list) are fixed-size lookup tables.
 They are joined with plain equi-joins on the taxon key; Spark broadcasts
 them because their scanned size is under ``spark.sql.autoBroadcastJoinThreshold``
 and falls back to a sort-merge join if a lookup ever grows past it.  Each
