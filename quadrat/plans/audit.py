@@ -170,7 +170,9 @@ def campaign_audit(s: Survey, campaigns: DataFrame, folder: str) -> DataFrame:
     Restricts the inputs to the campaigns, reduces counts and lengths,
     zero-fills them, stages the typed sheet and both dense tables as Parquet
     under ``folder`` (cutting the lineage the checks share), runs every
-    check on the staged tables and returns finding counts per campaign.
+    check on the staged tables and returns finding counts per campaign,
+    together with the rows the reductions dropped (a NULL count in the
+    length table, an unknown family in either upload).
     """
     sub = s.restricted(campaigns)
     base = folder.rstrip("/")
@@ -178,6 +180,13 @@ def campaign_audit(s: Survey, campaigns: DataFrame, folder: str) -> DataFrame:
     sub = Survey(staged_samples, sub.points, sub.lengths, sub.periods, sub.seabed, sub.traits,
                  sub.synonyms, sub.label_scheme, sub.classes, sub.edges)
     dense_count = stage(zerofill.complete_count(sub.points, sub.samples), f"{base}/complete_count")
-    dense_length = stage(zerofill.complete_length(sub.lengths, sub.samples), f"{base}/complete_length")
+    length_table, null_number = zerofill.complete_length_parts(sub.lengths, sub.samples)
+    dense_length = stage(length_table, f"{base}/complete_length")
     found = run_checks(sub, intermediates(sub, dense_count, dense_length))
+    # Rows the reductions leave out, reported beside the checks.
+    found["complete_length_null_number"] = null_number
+    found["count_upload_unknown_family"] = uploads.count_upload_parts(
+        sub.points, sub.samples, sub.synonyms, sub.traits)[1]
+    found["length_upload_unknown_family"] = uploads.length_upload_parts(
+        sub.lengths, sub.samples, sub.synonyms, sub.traits)[1]
     return audit_by_campaign(found)
