@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quadrat.operators import checks, habitat, spatial, taxonomy, zerofill
 from quadrat.plans import uploads
 from quadrat.sources.exports import stage
+from quadrat.session import checkpoint_root
 from quadrat.sources.tables import SurveyTables
 
 CHECK_ORDER = (
@@ -65,27 +66,39 @@ class Survey:
 
 @dataclass
 class Intermediates:
-    dense_count: DataFrame
-    dense_length: DataFrame
+    """Tables several checks share: the uploads, the regions, the resolved seabed
+    points and the sparse counts and lengths."""
+
     count_up: DataFrame
     length_up: DataFrame
     located: DataFrame
     resolved: DataFrame
     positive_count: DataFrame
     fish: DataFrame
+    measured: DataFrame
+
 
+def intermediates(s: Survey, materialize: bool = True) -> Intermediates:
+    """The shared tables of an audit.
 
-def intermediates(s: Survey, dense_count: DataFrame | None = None,
-                  dense_length: DataFrame | None = None) -> Intermediates:
-    return Intermediates(
-        dense_count if dense_count is not None else zerofill.complete_count(s.points, s.samples),
-        dense_length if dense_length is not None else zerofill.complete_length(s.lengths, s.samples),
+    With ``materialize`` each is checkpointed to the session's checkpoint
+    folder once, so the checks that read it start from the written rows
+    instead of repeating the reductions behind it.  All of them are sparse:
+    no check of the audit needs the zero-filled tables.
+    """
+    tables = [
         uploads.count_upload(s.points, s.samples, s.synonyms, s.traits),
         uploads.length_upload(s.lengths, s.samples, s.synonyms, s.traits),
         spatial.nearest_region(s.samples, s.edges),
         habitat.resolve_labels(s.seabed, s.label_scheme, s.classes),
         zerofill.positive_counts(s.points, s.samples),
-        zerofill.measured_fish(s.lengths, s.samples))
+        zerofill.measured_fish(s.lengths, s.samples),
+        zerofill.length_sums(s.lengths, s.samples),
+    ]
+    if materialize:
+        checkpoint_root(s.samples.sparkSession)
+        tables = [t.checkpoint() for t in tables]
+    return Intermediates(*tables)
 
 
 def habitat_tables(s: Survey, resolved: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -100,8 +113,7 @@ def run_checks(s: Survey, im: Intermediates | None = None) -> dict[str, DataFram
     im = im or intermediates(s)
     # Checks that look only at positive abundance or at measured fish read the
     # sparse tables; only the count-against-length comparison needs the zeros.
-    fish, seen = im.fish, im.positive_count
-    measured = zerofill.length_sums(s.lengths, s.samples)
+    fish, seen, measured = im.fish, im.positive_count, im.measured
     _, _, summary = habitat_tables(s, im.resolved)
     found = {
         "duplicate_samples": checks.duplicate_samples(s.samples),
@@ -182,7 +194,9 @@ def campaign_audit(s: Survey, campaigns: DataFrame, folder: str) -> DataFrame:
     dense_count = stage(zerofill.complete_count(sub.points, sub.samples), f"{base}/complete_count")
     length_table, null_number = zerofill.complete_length_parts(sub.lengths, sub.samples)
     dense_length = stage(length_table, f"{base}/complete_length")
-    found = run_checks(sub, intermediates(sub, dense_count, dense_length))
+    found = run_checks(sub)
+    found["complete_count_rows"] = dense_count
+    found["complete_length_rows"] = dense_length
     # Rows the reductions leave out, reported beside the checks.
     found["complete_length_null_number"] = null_number
     found["count_upload_unknown_family"] = uploads.count_upload_parts(
