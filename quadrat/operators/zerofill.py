@@ -208,25 +208,33 @@ def complete_length(lengths: DataFrame, samples: DataFrame, rows_per_task: int =
     return complete_length_parts(lengths, samples, rows_per_task)[0]
 
 
-def count_matrix(dense: DataFrame, ok_samples: DataFrame | None = None) -> DataFrame:
+def count_matrix(positive: DataFrame, ok_samples: DataFrame) -> DataFrame:
     """Deployment-by-taxon abundance as a ``map<scientific, count>`` per deployment.
 
-    The table is hash-partitioned once on the deployment key; both the per-name
-    sum and the per-deployment collection reuse that partitioning.  Each
-    collected group is one deployment's taxa, bounded by its campaign's list.
-    When ``ok_samples`` is given, successful deployments of campaigns without
-    any taxon are kept with an empty map and a total of 0.
+    Built without the zero-filled rows: each campaign's taxa form a map of
+    zeros (one small row per campaign), each deployment's non-zero counts a
+    map of its own, and ``map_zip_with`` overlays the second on the first.
+    Successful deployments of campaigns without any taxon get an empty map
+    and a total of 0.  Counts of taxa sharing a display name add up.
     """
-    per_name = (dense.repartition(*SAMPLE_KEY)
-                .groupBy(*SAMPLE_KEY, "scientific").agg(F.sum("count").alias("count")))
-    matrix = (per_name.groupBy(*SAMPLE_KEY)
-              .agg(F.map_from_entries(F.collect_list(F.struct("scientific", "count"))).alias("counts"),
-                   F.sum("count").alias("total")))
-    if ok_samples is None:
-        return matrix
     empty = F.create_map().cast("map<string,double>")
-    return (ok_samples.select(*SAMPLE_KEY).join(matrix, list(SAMPLE_KEY), "left")
-            .select(*SAMPLE_KEY, F.coalesce("counts", empty).alias("counts"),
+    # Both maps read the per-name totals; checkpointing them once keeps the
+    # reduction behind them from running twice.
+    checkpoint_root(positive.sparkSession)
+    per_name = (positive.groupBy(*SAMPLE_KEY, "scientific").agg(F.sum("count").alias("count"))
+                .checkpoint())
+    zeros = (per_name.select("campaignid", "scientific").distinct()
+             .groupBy("campaignid")
+             .agg(F.map_from_entries(F.collect_list(F.struct("scientific", F.lit(0.0).alias("v"))))
+                  .alias("zeros")))
+    seen = (per_name.groupBy(*SAMPLE_KEY)
+            .agg(F.map_from_entries(F.collect_list(F.struct("scientific", "count"))).alias("seen"),
+                 F.sum("count").alias("total")))
+    counts = F.map_zip_with(F.coalesce("zeros", empty), F.coalesce("seen", empty),
+                            lambda _, zero, value: F.coalesce(value, zero))
+    return (ok_samples.select(*SAMPLE_KEY).join(zeros, "campaignid", "left")
+            .join(seen, list(SAMPLE_KEY), "left")
+            .select(*SAMPLE_KEY, counts.alias("counts"),
                     F.coalesce("total", F.lit(0.0)).alias("total")))
 
 

@@ -89,7 +89,8 @@ def complete_length(spark: SparkSession, root: str) -> DataFrame:
 def count_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Deployment-by-taxon abundance map per count-successful deployment."""
     t = _t(spark, root)
-    return zerofill.count_matrix(complete_count(spark, root), successful_samples(t.survey_samples))
+    return zerofill.count_matrix(zerofill.positive_counts(t.frame_points, t.survey_samples),
+                                 successful_samples(t.survey_samples))
 
 
 def species_richness(spark: SparkSession, root: str) -> DataFrame:

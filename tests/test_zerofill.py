@@ -29,7 +29,8 @@ def test_complete_count_crosses_campaign_samples_and_taxa(spark):
     assert got == [("1", "a", 2.0), ("1", "b", 0.0), ("2", "a", 0.0), ("2", "b", 3.0),
                    ("3", "a", 0.0), ("3", "b", 0.0)]
     matrix = {r["sample"]: (r["counts"], r["total"]) for r in
-              zerofill.count_matrix(dense, zerofill.successful_samples(sheet(spark))).collect()}
+              zerofill.count_matrix(zerofill.positive_counts(points, sheet(spark)),
+                                    zerofill.successful_samples(sheet(spark))).collect()}
     assert matrix["1"] == ({"Labridae Coris a": 2.0, "Labridae Coris b": 0.0}, 2.0)
     assert matrix["9"] == ({}, 0.0)
     positive = zerofill.positive_counts(points, sheet(spark))
