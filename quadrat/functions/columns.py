@@ -136,3 +136,15 @@ def method_of(campaignid: str | Column = "campaignid") -> Column:
     c = col(campaignid)
     return (F.when(c.contains("stereo-BRUVs"), F.lit("stereo-BRUVs"))
             .when(c.contains("BOSS"), F.lit("BOSS")))
+
+
+def strip_prefix(c: str | Column, prefix: str) -> Column:
+    """``c`` with the first occurrence of ``prefix`` removed (later ones are kept)."""
+    quoted = "\\Q" + prefix.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+    return F.regexp_replace(col(c), f"^(.*?){quoted}", "$1")
+
+
+def ensure_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add each absent column of ``columns`` (name to type) as a typed NULL."""
+    missing = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in df.columns}
+    return df.withColumns(missing) if missing else df

@@ -189,8 +189,14 @@ def deep_plants(summary: DataFrame, depth: float = DEEP_PLANT_DEPTH_M) -> DataFr
             .select(*SAMPLE_KEY, "depth_m", "habitat", "count"))
 
 
-def depth_by_habitat(summary: DataFrame, width: float = 5.0) -> DataFrame:
-    """Point-weighted depth histogram per broad class, bins centred on multiples of ``width``."""
+def depth_by_habitat(summary: DataFrame, width: float = 5.0,
+                     depth_range: tuple[float, float] | None = None) -> DataFrame:
+    """Point-weighted depth histogram per broad class, bins centred on multiples of ``width``.
+
+    ``depth_range`` optionally keeps only depths within (low, high), both included.
+    """
+    if depth_range is not None:
+        summary = summary.where(F.col("depth_m").between(*depth_range))
     return (summary.where((F.col("count") > 0) & F.col("depth_m").isNotNull())
             .groupBy("habitat", depth_bin("depth_m", width).alias("depth_bin"))
             .agg(F.sum("count").alias("points")))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import FLAG_YES, SAMPLE_KEY, TAXON
+from quadrat.functions.columns import FLAG_YES, SAMPLE_KEY, TAXON, null_safe_join
 from quadrat.operators.abundance import ADULT_STAGE
 from quadrat.operators.taxonomy import apply_synonyms, attach_codes
 
@@ -44,8 +44,34 @@ def numeric_text(c: str):
     return F.when(col.rlike(NUMERIC_TEXT), F.trim(col).cast("double"))
 
 
-def legacy_metadata_migration(legacy: DataFrame, fill_depth: float = LEGACY_DEPTH_FILL) -> DataFrame:
-    """Renamed columns, ISO-8601 timestamps, numeric depth and filled observers."""
+def patch_values(df: DataFrame, patches: DataFrame, columns: tuple[str, ...],
+                 keys: tuple[str, ...] = SAMPLE_KEY) -> DataFrame:
+    """Overwrite fields of named rows.
+
+    ``patches`` holds ``keys``, ``column`` and ``value`` (text), one row per
+    key and column; ``columns`` lists the columns that may be patched.  The
+    patch table is pivoted to one row per key (with the listed columns, so no
+    extra job looks for them) and joined on the keys; a patched value is cast
+    to its column's type and replaces the stored one.
+    """
+    wide = (patches.groupBy(*keys).pivot("column", list(columns)).agg(F.first("value"))
+            .select(*keys, *[F.col(c).alias(f"_patch_{c}") for c in columns]))
+    joined = null_safe_join(df, wide, list(keys), "left")
+    return (joined.withColumns({c: F.coalesce(F.col(f"_patch_{c}").cast(df.schema[c].dataType), F.col(c))
+                                for c in columns})
+            .select(*df.columns))
+
+
+def legacy_metadata_migration(legacy: DataFrame, fill_depth: float = LEGACY_DEPTH_FILL,
+                              patches: DataFrame | None = None,
+                              patch_columns: tuple[str, ...] = ()) -> DataFrame:
+    """Renamed columns, ISO-8601 timestamps, numeric depth and filled observers.
+
+    ``patches`` (see :func:`patch_values`) corrects fields of named
+    deployments in the legacy sheet before it is migrated.
+    """
+    if patches is not None:
+        legacy = patch_values(legacy, patches, patch_columns)
     depth = F.when(F.col("depth") == LEGACY_DEPTH_MISSING, F.lit(fill_depth)).otherwise(numeric_text("depth"))
     observer = F.when(F.col("observer").isNull() & (F.col("successful_count") == FLAG_YES),
                       F.lit(UNKNOWN_OBSERVER)).otherwise(F.col("observer"))
@@ -69,10 +95,12 @@ def legacy_count_migration(legacy_maxn: DataFrame, synonyms: DataFrame, traits:
 
 
 def legacy_length_migration(lengths: DataFrame, synonyms: DataFrame, traits: DataFrame,
-                            campaigns: DataFrame) -> DataFrame:
+                            campaigns: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
     """Legacy stereo lengths with the legacy constants, renamed and coded taxa.
 
     ``campaigns`` holds the campaign id(s) to migrate (a one-column DataFrame).
+    ``excluded`` optionally lists (sample, family, genus, species) pairs, and
+    any other key columns it carries, whose lengths are left out.
     """
     rows = (lengths.join(campaigns.select("campaignid").distinct(), ["campaignid"], "left_semi")
             .withColumn("sample", F.coalesce("opcode", "sample")))
@@ -82,9 +110,12 @@ def legacy_length_migration(lengths: DataFrame, synonyms: DataFrame, traits: Dat
         "rms_mm": F.lit(LEGACY_LENGTH_CONSTANTS["rms_mm"]),
         "number": F.lit(LEGACY_LENGTH_CONSTANTS["number"]).cast("long"),
         "stage": F.lit(LEGACY_LENGTH_CONSTANTS["stage"])})
-    return (attach_codes(stamped, traits)
-            .select(*SAMPLE_KEY, *TAXON, "length_mm", "range_mm", "precision_mm", "rms_mm",
-                    "number", "caab_code", "stage"))
+    out = (attach_codes(stamped, traits)
+           .select(*SAMPLE_KEY, *TAXON, "length_mm", "range_mm", "precision_mm", "rms_mm",
+                   "number", "caab_code", "stage"))
+    if excluded is not None:
+        out = out.join(excluded.distinct(), list(excluded.columns), "left_anti")
+    return out
 
 
 def legacy_habitat_migration(points: DataFrame, legacy: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import method_of
+from quadrat.functions.columns import ensure_columns, method_of
 
 NA_TEXT = "NA"
 
@@ -104,7 +104,7 @@ def read_exports(spark: SparkSession, folder: str, suffix: str, options: dict[st
 def read_metadata(spark: SparkSession, folder: str, suffix: str = "_Metadata.csv") -> DataFrame | None:
     """Deployment sheets of every campaign; numeric columns typed, the rest text."""
     df = read_exports(spark, folder, suffix, CSV_READ_OPTIONS,
-                      {"sample": ("sample", "opcode", "period")})
+                      {"sample": ("sample", "opcode", "op_code", "period")})
     if df is None:
         return None
     casts = {c: F.expr(f"try_cast(`{c}` AS DOUBLE)") for c in ("latitude_dd", "longitude_dd", "depth_m")
@@ -174,6 +174,22 @@ def read_label_export(spark: SparkSession, path: str, campaignid: str | None = N
     return df
 
 
+# Columns a habitat point table must carry; absent ones are added as NULL.
+HABITAT_POINT_COLUMNS = {**{f"level_{i}": "string" for i in range(1, 9)},
+                         "family": "string", "genus": "string", "species": "string",
+                         "relief_annotated": "string"}
+
+
+def read_habitat_points(spark: SparkSession, path: str, campaignid: str | None = None) -> DataFrame:
+    """A headed table of habitat points: snake-cased names, one ``sample`` column
+    (from ``sample``, ``opcode`` or ``period``), and every class level present."""
+    df = clean_names(spark.read.options(**CSV_READ_OPTIONS).csv(path))
+    df = rename_first_present(df, {"sample": ("sample", "opcode", "op_code", "period")})
+    if campaignid is not None:
+        df = df.withColumn("campaignid", F.lit(campaignid))
+    return ensure_columns(df, HABITAT_POINT_COLUMNS)
+
+
 def read_label_scheme(spark: SparkSession, path: str) -> DataFrame:
     """The label scheme projected to (uuid, caab_code), code kept as text."""
     df = clean_names(spark.read.options(**CSV_READ_OPTIONS).csv(path))
