@@ -84,6 +84,18 @@ def maxn_collapsed_stage(points: DataFrame, samples: DataFrame | None = None,
             .select(*SAMPLE_KEY, *TAXON, F.lit(ADULT_STAGE).alias("stage"), "maxn"))
 
 
+def collapse_stages(stage_maxn: DataFrame) -> DataFrame:
+    """Stage-pooled MaxN from stage-level MaxN: the largest stage value per deployment and taxon.
+
+    Equal to :func:`maxn_collapsed_stage` on the same annotations, since the
+    largest frame total over all stages is the largest of the stages' maxima;
+    reading the much smaller stage-level table avoids a second pass over the
+    annotations when both are needed.
+    """
+    return (stage_maxn.groupBy(*SAMPLE_KEY, *TAXON).agg(F.max("maxn").alias("maxn"))
+            .select(*SAMPLE_KEY, *TAXON, F.lit(ADULT_STAGE).alias("stage"), "maxn"))
+
+
 def maxn_peak_frame(points: DataFrame) -> DataFrame:
     """The frame where each deployment's taxon and stage reached its MaxN.
 

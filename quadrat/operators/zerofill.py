@@ -83,13 +83,17 @@ def positive_counts(points: DataFrame, samples: DataFrame) -> DataFrame:
     taxa lists, which every campaign's positive rows already hold) read this
     sparse table, so they never build deployments x taxa.
     """
-    abundance = taxon_totals(maxn_by_stage(points, samples))
-    known = (abundance.where(F.col("family") != "Unknown")
+    return positive_counts_from(maxn_by_stage(points, samples))
+
+
+def positive_counts_from(stage_maxn: DataFrame) -> DataFrame:
+    """:func:`positive_counts` from stage-level MaxN of count-successful deployments."""
+    known = (taxon_totals(stage_maxn).where(F.col("family") != "Unknown")
              .select(*SAMPLE_KEY, *TAXON, F.col("total_maxn").alias("count")))
     return with_scientific(known).select(*SAMPLE_KEY, *TAXON, "scientific", "count")
 
 
-def _fish(kept: DataFrame) -> DataFrame:
+def fish_rows(kept: DataFrame) -> DataFrame:
     """One row per measured fish (``number`` = 1) of the kept length rows."""
     return kept.select(*SAMPLE_KEY, *TAXON,
                        F.explode(F.array_repeat(F.lit(1).cast("long"),
@@ -104,7 +108,7 @@ def measured_fish(lengths: DataFrame, samples: DataFrame) -> DataFrame:
     checks give the same findings on this table as on the zero-filled one.
     """
     kept, _ = length_kept_rows(lengths, samples)
-    return _fish(kept)
+    return fish_rows(kept)
 
 
 def length_sums(lengths: DataFrame, samples: DataFrame) -> DataFrame:
@@ -114,7 +118,11 @@ def length_sums(lengths: DataFrame, samples: DataFrame) -> DataFrame:
     :func:`complete_length`; ``fish`` is the number of one-fish rows the
     zero-filled table holds for the pair (0 when only a zero count was kept).
     """
-    kept, _ = length_kept_rows(lengths, samples)
+    return length_sums_from(length_kept_rows(lengths, samples)[0])
+
+
+def length_sums_from(kept: DataFrame) -> DataFrame:
+    """:func:`length_sums` from the kept length rows."""
     copies = F.when(F.col("number") > 0, F.col("number")).otherwise(F.lit(0)).cast("long")
     return kept.groupBy(*SAMPLE_KEY, *TAXON).agg(F.sum(copies).alias("fish"))
 
@@ -191,7 +199,7 @@ def complete_length_parts(lengths: DataFrame, samples: DataFrame,
     checkpoint_root(lengths.sparkSession)
     kept, _ = length_kept_rows(lengths, samples)
     kept = kept.checkpoint()
-    fish = _fish(kept)
+    fish = fish_rows(kept)
     taxa = kept.select("campaignid", *TAXON).distinct()
     dense = densify(successful_samples(samples, "successful_length"), taxa, rows_per_task)
     zeros = (dense.join(fish.select(*SAMPLE_KEY, *TAXON).distinct(),

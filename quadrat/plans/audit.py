@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.operators import checks, habitat, spatial, taxonomy, zerofill
+from quadrat.operators import abundance, checks, habitat, spatial, taxonomy, zerofill
 from quadrat.plans import uploads
 from quadrat.sources.exports import stage
 from quadrat.session import checkpoint_root
@@ -81,24 +81,28 @@ class Intermediates:
 def intermediates(s: Survey, materialize: bool = True) -> Intermediates:
     """The shared tables of an audit.
 
-    With ``materialize`` each is checkpointed to the session's checkpoint
-    folder once, so the checks that read it start from the written rows
-    instead of repeating the reductions behind it.  All of them are sparse:
-    no check of the audit needs the zero-filled tables.
+    Each fact table is reduced once: the annotations to stage-level MaxN, the
+    stereo rows to their cleaned, gated rows.  The count upload (stages
+    pooled), the non-zero counts, the fish and the per-taxon fish sums all
+    derive from those two.  With ``materialize`` the two reductions and the
+    region lookup are checkpointed to the session's checkpoint folder, so the
+    checks that read them start from written rows.  No check of the audit
+    needs the zero-filled tables.
     """
-    tables = [
-        uploads.count_upload(s.points, s.samples, s.synonyms, s.traits),
-        uploads.length_upload(s.lengths, s.samples, s.synonyms, s.traits),
-        spatial.nearest_region(s.samples, s.edges),
-        habitat.resolve_labels(s.seabed, s.label_scheme, s.classes),
-        zerofill.positive_counts(s.points, s.samples),
-        zerofill.measured_fish(s.lengths, s.samples),
-        zerofill.length_sums(s.lengths, s.samples),
-    ]
+    stage_maxn = abundance.maxn_by_stage(s.points, s.samples)
+    kept, _ = zerofill.length_kept_rows(s.lengths, s.samples)
+    located = spatial.nearest_region(s.samples, s.edges)
     if materialize:
         checkpoint_root(s.samples.sparkSession)
-        tables = [t.checkpoint() for t in tables]
-    return Intermediates(*tables)
+        stage_maxn, kept, located = stage_maxn.checkpoint(), kept.checkpoint(), located.checkpoint()
+    count_up, _ = uploads.count_upload_from(abundance.collapse_stages(stage_maxn), s.synonyms, s.traits)
+    length_up = uploads.length_upload_from(kept.withColumn("opcode", F.col("sample")),
+                                           s.synonyms, s.traits)
+    return Intermediates(
+        count_up, length_up, located,
+        habitat.resolve_labels(s.seabed, s.label_scheme, s.classes),
+        zerofill.positive_counts_from(stage_maxn), zerofill.fish_rows(kept),
+        zerofill.length_sums_from(kept))
 
 
 def habitat_tables(s: Survey, resolved: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

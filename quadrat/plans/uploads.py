@@ -25,15 +25,21 @@ METADATA_UPLOAD_COLUMNS = ("campaignid", "sample", "latitude_dd", "longitude_dd"
                            "successful_habitat_forward", "successful_habitat_backward")
 
 
-def count_upload_parts(points: DataFrame, samples: DataFrame, synonyms: DataFrame,
-                       traits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The count upload and the rows dropped because their family is unknown."""
-    maxn = maxn_collapsed_stage(points, samples).withColumnRenamed("maxn", "count")
+def count_upload_from(collapsed: DataFrame, synonyms: DataFrame,
+                      traits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The count upload from stage-pooled MaxN, and the rows dropped for an unknown family."""
+    maxn = collapsed.withColumnRenamed("maxn", "count")
     kept, dropped = split_unknown_family(with_clean_taxa(maxn))
     coded = attach_codes(apply_synonyms(override_genera(kept), synonyms), traits)
     return with_scientific(coded).select(*COUNT_UPLOAD_COLUMNS), dropped
 
 
+def count_upload_parts(points: DataFrame, samples: DataFrame, synonyms: DataFrame,
+                       traits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The count upload and the rows dropped because their family is unknown."""
+    return count_upload_from(maxn_collapsed_stage(points, samples), synonyms, traits)
+
+
 def count_upload(points: DataFrame, samples: DataFrame, synonyms: DataFrame,
                  traits: DataFrame) -> DataFrame:
     """Peak individuals per deployment and taxon in one frame, stages pooled,
@@ -54,11 +60,20 @@ def length_upload_parts(lengths: DataFrame, samples: DataFrame, synonyms: DataFr
             .withColumn("species", pool_species("species"))
             .join(ok, ["campaignid", "opcode"], "left_semi"))
     kept, dropped = split_unknown_family(with_clean_taxa(rows))
+    return length_upload_from(kept, synonyms, traits), dropped
+
+
+def length_upload_from(kept: DataFrame, synonyms: DataFrame, traits: DataFrame) -> DataFrame:
+    """The length upload from cleaned rows of length-successful deployments with a known family.
+
+    ``kept`` names the deployment ``opcode`` (or ``sample``, when it has no
+    ``opcode`` column holding it).
+    """
     staged = override_genera(kept.withColumn("stage", F.lit(ADULT_STAGE)))
     coded = attach_codes(apply_synonyms(staged, synonyms), traits)
     measures = {m: finite(m) for m in ("length_mm", "precision_mm", "range_mm", "rms_mm")}
     return (coded.withColumn("count", F.col("number")).withColumns(measures)
-            .select(*LENGTH_UPLOAD_COLUMNS), dropped)
+            .select(*LENGTH_UPLOAD_COLUMNS))
 
 
 def length_upload(lengths: DataFrame, samples: DataFrame, synonyms: DataFrame,
