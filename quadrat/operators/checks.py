@@ -186,15 +186,15 @@ def lengths_without_count(length_up: DataFrame, count_up: DataFrame) -> DataFram
 
 # --- taxonomy ---------------------------------------------------------------------
 
-def synonyms_used(dense_count: DataFrame, dense_length: DataFrame, synonyms: DataFrame) -> DataFrame:
+def synonyms_used(counts: DataFrame, lengths: DataFrame, synonyms: DataFrame) -> DataFrame:
     """Superseded names present in the zero-filled tables, with their replacements.
 
     Only the taxa of each table matter, so any table with the same taxon set
     serves: the non-zero counts, and the kept length rows (whose taxa include
     those measured only with a zero count).
     """
-    taxa = (dense_count.select(F.lit("count").alias("source"), *TAXON)
-            .unionByName(dense_length.select(F.lit("length").alias("source"), *TAXON))
+    taxa = (counts.select(F.lit("count").alias("source"), *TAXON)
+            .unionByName(lengths.select(F.lit("length").alias("source"), *TAXON))
             .distinct())
     syn = unique_synonyms(synonyms).where(F.col("genus_correct").isNotNull())
     return (taxa.join(syn, list(TAXON))
@@ -202,31 +202,35 @@ def synonyms_used(dense_count: DataFrame, dense_length: DataFrame, synonyms: Dat
             .distinct())
 
 
-def positive_observations(dense_count: DataFrame, dense_length: DataFrame,
-                          synonyms: DataFrame) -> DataFrame:
-    """(source, deployment, taxon) seen with positive abundance, names corrected."""
-    rows = (dense_count.where(F.col("count") > 0)
+def positive_observations(counts: DataFrame, fish: DataFrame, synonyms: DataFrame) -> DataFrame:
+    """(source, deployment, taxon) seen with positive abundance, names corrected.
+
+    ``counts`` has a ``count`` and ``fish`` a ``number`` per row: the zero-filled
+    tables, or just their non-zero rows, which give the same result.
+    """
+    rows = (counts.where(F.col("count") > 0)
             .select(F.lit("count").alias("source"), *SAMPLE_KEY, *TAXON)
-            .unionByName(dense_length.where(F.col("number") > 0)
+            .unionByName(fish.where(F.col("number") > 0)
                          .select(F.lit("length").alias("source"), *SAMPLE_KEY, *TAXON)))
     return apply_synonyms(rows.distinct(), synonyms).distinct().select("source", *SAMPLE_KEY, *TAXON)
 
 
-def taxa_not_in_list(dense_count: DataFrame, dense_length: DataFrame, synonyms: DataFrame,
+def taxa_not_in_list(counts: DataFrame, fish: DataFrame, synonyms: DataFrame,
                      traits: DataFrame) -> DataFrame:
-    seen = positive_observations(dense_count, dense_length, synonyms)
+    """Taxa seen with positive abundance that the life-history list does not contain."""
+    seen = positive_observations(counts, fish, synonyms)
     return (seen.join(traits.select(*TAXON).distinct(), list(TAXON), "left_anti")
             .select("source", *SAMPLE_KEY, *TAXON))
 
 
-def out_of_region_taxa(dense_count: DataFrame, dense_length: DataFrame, synonyms: DataFrame,
+def out_of_region_taxa(counts: DataFrame, fish: DataFrame, synonyms: DataFrame,
                        traits: DataFrame, sample_regions: DataFrame, recorded: DataFrame) -> DataFrame:
     """Listed taxa seen in a region where the life-history list never recorded them.
 
     ``sample_regions`` maps (campaignid, sample) to marine_region; ``recorded``
     holds (taxon, marine_region) pairs of the life-history list.
     """
-    seen = (positive_observations(dense_count, dense_length, synonyms)
+    seen = (positive_observations(counts, fish, synonyms)
             .join(traits.select(*TAXON).distinct(), list(TAXON), "left_semi"))
     located = seen.join(sample_regions.select(*SAMPLE_KEY, "marine_region").distinct(),
                         list(SAMPLE_KEY))
@@ -237,9 +241,9 @@ def out_of_region_taxa(dense_count: DataFrame, dense_length: DataFrame, synonyms
 
 # --- measurement quality ------------------------------------------------------------
 
-def length_outliers(dense_length: DataFrame, synonyms: DataFrame, traits: DataFrame) -> DataFrame:
+def length_outliers(fish: DataFrame, synonyms: DataFrame, traits: DataFrame) -> DataFrame:
     """Fish strictly shorter or longer than the taxon's plausible range."""
-    fish = apply_synonyms(dense_length, synonyms).where(finite("length_mm").isNotNull())
+    fish = apply_synonyms(fish, synonyms).where(finite("length_mm").isNotNull())
     joined = fish.join(length_bounds(traits).drop("caab_code"), list(TAXON))
     small = F.col("length_mm") < F.col("min_length_mm")
     big = F.col("length_mm") > F.col("max_length_mm")
