@@ -42,3 +42,17 @@ def test_audit_job_counts_match_the_audit_summary(spark, data_root, tmp_path):
     written = {o: n for (o, _, _), n in _report(jobs.audit_job(spark, tables, str(tmp_path))).items()}
     summary = {r["check_name"]: r["n_rows"] for r in queries.audit_summary(spark, tables).collect()}
     assert {k: v for k, v in summary.items() if v} == written
+
+
+def test_legacy_and_habitat_summary_jobs_write_every_row(spark, data_root, tmp_path):
+    tables = str(data_root / "sf0.001")
+    legacy = _report(jobs.legacy_migration(spark, tables, str(tmp_path / "legacy")))
+    for kind, query in (("metadata", queries.legacy_metadata_migration),
+                        ("count", queries.legacy_count_migration),
+                        ("length", queries.legacy_length_migration),
+                        ("habitat", queries.legacy_habitat_migration)):
+        written = sum(n for (o, _, _), n in legacy.items() if o == kind)
+        assert written == query(spark, tables).count(), kind
+    tidy = _report(jobs.habitat_summary(spark, tables, str(tmp_path / "tidy")))
+    assert sum(n for (o, _, _), n in tidy.items() if o == "tidy_habitat") == \
+        queries.habitat_summary(spark, tables).count()
