@@ -18,16 +18,18 @@ C = "2024-04_Test_stereo-BRUVs"
 def test_streamed_maxn_equals_batch_maxn_across_batches_and_restart(spark, tmp_path):
     rows = [pt("1", 1, "a", "2"), pt("1", 1, "a", "3"), pt("1", 2, "a", "4"),
             pt("1", 3, "a", "1"), pt("1", 3, "a", None), pt("2", 1, "b", "6", stage="J"),
-            pt("1", 2, "a", "2"), pt("3", 1, "a", "9"), pt("1", 1, "a", "0")]
+            pt("2", 5, None, "2", stage=None),
+            pt("1", 2, "a", "2"), pt("3", 1, "a", "9"), pt("1", 1, "a", "0"),
+            pt("2", 5, None, "1", stage=None)]
     samples = spark.createDataFrame([(C, "1", "Yes"), (C, "2", "Yes"), (C, "3", "No")],
                                     "campaignid string, sample string, successful_count string")
     source = tmp_path / "arrivals"
     out, ckpt = str(tmp_path / "table"), str(tmp_path / "checkpoint")
     schema = spark.createDataFrame([], POINTS).schema
     # Annotations of frame 1 and frame 2 arrive split over three files.
-    for i, part in enumerate((rows[:3], rows[3:6])):
+    for i, part in enumerate((rows[:3], rows[3:7])):
         spark.createDataFrame(part, POINTS).coalesce(1).write.parquet(str(source / f"part{i}"))
-    for i, part in enumerate((rows[:3], rows[3:6])):
+    for i, part in enumerate((rows[:3], rows[3:7])):
         folder = source / f"part{i}"
         for f in os.listdir(folder):
             if f.endswith(".parquet"):
@@ -35,7 +37,7 @@ def test_streamed_maxn_equals_batch_maxn_across_batches_and_restart(spark, tmp_p
     maxn_stream.run_maxn_stream(spark, str(source), samples, schema, out, ckpt,
                                 source_options={"pathGlobFilter": "*.parquet"})
     first = rows_of(maxn_stream.current_maxn(spark, out))
-    spark.createDataFrame(rows[6:], POINTS).coalesce(1).write.parquet(str(tmp_path / "late"))
+    spark.createDataFrame(rows[7:], POINTS).coalesce(1).write.parquet(str(tmp_path / "late"))
     for f in os.listdir(tmp_path / "late"):
         if f.endswith(".parquet"):
             shutil.move(str(tmp_path / "late" / f), str(source / "p2.parquet"))
@@ -46,7 +48,8 @@ def test_streamed_maxn_equals_batch_maxn_across_batches_and_restart(spark, tmp_p
     batch = rows_of(abundance.maxn_by_stage(spark.createDataFrame(rows, POINTS), samples))
     assert final == batch
     assert first != final
-    assert dict(((r[1], r[4]), r[6]) for r in final) == {("1", "a"): 6.0, ("2", "b"): 6.0}
+    assert dict(((r[1], r[4]), r[6]) for r in final) == {("1", "a"): 6.0, ("2", "b"): 6.0,
+                                                         ("2", None): 3.0}
 
 
 def test_length_alerts_resume_without_repeats(spark, tmp_path):
