@@ -76,13 +76,26 @@ def list_exports(spark: SparkSession, folder: str, suffix: str) -> list[str]:
     return sorted(chosen.values())
 
 
+def copy_first_present(df: DataFrame, sources: dict[str, tuple[str, ...]]) -> DataFrame:
+    """Add each absent target as a copy of the first of its source columns that is present."""
+    for target, names in sources.items():
+        if target not in df.columns:
+            present = [n for n in names if n in df.columns]
+            if present:
+                df = df.withColumn(target, F.col(present[0]))
+    return df
+
+
 def read_exports(spark: SparkSession, folder: str, suffix: str, options: dict[str, str],
-                 renames: dict[str, tuple[str, ...]] | None = None) -> DataFrame | None:
+                 renames: dict[str, tuple[str, ...]] | None = None,
+                 copies: dict[str, tuple[str, ...]] | None = None) -> DataFrame | None:
     """Stack every ``*<suffix>`` export by column name, with ``campaignid`` from the file name.
 
     ``renames`` maps a canonical column to its alternative names; it is applied
     to each group of files sharing a header before the groups are stacked, so
     campaigns that name a column differently still land in one column.
+    ``copies`` fills a still-absent column from another that must also stay,
+    such as a drop camera's sample id, which is its period label.
     """
     paths = list_exports(spark, folder, suffix)
     if not paths:
@@ -95,7 +108,8 @@ def read_exports(spark: SparkSession, folder: str, suffix: str, options: dict[st
     for header, members in groups.items():
         part = (spark.read.options(**options).schema(
             ", ".join(f"`{c}` string" for c in header)).csv(members))
-        part = rename_first_present(clean_names(part), renames or {}).withColumn(
+        part = copy_first_present(rename_first_present(clean_names(part), renames or {}),
+                                  copies or {}).withColumn(
             "campaignid", F.regexp_extract(F.col("_metadata.file_name"), rf"^(.*){re.escape(suffix)}$", 1))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
@@ -113,7 +127,9 @@ def read_metadata(spark: SparkSession, folder: str, suffix: str = "_Metadata.csv
 
 
 # Column names of the annotation tool's tab-separated exports, after snake-casing.
-POINT_RENAMES = {"sample": ("op_code", "opcode", "period"), "periodtime": ("period_time",)}
+POINT_RENAMES = {"sample": ("op_code", "opcode"), "periodtime": ("period_time",)}
+# Drop-camera annotations carry the deployment only as their period label.
+POINT_COPIES = {"sample": ("period",)}
 LENGTH_RENAMES = {"opcode": ("op_code", "opcode"), "length_mm": ("length",),
                   "precision_mm": ("precision",), "rms_mm": ("rms",), "range_mm": ("range",),
                   "periodtime": ("period_time",)}
@@ -122,7 +138,7 @@ PERIOD_RENAMES = {"sample": ("op_code", "opcode"), "period_index": ("period_inde
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame | None:
     """Frame annotations of every campaign (``_Points.txt``); ``number`` stays text."""
-    df = read_exports(spark, folder, "_Points.txt", TAB_READ_OPTIONS, POINT_RENAMES)
+    df = read_exports(spark, folder, "_Points.txt", TAB_READ_OPTIONS, POINT_RENAMES, POINT_COPIES)
     if df is None:
         return None
     return df.withColumns({"periodtime": F.expr("try_cast(periodtime AS DOUBLE)"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from quadrat.plans import roundtrip
 from quadrat.sources import exports
-from tests.conftest import rows_of
+from tests.conftest import bag, rows_of
 
 
 def write(path, text):
@@ -79,3 +79,30 @@ def test_per_method_and_per_campaign_writers(spark, tmp_path):
                                str(tmp_path / "pc"), "benthos-count")
     back = {r["sample"]: r["count"] for r in spark.read.options(header="true").csv(path).collect()}
     assert back == {"1": "9.0", "2": "4.0", "5": "1.0"}
+
+
+def test_points_and_periods_exports_are_typed_and_renamed(spark, tmp_path):
+    # Made-up annotation exports with the annotation tool's header spellings.
+    write(tmp_path / "2024-04_Bay_stereo-BRUVs_Points.txt",
+          "OpCode\tFilename\tFrame\tPeriod\tPeriodTime\tFamily\tGenus\tSpecies\tNumber\tStage\n"
+          "7\ta.mp4\t120\tP1\t1.5\tLabridae\tCoris\tsp1\t 3 \tAD\n"
+          "7\ta.mp4\t121\tNA\t1.6\tLabridae\tCoris\tauricularis\t12f\tJ\n")
+    write(tmp_path / "2021-03_Bay_BOSS_Points.txt",
+          "Period\tFrame\tFilename\tPeriodTime\tFamily\tGenus\tSpecies\tNumber\tStage\n"
+          "BD-1\t5\tb.mp4\t0.2\tSparidae\tChrysophrys\tauratus\t2\tAD \n")
+    points = exports.read_points(spark, str(tmp_path))
+    got = rows_of(points.select("campaignid", "sample", "period", "frame", "periodtime", "species",
+                                "number", "stage"))
+    assert got == bag([("2021-03_Bay_BOSS", "BD-1", "BD-1", 5, 0.2, "auratus", "2", "AD "),
+                       ("2024-04_Bay_stereo-BRUVs", "7", "P1", 120, 1.5, "sp1", " 3 ", "AD"),
+                       ("2024-04_Bay_stereo-BRUVs", "7", "NA", 121, 1.6, "auricularis", "12f", "J")])
+    write(tmp_path / "p" / "2024-04_Bay_stereo-BRUVs_Period.txt",
+          "OpCode\tPeriodIndex\tPeriod\tTimeStart\tTimeEnd\tHasEnd\n7\t1\tP1\t10.0\t70.5\t1\n8\t1\tP1\t3.0\t\t0\n")
+    write(tmp_path / "p" / "2021-03_Bay_BOSS_Period.txt",
+          "OpCode\tPeriod\tHasEnd\tTimeEnd\tTimeStart\tPeriodIndex\nBD-1\tBD-1\t1\t3.4\t0.1\t1\n")
+    periods = exports.read_periods(spark, str(tmp_path / "p"))
+    got = rows_of(periods.select("campaignid", "sample", "period_index", "time_start", "time_end", "has_end"))
+    assert got == [("2021-03_Bay_BOSS", "BD-1", 1, 0.1, 3.4, 1),
+                   ("2024-04_Bay_stereo-BRUVs", "7", 1, 10.0, 70.5, 1),
+                   ("2024-04_Bay_stereo-BRUVs", "8", 1, 3.0, None, 0)]
+    assert dict(periods.dtypes)["has_end"] == "int"
