@@ -31,5 +31,9 @@ def main(argv: list[str]) -> None:
     available[argv[0]](spark, argv[1]).write.mode("overwrite").parquet(argv[2])
 
 
-if __name__ == "__main__":
+def cli() -> None:
     main(sys.argv[1:])
+
+
+if __name__ == "__main__":
+    cli()
