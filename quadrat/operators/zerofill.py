@@ -8,6 +8,12 @@ with its deployments x taxa, each deployment gets a salt from a hash of its
 id, and the campaign's taxon list is replicated once per salt.
 The dense tables stay long (one row per deployment and taxon); a wide matrix
 is produced only as a map column.
+
+Most consumers never need the zeros: the non-zero counts
+(:func:`positive_counts`), the measured fish (:func:`measured_fish`) and the
+per-taxon fish sums (:func:`length_sums`) give the same summaries and checks
+with work that grows with the observations, so only the queries that return
+a zero-filled table build one.
 """
 
 from __future__ import annotations
