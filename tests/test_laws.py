@@ -70,3 +70,38 @@ def test_weighted_relief_moments_equal_the_expanded_scores(spark, scores):
     else:
         assert got["sd_relief"] is None
     assert got["n_points"] == len(expanded)
+
+
+@settings(max_examples=12, deadline=None)
+@given(st.data())
+def test_length_vs_maxn_equals_comparing_the_dense_tables(spark, data):
+    from quadrat.operators import zerofill
+    campaigns, samples, taxa = ["A", "B"], [f"s{i}" for i in range(4)], [f"t{i}" for i in range(3)]
+    count_ok = {(c, s) for c in campaigns for s in samples if data.draw(st.booleans())}
+    length_ok = {(c, s) for c in campaigns for s in samples if data.draw(st.booleans())}
+    positive = {(c, s, t): float(data.draw(st.integers(1, 5)))
+                for (c, s) in sorted(count_ok) for t in taxa if data.draw(st.booleans())}
+    measured = {(c, s, t): data.draw(st.integers(0, 3))
+                for (c, s) in sorted(length_ok) for t in taxa if data.draw(st.booleans())}
+    # Brute force: build both zero-filled tables and compare them pair by pair.
+    count_taxa = {c: {t for (c2, _, t) in positive if c2 == c} for c in campaigns}
+    length_taxa = {c: {t for (c2, _, t) in measured if c2 == c} for c in campaigns}
+    dense_m = {(c, s, t): positive.get((c, s, t), 0.0) for (c, s) in count_ok for t in count_taxa[c]}
+    dense_l = {(c, s, t): measured.get((c, s, t), 0) for (c, s) in length_ok for t in length_taxa[c]}
+    want = sorted((k[0], k[1], k[2], dense_l.get(k, 0), dense_m.get(k))
+                  for k in set(dense_m) | set(dense_l)
+                  if k not in dense_m or dense_l.get(k, 0) != dense_m[k])
+
+    def frame(rows, value, kind):
+        return spark.createDataFrame(
+            [(c, s, "F", "G", t, v) for (c, s, t), v in rows.items()],
+            f"campaignid string, sample string, family string, genus string, species string, {value} {kind}")
+
+    keys = "campaignid string, sample string"
+    got = zerofill.length_vs_maxn(
+        frame(positive, "count", "double"), frame(measured, "fish", "bigint"),
+        spark.createDataFrame(sorted(count_ok), keys), spark.createDataFrame(sorted(length_ok), keys),
+        rows_per_task=3)
+    got = sorted((r["campaignid"], r["sample"], r["species"], r["length_maxn"], r["count"])
+                 for r in got.collect())
+    assert got == want
