@@ -105,3 +105,30 @@ def test_length_vs_maxn_equals_comparing_the_dense_tables(spark, data):
     got = sorted((r["campaignid"], r["sample"], r["species"], r["length_maxn"], r["count"])
                  for r in got.collect())
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.data())
+def test_count_matrix_equals_folding_the_dense_table(spark, data):
+    from quadrat.operators import zerofill
+    # Two made-up taxa share the display name "A B C d"; their counts add up in the matrix.
+    taxa = [("A B", "C", "d"), ("A", "B C", "d"), ("F", "G", "h")]
+    ok = [("X", f"s{i}") for i in range(3)] + [("Y", "s0")]
+    positive = {(c, s) + t: float(data.draw(st.integers(1, 4)))
+                for (c, s) in ok for t in taxa if c == "X" and data.draw(st.booleans())}
+    names = {" ".join(t) for (c, s, *t) in positive}
+    want = {}
+    for c, s in ok:
+        counts = {n: 0.0 for n in names} if c == "X" else {}
+        for (c2, s2, *t), v in positive.items():
+            if (c2, s2) == (c, s):
+                counts[" ".join(t)] += v
+        want[(c, s)] = (counts, sum(counts.values()))
+    pos = spark.createDataFrame(
+        [(c, s, f, g, sp, " ".join((f, g, sp)), v) for (c, s, f, g, sp), v in positive.items()],
+        "campaignid string, sample string, family string, genus string, species string, "
+        "scientific string, count double")
+    got = {(r["campaignid"], r["sample"]): (r["counts"], r["total"])
+           for r in zerofill.count_matrix(pos, spark.createDataFrame(ok, "campaignid string, sample string"))
+           .collect()}
+    assert got == want
