@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import os
+import tempfile
+import zipfile
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+import quadrat
 from quadrat.session import run_folder
 
 #: Rows of one Arrow slice handled at once in a Python worker.
@@ -25,6 +31,26 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+                schema: str | StructType) -> DataFrame:
+    """``df.mapInArrow`` with this package on the workers, wherever they run."""
+    _ship_package(df.sparkSession)
+    return df.mapInArrow(function, schema)
+
+
+def _ship_package(spark: SparkSession) -> None:
+    """Send the package's modules to the executors once per application."""
+    context, name = spark.sparkContext, "quadrat-modules.zip"
+    if any(os.path.basename(path) == name for path in context.listFiles):
+        return
+    root = Path(quadrat.__file__).parent
+    archive = os.path.join(tempfile.mkdtemp(prefix="quadrat-modules-"), name)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as file:
+        for module in sorted(root.rglob("*.py")):
+            file.write(module, module.relative_to(root.parent))
+    context.addPyFile(archive)
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into small ones, so that a worker holds few whole texts at a time."""
     for batch in batches:

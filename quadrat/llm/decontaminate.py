@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns, slices
+from quadrat.llm.common import columns, map_batches, slices
 
 #: Words of benchmark items that are sent to the workers at once; more take further passes.
 BLOCK_WORDS = 5_000_000
@@ -150,7 +150,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float
                 if rows:
                     yield pa.RecordBatch.from_pylist([dict(zip(_FOUND.names, row)) for row in rows], schema=_FOUND)
 
-        found = found.unionByName(texts.mapInArrow(search, schema))
+        found = found.unionByName(map_batches(texts, search, schema))
     return found
 
 
@@ -163,5 +163,5 @@ def keep_clean(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage:
             for batch in slices(batches):
                 yield batch.filter(pa.array([all(hit[1] < coverage for hit in sent.value.covered(text)) for text in batch["text"].to_pylist()], pa.bool_()))
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = map_batches(docs, clean, docs.schema)
     return docs

@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns, slices, stage
+from quadrat.llm.common import columns, map_batches, slices, stage
 
 #: Elements that hold blocks; the others of the second line are blocks of text.
 CONTAINERS = frozenset("body div section article main aside nav header footer form ul ol dl table figure blockquote fieldset details center".split())
@@ -251,9 +251,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
                        for host, wrapper in zip(b["host"].to_pylist(), b["wrapper"].to_pylist(), strict=True)), None)
 
     schema = "host string, worker int, wrapper string, main string"
-    partial = pages.where("html <> ''").select("host", "html").mapInArrow(infer, schema)
-    return (partial.repartition("host", "worker").mapInArrow(combine, schema)
-            .repartition("host").mapInArrow(combine, schema).select("host", "wrapper", "main"))
+    partial = map_batches(pages.where("html <> ''").select("host", "html"), infer, schema)
+    merged = map_batches(partial.repartition("host", "worker"), combine, schema)
+    return map_batches(merged.repartition("host"), combine, schema).select("host", "wrapper", "main")
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -273,4 +273,4 @@ def extract(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pydict({"page_id": b["page_id"], "url": b["url"], "text": pa.array(texts, pa.string())})
 
     joined = hosted.join(mains, hosted["host"] == mains["of"], "left").select("page_id", "url", "html", "main")
-    return joined.mapInArrow(read, "page_id long, url string, text string")
+    return map_batches(joined, read, "page_id long, url string, text string")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns, slices
+from quadrat.llm.common import columns, map_batches, slices
 
 #: Labelled texts per language, and characters from each, that its automaton is built on.
 TEXTS, CHARACTERS = 150, 200
@@ -173,4 +173,4 @@ def identify(docs: DataFrame, languages: Languages) -> DataFrame:
             names, scores = zip(*sent.value.predict(batch["text"].to_pylist()))
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())})
 
-    return columns(docs, doc_id="long", text="string").mapInArrow(add, "doc_id long, lang_pred string, score double")
+    return map_batches(columns(docs, doc_id="long", text="string"), add, "doc_id long, lang_pred string, score double")

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns, slices, stage
+from quadrat.llm.common import columns, map_batches, slices, stage
 from quadrat.llm.token_ids import token_ids
 
 SCHEMA = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary")
@@ -133,8 +133,8 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int
         yield bins.batch()
 
     texts = columns(docs, doc_id="long", text="string")
-    first = stage(texts.mapInArrow(fill, SCHEMA), "packed")
+    first = stage(map_batches(texts, fill, SCHEMA), "packed")
     left = first.where(F.col("sequence_id").isNull())
     workers = left.count() // _PIECES_PER_WORKER + 1
-    again = left.repartition(workers, "doc_id", "start").sortWithinPartitions("doc_id", "start").mapInArrow(refill, SCHEMA)
+    again = map_batches(left.repartition(workers, "doc_id", "start").sortWithinPartitions("doc_id", "start"), refill, SCHEMA)
     return first.where(F.col("sequence_id").isNotNull()).unionByName(again)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadrat.llm.common import columns, slices
+from quadrat.llm.common import columns, map_batches, slices
 
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_same_words")
 #: Ratio per word of each text: (metric, least distance above the group's median that rejects).
@@ -69,7 +69,7 @@ def measure(docs: DataFrame) -> DataFrame:
             values = [pa.array(column, pa.int64()) for column in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, *values], names=[*batch.schema.names, *METRICS])
 
-    return kept.mapInArrow(add, schema)
+    return map_batches(kept, add, schema)
 
 
 def limits(measured: DataFrame) -> DataFrame:

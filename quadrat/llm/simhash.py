@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns, slices, stage
+from quadrat.llm.common import columns, map_batches, slices, stage
 from quadrat.llm.graph import components
 
 #: Fingerprints that are gathered into one tile of a block value; those compared at once.
@@ -46,7 +46,7 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
             found = [fingerprint(text, shingle) for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "print": pa.array(found, pa.int64())})
 
-    return columns(docs, doc_id="long", text="string").mapInArrow(add, "doc_id long, print long")
+    return map_batches(columns(docs, doc_id="long", text="string"), add, "doc_id long, print long")
 
 
 def tile_links(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,7 +111,7 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
                      for pair in zip(batch["prints"].to_pylist(), batch["others"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_pydict({c: np.concatenate([f[k] for f in found]).view(np.int64) for k, c in enumerate("ab")})
 
-    return pairs.mapInArrow(link, "a long, b long")
+    return map_batches(pairs, link, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFrame:

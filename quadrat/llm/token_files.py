@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns, slices, stage
+from quadrat.llm.common import columns, map_batches, slices, stage
 from quadrat.llm.token_ids import token_ids
 
 #: Byte counts of the four values that a control byte describes.
@@ -75,10 +75,10 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
         yield pa.RecordBatch.from_pydict({"id": used.astype(np.int64), "n": seen[used]})
 
     ordered = columns(docs, doc_id="long", text="string").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = stage(ordered.mapInArrow(tokenise, "part int, before long, doc_id long, n_tokens long, ids binary"), "token-ids")
+    tokens = stage(map_batches(ordered, tokenise, "part int, before long, doc_id long, n_tokens long, ids binary"), "token-ids")
     # One row per vocabulary entry, so the ranking's single task and the list below are small.
     by_use = Window.orderBy(F.desc("n"), "id")
-    counts = tokens.select("ids").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = map_batches(tokens.select("ids"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts.select((F.row_number().over(by_use) - 1).alias("rank"), "id").write.parquet(f"{folder}/ranks")
     ids = _ranked_ids(docs.sparkSession, folder)
     rank_of = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
@@ -91,7 +91,7 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
             yield pa.RecordBatch.from_pydict(kept | {
                 "control": pa.array([c for c, _ in pairs], pa.binary()), "data": pa.array([d for _, d in pairs], pa.binary())})
 
-    (tokens.mapInArrow(shrink, "part int, before long, doc_id long, n_tokens long, control binary, data binary")
+    (map_batches(tokens, shrink, "part int, before long, doc_id long, n_tokens long, control binary, data binary")
      .write.parquet(f"{folder}/documents"))
 
 
@@ -110,7 +110,7 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
     # One row per written part.
     parts = written.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
-    return (written.mapInArrow(expand, "part int, before long, doc_id long, n_tokens long, ids binary")
+    return (map_batches(written, expand, "part int, before long, doc_id long, n_tokens long, ids binary")
             .join(parts, "part").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids"))
 
 

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns, slices
+from quadrat.llm.common import columns, map_batches, slices
 
 #: Labelled texts at most that the lexicon and the weights are fitted on.
 SAMPLE = 20_000
@@ -160,4 +160,4 @@ def score(docs: DataFrame, grammar: Grammar, column: str = "score") -> DataFrame
             found = pa.array([sent.value.score(text) for text in batch["text"].to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, column])
 
-    return kept.mapInArrow(add, type(kept.schema)(list(kept.schema)).add(column, "double"))
+    return map_batches(kept, add, type(kept.schema)(list(kept.schema)).add(column, "double"))
