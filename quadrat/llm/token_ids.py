@@ -1,8 +1,8 @@
 """Token ids of whole texts from a ``tokenizers`` file, with a word memory in front of it.
 
 Most words of a corpus have been seen before, and both supported vocabularies never merge
-across a single space between two printed characters. So a text is cut at such spaces, known
-pieces are looked up, and only new pieces reach the tokenizer. The ids equal those of encoding
+across a single space between two printed characters, or a word and its comma or full stop. So
+a text is cut there, known pieces are looked up, and only new pieces reach the tokenizer. The ids equal those of encoding
 each text whole; a text where a cut could change them (runs of white space) is encoded whole.
 """
 
@@ -19,7 +19,9 @@ import numpy as np
 #: White space other than a single space or line breaks between printed characters; also the cut mark.
 _UNSAFE = re.compile(r"[\t\r\f\v\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\0]")
 _RUNS = ("  ", " \n", "\n ")
-_MEMORY = 400_000
+#: A comma or full stop that belongs to a run of marks.
+_MARKS = re.compile(r"(?:[^\w\s]|_)[,.] ")
+_MEMORY = 1_200_000
 
 
 @lru_cache(maxsize=2)
@@ -70,4 +72,7 @@ def _cut(text: str) -> list[str]:
     """The text's pieces, each but the first led by its space; one piece if a cut isn't safe."""
     if any(run in text for run in _RUNS) or text[:1] == " " or text[-1:] == " " or _UNSAFE.search(text):
         return [text]
-    return text.replace(" ", "\0 ").split("\0")
+    pieces = text.replace(" ", "\0 ")
+    if not _MARKS.search(text):
+        pieces = pieces.replace(",\0", "\0,\0").replace(".\0", "\0.\0")
+    return pieces.split("\0")
