@@ -56,14 +56,10 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     end = np.array([end_id], "<u4").tobytes()
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = token_ids(tokenizer_path), TaskContext.get().partitionId(), 0
+        encoder = token_ids(tokenizer_path)
         for batch in slices(batches):
             ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
-            counts = np.array([len(x) // 4 for x in ids])
-            yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part] * len(ids), pa.int32()), "before": before + np.cumsum(counts) - counts,
-                "doc_id": batch["doc_id"], "n_tokens": counts, "ids": pa.array(ids, pa.binary())})
-            before += int(counts.sum())
+            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
@@ -74,8 +70,7 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"id": used.astype(np.int64), "n": seen[used]})
 
-    ordered = columns(docs, doc_id="long", text="string").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    tokens = stage(map_batches(ordered, tokenise, "part int, before long, doc_id long, n_tokens long, ids binary"), "token-ids")
+    tokens = stage(map_batches(columns(docs, doc_id="long", text="string"), tokenise, "doc_id long, ids binary"), "token-ids")
     # One row per vocabulary entry, so the ranking's single task and the list below are small.
     by_use = Window.orderBy(F.desc("n"), "id")
     counts = map_batches(tokens.select("ids"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
@@ -85,13 +80,18 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     rank_of[ids] = np.arange(len(ids))
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
-            pairs = [compress(rank_of[np.frombuffer(x, "<u4")]) for x in batch["ids"].to_pylist()]
-            kept = {c: batch[c] for c in ("part", "before", "doc_id", "n_tokens")}
-            yield pa.RecordBatch.from_pydict(kept | {
-                "control": pa.array([c for c, _ in pairs], pa.binary()), "data": pa.array([d for _, d in pairs], pa.binary())})
+            ids = [np.frombuffer(x, "<u4") for x in batch["ids"].to_pylist()]
+            control, data = zip(*(compress(rank_of[x]) for x in ids))
+            counts = np.array([len(x) for x in ids])
+            yield pa.RecordBatch.from_pydict({
+                "part": pa.array([part] * len(ids), pa.int32()), "before": before + np.cumsum(counts) - counts,
+                "doc_id": batch["doc_id"], "n_tokens": counts, "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
+            before += int(counts.sum())
 
-    (map_batches(tokens, shrink, "part int, before long, doc_id long, n_tokens long, control binary, data binary")
+    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    (map_batches(ordered, shrink, "part int, before long, doc_id long, n_tokens long, control binary, data binary")
      .write.parquet(f"{folder}/documents"))
 
 

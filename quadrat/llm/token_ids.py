@@ -1,8 +1,8 @@
 """Token ids of whole texts from a ``tokenizers`` file, with a word memory in front of it.
 
 Most words of a corpus have been seen before, and both supported vocabularies never merge
-across a single space between two printed characters, or a word and its comma or full stop. So
-a text is cut there, known pieces are looked up, and only new pieces reach the tokenizer. The ids equal those of encoding
+across a single space between two printed characters. So a text is cut at such spaces, known
+pieces are looked up, and only new pieces reach the tokenizer. The ids equal those of encoding
 each text whole; a text where a cut could change them (runs of white space) is encoded whole.
 """
 
@@ -19,9 +19,9 @@ import numpy as np
 #: White space other than a single space or line breaks between printed characters; also the cut mark.
 _UNSAFE = re.compile(r"[\t\r\f\v\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\0]")
 _RUNS = ("  ", " \n", "\n ")
-#: A comma or full stop that belongs to a run of marks.
-_MARKS = re.compile(r"(?:[^\w\s]|_)[,.] ")
-_MEMORY = 1_200_000
+#: A word and the marks after it, which are always encoded apart.
+_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([!-/:-@\[-`{-~]+)")
+_MEMORY = 900_000
 
 
 @lru_cache(maxsize=2)
@@ -55,24 +55,26 @@ class TokenIds:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def _learn(self, new: set[str]) -> None:
-        """Encode many new pieces as one string and deal its ids back to them by position."""
+        """Remember the ids of new pieces; of a word with marks, those of the word and of the marks."""
+        known = self._known
+        marked = [match.groups() for match in map(_WORD_AND_MARKS.fullmatch, new) if match]
+        new = new.difference(map("".join, marked)).union(chain.from_iterable(marked)).difference(known)
         joined = [piece for piece in new if piece[0:1] == " " and piece[-1] != "\n"]
         for piece in new.difference(joined):
-            self._known[piece] = self.whole(piece)
+            known[piece] = self.whole(piece)
         for low in range(0, len(joined), 512):
+            # Many pieces are encoded as one string, and its ids dealt back to them by position.
             part = joined[low : low + 512]
             encoded = self._tokenizer.encode("".join(part), add_special_tokens=False)
             ids = np.array(encoded.ids, "<u4").tobytes()
             at = np.array(encoded.offsets)[:, 0]
             cuts = (4 * np.searchsorted(at, np.cumsum([0, *map(len, part)]))).tolist()
-            self._known.update((piece, ids[a:b]) for piece, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
+            known.update((piece, ids[a:b]) for piece, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
+        known.update((word + marks, known[word] + known[marks]) for word, marks in marked)
 
 
 def _cut(text: str) -> list[str]:
     """The text's pieces, each but the first led by its space; one piece if a cut isn't safe."""
     if any(run in text for run in _RUNS) or text[:1] == " " or text[-1:] == " " or _UNSAFE.search(text):
         return [text]
-    pieces = text.replace(" ", "\0 ")
-    if not _MARKS.search(text):
-        pieces = pieces.replace(",\0", "\0,\0").replace(".\0", "\0.\0")
-    return pieces.split("\0")
+    return text.replace(" ", "\0 ").split("\0")
