@@ -8,10 +8,13 @@ each of its lines, where notices such as "Licensed under the ..." stand.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns
+from quadrat.llm.common import columns, stage
 
 #: Equivalent spellings, from the licence-matching guidelines of the SPDX project, in part.
 SPELLINGS = {
@@ -60,20 +63,27 @@ THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH RE
 def canonical(text: Column) -> Column:
     """``text`` line by line in canonical form: lower case, single spaces, no punctuation, no
     copyright lines, one spelling of each word. Line breaks stay."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$", "")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    words = "|".join(sorted(SPELLINGS, key=len, reverse=True))
-    # The spellings are rare, so only texts that hold one are rewritten.
-    rewritten = plain
-    for spelling, word in SPELLINGS.items():
-        rewritten = F.regexp_replace(rewritten, rf"\b{spelling}\b", word)
-    return F.when(plain.rlike(rf"\b(?:{words})\b"), rewritten).otherwise(plain)
+    lower = F.lower(text)
+    copyright_line = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$"
+    # Copyright lines and rare spellings are sought with plain searches before any rewriting.
+    noted = lower.contains("copyright") | lower.contains("(c)") | lower.contains("©")
+    plain = F.regexp_replace(F.when(noted, F.regexp_replace(lower, copyright_line, "")).otherwise(lower), r"[^\p{L}\p{N}\n]+", " ")
+    return _once(plain, _respelled)
+
+
+def _respelled(plain: Column) -> Column:
+    found = reduce(Column.__or__, (plain.contains(spelling) for spelling in SPELLINGS))
+    return F.when(found, reduce(lambda c, s: F.regexp_replace(c, rf"\b{s}\b", SPELLINGS[s]), SPELLINGS, plain)).otherwise(plain)
+
+
+def _once(value: Column, function: Callable[[Column], Column]) -> Column:
+    """``function(value)`` with ``value`` computed once, however often the function uses it."""
+    return F.element_at(F.transform(F.array(value), function), 1)
 
 
 def _digest(canonical_text: Column) -> Column:
     """Digest of a canonical text, whatever its line breaks; null if it has no word."""
-    joined = F.trim(F.regexp_replace(canonical_text, r"\s+", " "))
-    return F.when(joined != "", F.sha2(joined, 256))
+    return _once(F.trim(F.regexp_replace(canonical_text, r"\s+", " ")), lambda c: F.when(c != "", F.sha2(c, 256)))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -89,10 +99,10 @@ def find_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     that are equal in canonical form but name two licences give a row for each.
     """
     known = columns(known, license_id="string", text="string").select("license_id", _digest(canonical(F.col("text"))).alias("digest"))
-    known = known.where("digest IS NOT NULL").distinct()
+    # Staged, so that its size is known and decides how it is joined.
+    known = stage(known.where("digest IS NOT NULL").distinct(), "licenses")
     texts = columns(docs, doc_id="long", text="string").where("text IS NOT NULL")
-    lines = F.split(canonical(F.col("text")), "\n")
-    whole = F.array(F.array_join(lines, " "))
-    units = texts.select("doc_id", F.posexplode(F.when(F.size(lines) > 1, F.concat(whole, lines)).otherwise(whole)).alias("line", "unit"))
+    units = _once(canonical(F.col("text")), lambda c: F.when(c.contains("\n"), F.concat(F.array(c), F.split(c, "\n"))).otherwise(F.array(c)))
+    units = texts.select("doc_id", F.posexplode(units).alias("line", "unit"))
     return (units.select("doc_id", F.col("line").cast("long").alias("line"), _digest(F.col("unit")).alias("digest"))
             .join(known, "digest").select("doc_id", "license_id", "line", "digest"))
