@@ -4,8 +4,9 @@ Ids are replaced by their rank by frequency, and each rank is written in as few
 it needs. The byte counts (two bits each) stand apart in control bytes, so a reader turns a
 whole control stream into lengths with one table lookup and gathers the data bytes by position.
 
-A corpus folder holds ``ranks`` (rank, id) and ``documents``: one row per document in ascending
-doc_id order with its control and data bytes, the part it lies in and the ids before it there.
+A corpus folder holds ``ranks`` (rank, id); ``documents``: one row per document in ascending
+doc_id order with its control and data bytes, the part it lies in and the ids before it there;
+and ``parts`` (part, earlier): the ids before each part.
 """
 
 from __future__ import annotations
@@ -53,27 +54,29 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     Each document ends with ``end_id``; a null or empty text is that id alone. Documents with a
     null id come first; rows that share an id stand side by side.
     """
-    end = np.array([end_id], "<u4").tobytes()
+    end, names = np.array([end_id], "<u4").tobytes(), ["doc_id", "ids", "counts"]
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = token_ids(tokenizer_path)
+        """Each document's ids, and in a last row how often this worker saw each id."""
+        encoder, seen = token_ids(tokenizer_path), np.zeros(0, np.int64)
         for batch in slices(batches):
             ids = [x + end for x in encoder.encode(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "ids": pa.array(ids, pa.binary())})
+            seen = _add(seen, np.bincount(np.frombuffer(b"".join(ids), "<u4")))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.binary()), pa.nulls(len(ids), pa.binary())], names=names)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([seen.tobytes()], pa.binary())], names=names)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
-        for batch in slices(batches):
-            new = np.bincount(np.frombuffer(b"".join(batch["ids"].to_pylist()), "<u4"))
-            seen, new = (seen, new) if len(seen) >= len(new) else (new, seen)
-            seen[: len(new)] += new
+        for batch in slices(batches, 16):
+            for counts in batch["counts"].to_pylist():
+                seen = _add(seen, np.frombuffer(counts, np.int64))
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_pydict({"id": used.astype(np.int64), "n": seen[used]})
 
-    tokens = stage(map_batches(columns(docs, doc_id="long", text="string"), tokenise, "doc_id long, ids binary"), "token-ids")
+    tokens = stage(map_batches(columns(docs, doc_id="long", text="string"), tokenise, "doc_id long, ids binary, counts binary"), "token-ids")
     # One row per vocabulary entry, so the ranking's single task and the list below are small.
     by_use = Window.orderBy(F.desc("n"), "id")
-    counts = map_batches(tokens.select("ids"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    counts = map_batches(tokens.select("counts").where("counts IS NOT NULL"), count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
     counts.select((F.row_number().over(by_use) - 1).alias("rank"), "id").write.parquet(f"{folder}/ranks")
     ids = _ranked_ids(docs.sparkSession, folder)
     rank_of = np.zeros(int(ids.max(initial=0)) + 1, np.uint32)
@@ -90,9 +93,20 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
                 "doc_id": batch["doc_id"], "n_tokens": counts, "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
             before += int(counts.sum())
 
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    ordered = tokens.where("ids IS NOT NULL").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (map_batches(ordered, shrink, "part int, before long, doc_id long, n_tokens long, control binary, data binary")
      .write.parquet(f"{folder}/documents"))
+    # One row per part.
+    parts = docs.sparkSession.read.parquet(f"{folder}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n"))
+    parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier")).write.parquet(f"{folder}/parts")
+
+
+def _add(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of two counts of ids, one of which may know fewer ids."""
+    total = np.zeros(max(len(a), len(b)), np.int64)
+    total[: len(a)] += a
+    total[: len(b)] += b
+    return total
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,11 +121,8 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
             yield pa.RecordBatch.from_pydict({c: batch[c] for c in ("part", "before", "doc_id", "n_tokens")} | {"ids": pa.array(found, pa.binary())})
 
     written = spark.read.parquet(f"{folder}/documents")
-    # One row per written part.
-    parts = written.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
-        "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
     return (map_batches(written, expand, "part int, before long, doc_id long, n_tokens long, ids binary")
-            .join(parts, "part").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids"))
+            .join(spark.read.parquet(f"{folder}/parts"), "part").select("doc_id", (F.col("earlier") + F.col("before")).alias("start"), "n_tokens", "ids"))
 
 
 def _ranked_ids(spark: SparkSession, folder: str) -> np.ndarray:
