@@ -83,19 +83,30 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
     rank_of[ids] = np.arange(len(ids))
 
     def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, before = TaskContext.get().partitionId(), 0
         for batch in slices(batches):
             ids = [np.frombuffer(x, "<u4") for x in batch["ids"].to_pylist()]
             control, data = zip(*(compress(rank_of[x]) for x in ids))
-            counts = np.array([len(x) for x in ids])
             yield pa.RecordBatch.from_pydict({
-                "part": pa.array([part] * len(ids), pa.int32()), "before": before + np.cumsum(counts) - counts,
-                "doc_id": batch["doc_id"], "n_tokens": counts, "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
+                "doc_id": batch["doc_id"], "n_tokens": pa.array(map(len, ids), pa.int64()),
+                "control": pa.array(control, pa.binary()), "data": pa.array(data, pa.binary())})
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in slices(batches):
+            counts = batch["n_tokens"].to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * len(counts), pa.int32()), pa.array(before + np.cumsum(counts) - counts), *batch.columns],
+                names=["part", "before", *batch.schema.names])
             before += int(counts.sum())
 
-    ordered = tokens.where("ids IS NOT NULL").select("doc_id", "ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    (map_batches(ordered, shrink, "part int, before long, doc_id long, n_tokens long, control binary, data binary")
-     .write.parquet(f"{folder}/documents"))
+    # Ranges of doc_id of about equal size, one for each part.
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bounds = tokens.where("ids IS NOT NULL").approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts)
+    part = F.aggregate(F.array(*map(F.lit, bounds)), F.lit(0), lambda n, bound: n + (F.coalesce("doc_id", F.lit(-(1 << 63))) > bound).cast("int"))
+    columns_written = "n_tokens long, control binary, data binary"
+    small = map_batches(tokens.where("ids IS NOT NULL").select("doc_id", "ids"), shrink, f"doc_id long, {columns_written}")
+    ordered = small.repartitionById(parts, part).sortWithinPartitions("doc_id")
+    map_batches(ordered, place, f"part int, before long, doc_id long, {columns_written}").write.parquet(f"{folder}/documents")
     # One row per part.
     parts = docs.sparkSession.read.parquet(f"{folder}/documents").groupBy("part").agg(F.sum("n_tokens").alias("n"))
     parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier")).write.parquet(f"{folder}/parts")
