@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns, map_batches, slices
+from quadrat.llm.common import columns, map_batches, slices, stage
 
 #: Labelled texts per language, and characters from each, that its automaton is built on.
 TEXTS, CHARACTERS = 150, 200
@@ -151,8 +151,8 @@ def train(docs: DataFrame, usable: Column) -> Languages:
     Each language is learned from about TEXTS texts, chosen by a hash, and CHARACTERS from the middle of each.
     """
     labelled = columns(docs, doc_id="long", text="string", lang="string").where("lang IS NOT NULL AND text <> ''").where(usable)
-    # One row per language.
-    shares = labelled.groupBy("lang").agg((F.lit(1.2 * TEXTS) / F.count("*")).alias("share"))
+    # One row per language; staged, so that its known size lets the texts stay where they are.
+    shares = stage(labelled.groupBy("lang").agg((F.lit(1.2 * TEXTS) / F.count("*")).alias("share")), "languages")
     draw = F.pmod(F.xxhash64(F.lit("languages"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
     middle = F.substring("text", F.greatest(F.lit(1), F.floor(F.length("text") / 2 - CHARACTERS / 2).cast("int")), F.lit(CHARACTERS))
     chosen = labelled.join(shares, "lang").where(draw < F.col("share")).select("lang", middle.alias("text"))
