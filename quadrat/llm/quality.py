@@ -82,14 +82,12 @@ def limits(measured: DataFrame) -> DataFrame:
         return sketches.groupBy(*keys).agg(
             F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RATIOS])
 
-    own = sketches.select("lang", "source", _limits(sketches, "own"))
-    language = merged("lang")
-    language = language.select(F.col("lang").alias("of"), _limits(language, "language"))
-    corpus = merged()
-    corpus = corpus.select(_limits(corpus, "corpus", least=0))
-    # Three small tables: one row per group, per language, and one in all.
-    joined = own.join(language, own["lang"].eqNullSafe(language["of"]), "left").join(corpus, F.lit(True), "left")
-    return joined.select("lang", "source", F.coalesce("own", "language", "corpus").alias("limit")).select(
+    own = sketches.select("lang", "source", _limits("own"))
+    language = merged("lang").select(F.col("lang").alias("of"), _limits("language"))
+    corpus = merged().select(_limits("corpus", least=1)).first()["corpus"]
+    corpus = F.struct(*(F.lit(corpus[name] if corpus else None).cast("double").alias(name) for name in RATIOS))
+    joined = own.join(language, own["lang"].eqNullSafe(language["of"]), "left")
+    return joined.select("lang", "source", F.coalesce("own", "language", corpus).alias("limit")).select(
         "lang", "source", *[F.col(f"limit.{name}").alias(f"max_{name}") for name in RATIOS])
 
 
@@ -97,7 +95,7 @@ def _ratio(name: str) -> Column:
     return F.try_divide(F.col(RATIOS[name][0]).cast("double"), F.col("n_words"))
 
 
-def _limits(sketches: DataFrame, alias: str, least: int = LEAST_TEXTS) -> Column:
+def _limits(alias: str, least: int = LEAST_TEXTS) -> Column:
     """The limits that a row of sketches gives; null where it holds too few texts."""
     def limit(name: str) -> Column:
         low, middle = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.05, 0.5))
