@@ -56,7 +56,7 @@ def _name(tag: str, attributes: str) -> tuple[str, bool]:
 
 
 def events(html: str) -> Iterator[tuple[str, str, bool]]:
-    """The token stream of a page: (open, name, outside), (close, name, False), (text, raw, in a link) and (break, tag, False).
+    """The token stream of a page: (open, name, outside), (close, name, False), (text, raw, in a link) and (break, the block's tag or "" at its end, False).
 
     Elements end where their end tag or that of an enclosing element stands; stray end tags
     are skipped.
@@ -76,7 +76,7 @@ def events(html: str) -> Iterator[tuple[str, str, bool]]:
         block = tag in BLOCKS
         if token["end"]:
             if block:
-                yield "break", tag, False
+                yield "break", "", False
             if any(tag == open_tag for open_tag, _ in stack):
                 while stack:
                     open_tag, name = stack.pop()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quadrat.llm.common import columns, map_batches, slices
+from quadrat.llm.common import columns, map_batches, slices, stage
 
 METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_same_words")
 #: Ratio per word of each text: (metric, least distance above the group's median that rejects).
@@ -87,8 +87,9 @@ def limits(measured: DataFrame) -> DataFrame:
     corpus = merged().select(_limits("corpus", least=1)).first()["corpus"]
     corpus = F.struct(*(F.lit(corpus[name] if corpus else None).cast("double").alias(name) for name in RATIOS))
     joined = own.join(language, own["lang"].eqNullSafe(language["of"]), "left")
-    return joined.select("lang", "source", F.coalesce("own", "language", corpus).alias("limit")).select(
-        "lang", "source", *[F.col(f"limit.{name}").alias(f"max_{name}") for name in RATIOS])
+    limit = F.coalesce("own", "language", corpus).alias("limit")
+    # Staged, so that its known size lets the texts stay where they are when they meet their limits.
+    return stage(joined.select("lang", "source", limit).select("lang", "source", *[F.col(f"limit.{name}").alias(f"max_{name}") for name in RATIOS]), "limits")
 
 
 def _ratio(name: str) -> Column:
@@ -121,4 +122,6 @@ def keep_good(docs: DataFrame) -> DataFrame:
     A null or empty text has no words and goes; a null lang or source is a group of its own.
     """
     accepted = limits(measure(columns(docs, text="string", lang="string", source="string")))
-    return judge(measure(docs), accepted).where("kept").select(*[f"`{name}`" for name in docs.columns])
+    # Numbered, the other columns can't clash with those of the rules.
+    numbered = docs.toDF(*[name if name in ("text", "lang", "source") else f"_{k}" for k, name in enumerate(docs.columns)])
+    return judge(measure(numbered), accepted).where("kept").select(*numbered.columns).toDF(*docs.columns)

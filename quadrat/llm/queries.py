@@ -102,7 +102,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def civil_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that aren't toxic."""
     grammar = toxicity.train(docs, read_table(spark, folder, "labels"), _fold(5) != 0)
-    return toxicity.score(docs, grammar, "_toxicity").where("_toxicity < 0.5").drop("_toxicity")
+    return toxicity.keep_civil(docs, grammar)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -137,8 +137,9 @@ def keep_one_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFra
     Of rows that repeat a kept doc_id one stays; rows without a doc_id can't be told apart by
     it, and stay.
     """
-    groups = near_duplicates(docs, shingle, radius).where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("_copies"))
-    kept = docs.join(stage(groups.withColumnRenamed("doc_id", "_kept"), "kept"), F.col("doc_id") == F.col("_kept"))
-    names = [f"`{name}`" for name in docs.columns]
-    single, repeated = kept.where("_copies = 1"), kept.where("_copies > 1").dropDuplicates(["doc_id"])
-    return single.select(*names).unionByName(repeated.select(*names)).unionByName(docs.where("doc_id IS NULL"))
+    least = near_duplicates(docs, shingle, radius).where("doc_id = component_id")
+    least = stage(least.groupBy("component_id").agg(F.count("*").alias("rows")), "kept")
+    found = docs.join(least, docs["doc_id"] == least["component_id"])
+    given = [docs[f"`{name}`"] for name in docs.columns]
+    single, repeated = found.where(least["rows"] == 1).select(*given), found.where(least["rows"] > 1).select(*given)
+    return single.union(repeated.dropDuplicates(["doc_id"])).union(docs.where("doc_id IS NULL"))

@@ -24,6 +24,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quadrat.llm.common import columns, map_batches, slices
 
@@ -41,7 +42,7 @@ _SYMBOLS = {w: s for s, words in (("Y", TARGETS), ("N", NEGATIONS), ("R", REPORT
 _SYMBOLS |= dict.fromkeys(".!?;:\n", "|") | dict.fromkeys("\"“”«»", "R")
 #: Patterns over a clause's symbols, the first that fits an insult or threat counts.
 _PATTERNS = re.compile(
-    r"(?P<reported>R[^|IR]{0,6}I)|(?P<negated>N[^|IN]{0,2}I)|(?P<aimed>Y[^|IY]{0,3}I|I[^|IYNR]{0,3}Y)|(?P<plain>I)|(?P<threat>T[^|TYI]{0,4}Y)")
+    r"(?P<reported>R[^|IR]{0,6}I)|(?P<negated>N[^|IN]{0,2}I)|(?P<aimed>Y[^|IYNR]{0,3}I|I[^|IYNR]{0,3}Y)|(?P<plain>I)|(?P<threat>T[^|TYI]{0,4}Y)")
 PATTERNS = tuple(_PATTERNS.groupindex)
 #: Lengths of the word beginnings that may stand for all their endings.
 _STEMS = (4, 5, 6)
@@ -106,12 +107,12 @@ def fit(rows: list[tuple[str | None, int]]) -> Grammar:
         if toxic:
             seen_toxic.update(terms)
     # Likelihood ratio of a term's toxic share against the share of all texts, beyond chance for so many terms.
-    insults = set()
+    insults, tested = set(), sum(count >= 3 for count in seen.values())
     for term, a in seen_toxic.items():
         c = seen[term] - a
         if a >= 3 and a >= 9 * c:
             evidence = a * math.log(a / (a + c) / share) + (c * math.log(c / (a + c) / (1 - share)) if c else 0)
-            if evidence > math.log(len(seen)) + 1:
+            if evidence > math.log(tested) + 1:
                 insults.add(term)
     grammar = Grammar(frozenset(insults), np.zeros(len(PATTERNS)), 0.0)
     x = np.array([grammar.features(text) for text, _ in texts])
@@ -160,4 +161,15 @@ def score(docs: DataFrame, grammar: Grammar, column: str = "score") -> DataFrame
             found = pa.array([sent.value.score(text) for text in batch["text"].to_pylist()], pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, found], names=[*batch.schema.names, column])
 
-    return map_batches(kept, add, type(kept.schema)(list(kept.schema)).add(column, "double"))
+    return map_batches(kept, add, StructType(list(kept.schema)).add(column, "double"))
+
+
+def keep_civil(docs: DataFrame, grammar: Grammar, below: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` (with a column text) whose score is lower than ``below``."""
+    sent = docs.sparkSession.sparkContext.broadcast(grammar)
+
+    def civil(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array([sent.value.score(text) < below for text in batch["text"].to_pylist()], pa.bool_()))
+
+    return map_batches(docs, civil, docs.schema)
