@@ -2,10 +2,9 @@
 
 Zero-filling crosses every successful deployment of a campaign with every
 taxon seen in that campaign.  The product is formed by an equi-join on
-campaign id, salted so that one very large campaign is spread over many
-tasks instead of landing in one: the number of salts of a campaign grows
-with its deployments x taxa, each deployment gets a salt from a hash of its
-id, and the campaign's taxon list is replicated once per salt.
+campaign id, salted and dealt to as many tasks as the product's size asks
+for, so that one very large campaign doesn't land in one.  Each deployment
+carries its own non-zero values through it, so no dense row is shuffled.
 The dense tables stay long (one row per deployment and taxon); a wide matrix
 is produced only as a map column.
 
@@ -27,36 +26,54 @@ from quadrat.operators.taxonomy import split_unknown_family, with_scientific
 from quadrat.session import checkpoint_root
 
 # Dense rows each zero-filling task should produce.
-DEFAULT_ROWS_PER_TASK = 2_000_000
+DEFAULT_ROWS_PER_TASK = 500_000
 MEASURES = ("length_mm", "range_mm", "rms_mm", "precision_mm")
 
 
 def densify(samples: DataFrame, taxa: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """Every (campaignid, sample) crossed with every taxon of the same campaign.
-
-    ``samples`` has (campaignid, sample); ``taxa`` has campaignid and the taxon
-    ranks.  Each campaign gets ``ceil(samples x taxa / rows_per_task)`` salts
-    from a small per-campaign aggregate; a deployment takes the salt of a hash
-    of its id, and the campaign's taxon list is repeated once per salt, so the
-    equi-join on (campaignid, salt) hands every task about ``rows_per_task``
-    output rows however large one campaign is.
+    """Every row of ``samples`` crossed with every taxon of the same campaign.
+
+    ``samples`` has (campaignid, sample) and any other columns; ``taxa`` has
+    campaignid and the taxon ranks.  Each campaign gets
+    ``ceil(samples x taxa / rows_per_task)`` salts from a small per-campaign
+    aggregate; a deployment takes the salt of a hash of its id, and the
+    campaign's taxon list is repeated once per salt.  Both sides are dealt to
+    an explicit number of partitions taken from the size of the product:
+    adaptive execution merges small inputs, but not partitions asked for by
+    number, so the rows spread although the inputs are small.
     """
     n_samples = samples.groupBy("campaignid").agg(F.count(F.lit(1)).alias("_ns"))
     n_taxa = taxa.groupBy("campaignid").agg(F.count(F.lit(1)).alias("_nt"))
+    size = F.col("_ns") * F.col("_nt")
     salts = (n_samples.join(n_taxa, "campaignid")
-             .select("campaignid",
-                     F.greatest(F.lit(1).cast("long"),
-                                F.ceil(F.col("_ns") * F.col("_nt") / F.lit(rows_per_task))
-                                .cast("long")).alias("_salts")))
+             .select("campaignid", size.alias("_size"),
+                     F.greatest(F.lit(1).cast("long"), F.ceil(size / F.lit(rows_per_task)).cast("long")).alias("_salts")))
+    total = salts.agg(F.sum("_size")).first()[0] or 0
+    tasks = 2 * total // rows_per_task + 1
+    salts = salts.drop("_size")
     salted = (samples.join(salts, "campaignid")
               .withColumn("_salt", F.pmod(F.xxhash64("sample"), F.col("_salts")))
-              .drop("_salts"))
+              .drop("_salts").repartition(tasks, "campaignid", "_salt"))
     replicated = (taxa.join(salts, "campaignid")
                   .withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_salts") - 1)))
-                  .drop("_salts"))
+                  .drop("_salts").repartition(tasks, "campaignid", "_salt"))
     return salted.join(replicated, ["campaignid", "_salt"]).drop("_salt")
 
 
+def fill(samples: DataFrame, known: DataFrame, taxa: DataFrame, value: str,
+         rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """``samples`` x campaign ``taxa`` with ``value`` of ``known``, or NULL where it has no row.
+
+    ``known`` holds one row per deployment and taxon.  Each deployment carries
+    its own values as a map through the product and looks them up there, so
+    no dense row is shuffled.
+    """
+    values = known.groupBy(*SAMPLE_KEY).agg(
+        F.map_from_entries(F.collect_list(F.struct(F.struct(*TAXON), value))).alias("_values"))
+    dense = densify(samples.select(*SAMPLE_KEY).join(values, list(SAMPLE_KEY), "left"), taxa, rows_per_task)
+    return dense.withColumn(value, F.element_at("_values", F.struct(*TAXON))).drop("_values")
+
+
 def complete_count_from(abundance: DataFrame, ok_samples: DataFrame,
                         rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
     """Zero-fill per-sample taxon totals over the successful deployments.
@@ -66,11 +83,9 @@ def complete_count_from(abundance: DataFrame, ok_samples: DataFrame,
     instead of being reduced from the annotations twice.
     """
     checkpoint_root(abundance.sparkSession)
-    known = abundance.where(F.col("family") != "Unknown").checkpoint()
+    known = abundance.where(F.col("family") != "Unknown").select(*SAMPLE_KEY, *TAXON, "total_maxn").checkpoint()
     taxa = known.select("campaignid", *TAXON).distinct()
-    dense = densify(ok_samples, taxa, rows_per_task)
-    filled = (dense.join(known.select(*SAMPLE_KEY, *TAXON, "total_maxn"),
-                         [*SAMPLE_KEY, *TAXON], "left")
+    filled = (fill(ok_samples, known, taxa, "total_maxn", rows_per_task)
               .withColumn("count", F.coalesce("total_maxn", F.lit(0.0))))
     return with_scientific(filled).select(*SAMPLE_KEY, *TAXON, "scientific", "count")
 
@@ -204,12 +219,12 @@ def complete_length_parts(lengths: DataFrame, samples: DataFrame,
     """
     checkpoint_root(lengths.sparkSession)
     kept, _ = length_kept_rows(lengths, samples)
-    kept = kept.checkpoint()
+    kept = kept.select(*SAMPLE_KEY, *TAXON, "number", *MEASURES).checkpoint()
     fish = fish_rows(kept)
     taxa = kept.select("campaignid", *TAXON).distinct()
-    dense = densify(successful_samples(samples, "successful_length"), taxa, rows_per_task)
-    zeros = (dense.join(fish.select(*SAMPLE_KEY, *TAXON).distinct(),
-                        [*SAMPLE_KEY, *TAXON], "left_anti")
+    measured = fish.select(*SAMPLE_KEY, *TAXON).distinct().withColumn("measured", F.lit(True))
+    zeros = (fill(successful_samples(samples, "successful_length"), measured, taxa, "measured", rows_per_task)
+             .where(F.col("measured").isNull())
              .select(*SAMPLE_KEY, *TAXON, F.lit(0).cast("long").alias("number"),
                      *[F.lit(None).cast("double").alias(m) for m in MEASURES]))
     table = fish.unionByName(zeros)

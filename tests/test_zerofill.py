@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from quadrat.operators import zerofill
 from tests.conftest import rows_of
 from tests.test_abundance import POINTS, pt
@@ -84,3 +86,12 @@ def test_densify_equals_the_campaign_product_for_any_salting(spark):
         got = sorted((r["campaignid"], r["sample"], r["species"])
                      for r in zerofill.densify(samples, taxa, rows_per_task).collect())
         assert got == want
+
+
+def test_one_large_campaign_spreads_over_many_tasks(spark):
+    samples = spark.range(4000).select(F.lit("c").alias("campaignid"), F.col("id").cast("string").alias("sample"))
+    taxa = spark.range(50).select(F.lit("c").alias("campaignid"), F.lit("f").alias("family"), F.lit("g").alias("genus"),
+                                  F.col("id").cast("string").alias("species"))
+    dense = zerofill.densify(samples, taxa, rows_per_task=10_000)
+    sizes = [r["count"] for r in dense.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) <= 50_000
