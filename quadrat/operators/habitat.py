@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.columns import SAMPLE_KEY, TAXON, depth_bin, is_in, parse_number
+from quadrat.session import checkpoint_root
 
 LEVELS = tuple(f"level_{i}" for i in range(1, 9))
 UNSCORABLE_CODE = "00000001"
@@ -265,31 +266,43 @@ def abundance_with_habitat(richness: DataFrame, cover: DataFrame, relief: DataFr
 
 LINEAGE_SEPARATOR = " > "
 
-# Walks each label up its parent links with a recursive common table expression.
-# A walk ends at a root ('done'), at a label already visited ('cycle'), or when a
-# parent id names no label (no further row is produced).
-LINEAGE_WALK_SQL = """
-WITH RECURSIVE walk(id, parent, path, depth, visited, status) AS (
-  SELECT id, parent_id, name, 1, array(id),
-         CASE WHEN parent_id IS NULL THEN 'done' ELSE 'open' END
-  FROM {labels}
-  UNION ALL
-  SELECT w.id, p.parent_id, concat(p.name, {sep}, w.path), w.depth + 1,
-         array_append(w.visited, p.id),
-         CASE WHEN array_contains(w.visited, p.id) THEN 'cycle'
-              WHEN p.parent_id IS NULL THEN 'done' ELSE 'open' END
-  FROM walk w JOIN {labels} p ON p.id = w.parent
-  WHERE w.status = 'open'
-)
-SELECT id, path AS derived_lineage, depth FROM walk WHERE status = 'done'
-"""
+
+def _climb(labels: DataFrame) -> DataFrame:
+    """Labels whose parent links end at a root: id, derived_lineage, depth.
+
+    Every row covers a run of labels and points to the one above it.  In each
+    round a run is extended by the run above, so its length doubles and a
+    lineage of any depth takes few rounds.  Labels under a parent that does
+    not exist drop out; what still climbs after as many rounds as the deepest
+    possible lineage needs is in a loop.
+    """
+    checkpoint_root(labels.sparkSession)
+    runs = labels.checkpoint()
+    for _ in range(runs.count().bit_length() + 1):
+        open_runs = runs.where("up IS NOT NULL")
+        if open_runs.isEmpty():
+            break
+        above = runs.select(F.col("id").alias("up"), F.col("up").alias("_up"), F.col("depth").alias("_depth"),
+                            F.col("derived_lineage").alias("_lineage"))
+        extended = open_runs.join(above, "up").select(
+            "id", F.col("_up").alias("up"), (F.col("depth") + F.col("_depth")).alias("depth"),
+            F.concat("_lineage", "derived_lineage").alias("derived_lineage"))
+        runs = runs.where("up IS NULL").unionByName(extended).checkpoint()
+    return runs.where("up IS NULL").drop("up")
 
 
 def label_lineage_check(label_scheme: DataFrame) -> DataFrame:
-    """Each label's lineage rebuilt from parent links and compared with the stored text."""
-    spark = label_scheme.sparkSession
-    labels = label_scheme.select("id", "parent_id", "name")
-    walked = spark.sql(LINEAGE_WALK_SQL, labels=labels, sep=LINEAGE_SEPARATOR)
+    """Each label's lineage rebuilt from parent links and compared with the stored text.
+
+    The lineage is NULL for labels in or under a loop of parent links, or
+    under a parent that does not exist.
+    """
+    links = label_scheme.select("id", F.col("parent_id").alias("up"), F.lit(1).cast("long").alias("depth"))
+    # Which labels reach a root is found without names, as those of a loop would never stop growing.
+    rooted = _climb(links.withColumn("derived_lineage", F.array().cast("array<string>"))).select("id")
+    named = links.join(rooted, "id", "left_semi").join(label_scheme.select("id", F.array("name").alias("derived_lineage")), "id")
+    walked = _climb(named).withColumn("derived_lineage", F.when(
+        ~F.exists("derived_lineage", F.isnull), F.array_join("derived_lineage", LINEAGE_SEPARATOR)))
     return (label_scheme.select("id", "name", "lineage_names")
             .join(walked, ["id"], "left")
             .select("id", "name", "lineage_names", "derived_lineage",

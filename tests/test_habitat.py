@@ -87,3 +87,13 @@ def test_resolved_points_force_unscorable_code(spark):
                              *[F.lit(None).cast("string").alias(c) for c in ("family", "genus", "species")])
     got = rows_of(habitat.resolve_labels(pts, scheme, classes).select("point_id", "caab_code", "level_1"))
     assert got == [(1, "00000001", "Unscorable"), (2, "54000001", "Biota"), (3, None, None)]
+
+
+def test_lineages_of_any_depth_loops_and_missing_parents(spark):
+    names = [f"n{k}" for k in range(300)]
+    rows = [(k, f"n{k}", k - 1 if k else None, " > ".join(names[: k + 1])) for k in range(300)]
+    rows += [(400, "a", 401, "a"), (401, "b", 400, "b"), (402, "c", 401, "c"), (403, "d", 999, "d"), (404, "e", 404, "e")]
+    got = habitat.label_lineage_check(spark.createDataFrame(rows, "id long, name string, parent_id long, lineage_names string"))
+    for r in got.collect():
+        expected = (r.lineage_names, r.id + 1, True) if r.id < 300 else (None, None, False)
+        assert (r.derived_lineage, r.depth, r.matches) == expected
