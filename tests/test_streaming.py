@@ -70,3 +70,15 @@ def test_length_alerts_resume_without_repeats(spark, tmp_path):
     flagged = rows_of(length_alerts.with_limit_flags(spark.createDataFrame(rows, schema))
                       .select("sample", "over_rms", "over_range", "over_precision"))
     assert flagged == [("1", False, True, False), ("2", True, False, True), ("3", False, False, True)]
+
+
+def test_point_stream_passes_files_without_a_successful_deployment(spark, tmp_path):
+    samples = spark.createDataFrame([("c", "good", "Yes"), ("c", "bad", "No")], "campaignid string, sample string, successful_count string")
+    schema = ("campaignid string, sample string, filename string, periodtime double, frame long, family string, "
+              "genus string, species string, number string, stage string")
+    source, places = str(tmp_path / "in"), (str(tmp_path / "out"), str(tmp_path / "state"))
+    for sample, number in (("bad", "9"), ("good", "3")):
+        row = ("c", sample, "a.mp4", 0.1, 5, "Labridae", "Coris", "auricularis", number, "AD")
+        spark.createDataFrame([row], schema).write.mode("append").parquet(source)
+        maxn_stream.run_maxn_stream(spark, source, samples, spark.createDataFrame([], schema).schema, *places)
+    assert [(r["sample"], r["maxn"]) for r in maxn_stream.current_maxn(spark, places[0]).collect()] == [("good", 3.0)]
