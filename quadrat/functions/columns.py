@@ -144,6 +144,15 @@ def strip_prefix(c: str | Column, prefix: str) -> Column:
     return F.regexp_replace(col(c), f"^(.*?){quoted}", "$1")
 
 
+NUMERIC_TEXT = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
+
+
+def numeric_text(c: str | Column) -> Column:
+    """The numeric value of text, NULL when it is not a number."""
+    text = col(c)
+    return F.when(text.rlike(NUMERIC_TEXT), F.trim(text).cast("double"))
+
+
 def ensure_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add each absent column of ``columns`` (name to type) as a typed NULL."""
     missing = {name: F.lit(None).cast(kind) for name, kind in columns.items() if name not in df.columns}

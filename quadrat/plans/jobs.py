@@ -9,7 +9,7 @@ Run one from the command line::
 
     python -m quadrat.plans.jobs synthesis <tables-folder> <output-folder> [name]
 
-with ``synthesis``, ``labels``, ``habitat``, ``habitat-summary``, ``legacy`` or ``audit``.
+with ``ingest``, ``synthesis``, ``labels``, ``habitat``, ``habitat-summary``, ``legacy`` or ``audit``.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from quadrat.functions.columns import method_of
 from quadrat.operators import habitat
 from quadrat.plans import audit, legacy, uploads
+from quadrat.sources import exports
 from quadrat.sources.exports import NA_TEXT, write_csv, write_per_campaign, write_per_method
 from quadrat.sources.tables import SurveyTables
 
@@ -146,7 +147,24 @@ def audit_job(spark: SparkSession, tables: str, folder: str) -> DataFrame:
                    for name, df in found.items()])
 
 
+def ingest_exports(spark: SparkSession, exports_folder: str, folder: str) -> DataFrame:
+    """The survey tables that every named query reads, from a folder of campaign exports."""
+    readers = {"survey_samples": exports.read_metadata, "frame_points": exports.read_points,
+               "stereo_lengths": exports.read_lengths, "video_periods": exports.read_periods}
+    report = []
+    for table, reader in readers.items():
+        df = reader(spark, exports_folder)
+        if df is not None:
+            path = f"{folder.rstrip('/')}/{table}.parquet"
+            df.write.mode("overwrite").parquet(path)
+            report.append(_count_by(spark.read.parquet(path), table, F.col("campaignid"), "rows_written"))
+    if not report:
+        raise ValueError(f"no campaign exports under {exports_folder}")
+    return _union(report)
+
+
 JOBS = {
+    "ingest": ingest_exports,
     "synthesis": synthesis_uploads,
     "labels": label_counts,
     "habitat": habitat_upload,

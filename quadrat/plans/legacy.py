@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import FLAG_YES, SAMPLE_KEY, TAXON, null_safe_join
+from quadrat.functions.columns import FLAG_YES, SAMPLE_KEY, TAXON, null_safe_join, numeric_text
 from quadrat.operators.abundance import ADULT_STAGE
 from quadrat.operators.taxonomy import apply_synonyms, attach_codes
 
@@ -23,7 +23,6 @@ LEGACY_DEPTH_FILL = 0.0
 LEGACY_LENGTH_CONSTANTS = {"precision_mm": 1.0, "rms_mm": 1.0, "number": 1, "stage": ADULT_STAGE}
 UNKNOWN_OBSERVER = "Unknown"
 
-NUMERIC_TEXT = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"
 
 LEGACY_METADATA_COLUMNS = ("campaignid", "sample", "latitude_dd", "longitude_dd", "date_time",
                            "depth_m", "observer_count", "observer_length", "location", "site",
@@ -38,12 +37,6 @@ def iso_date_time(date: str = "date", time: str = "time", offset: str = LEGACY_U
                     F.coalesce(padded, F.lit("NA")), F.lit(offset))
 
 
-def numeric_text(c: str):
-    """The numeric value of text, NULL when it is not a number."""
-    col = F.col(c)
-    return F.when(col.rlike(NUMERIC_TEXT), F.trim(col).cast("double"))
-
-
 def patch_values(df: DataFrame, patches: DataFrame, columns: tuple[str, ...],
                  keys: tuple[str, ...] = SAMPLE_KEY) -> DataFrame:
     """Overwrite fields of named rows.

@@ -1,7 +1,7 @@
 """Readers for annotation-tool exports and writers for archive uploads.
 
 Exports are one file per campaign named ``<campaignid>_<Kind>.<ext>``: a
-deployment sheet (``_Metadata.csv``), frame annotations (``_Points.txt``),
+deployment sheet (``_metadata.csv``), frame annotations (``_Points.txt``),
 stereo lengths (``_Lengths.txt``, ``_3DPoints.txt``) and periods
 (``_Period.txt``); the ``.txt`` files are tab-separated and unquoted.
 Headers drift between campaigns, and a multi-file CSV scan binds columns by
@@ -14,12 +14,16 @@ per survey method or per campaign.
 
 from __future__ import annotations
 
+import csv
 import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from quadrat.functions.columns import ensure_columns, method_of
+from quadrat.functions.columns import ensure_columns, method_of, numeric_text
 
 NA_TEXT = "NA"
 
@@ -60,20 +64,42 @@ def rename_first_present(df: DataFrame, aliases: dict[str, tuple[str, ...]]) ->
     return df
 
 
-def list_exports(spark: SparkSession, folder: str, suffix: str) -> list[str]:
-    """Paths of ``*<suffix>`` files under ``folder`` (recursively), one per file name.
+# A campaign id inside a file name: year and month, place, method.
+CAMPAIGN_IN_NAME = re.compile(r"\d{4}-\d{2}_.*$")
 
-    Only file paths are read (the binary-file source skips content that is not
-    selected).  A campaign exported into two folders keeps its first copy.
+
+def list_exports(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
+    """The file of each campaign among ``*<suffix>`` under ``folder`` (recursively): path to campaign id.
+
+    The suffix matches in any case.  Only file paths are read (the binary-file
+    source skips content that is not selected).  Of a campaign exported twice,
+    also under a prefixed name, the plainest name counts, then the first folder.
     """
+    any_case = "".join(f"[{c.lower()}{c.upper()}]" if c.isalpha() else c for c in suffix)
     paths = (spark.read.format("binaryFile")
-             .option("pathGlobFilter", f"*{suffix}")
+             .option("pathGlobFilter", f"*{any_case}")
              .option("recursiveFileLookup", "true")
-             .load(folder).select("path").collect())
+             .load(folder).select("path", "_metadata.file_name").collect())
     chosen: dict[str, str] = {}
-    for (path,) in sorted(paths):
-        chosen.setdefault(path.rsplit("/", 1)[-1], path)
-    return sorted(chosen.values())
+    for path, name in sorted(paths, key=lambda row: (len(row[1]), row[0])):
+        stem = name[: -len(suffix)]
+        found = CAMPAIGN_IN_NAME.search(stem)
+        chosen.setdefault(found[0] if found else stem, path)
+    return {path: campaign for campaign, path in sorted(chosen.items())}
+
+
+def read_headers(spark: SparkSession, paths: list[str], options: dict[str, str]) -> dict[str, tuple[str, ...]]:
+    """The column names in each file's first line, read from all files in one pass."""
+    lines = (spark.read.text(paths).where("_metadata.file_block_start = 0")
+             .select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("line"))
+             .groupBy("path").agg(F.min_by("value", "line").alias("header")))
+    quote = options.get("quote") or None
+    found = {}
+    for path, header in lines.collect():
+        names = next(csv.reader([header.removeprefix("\ufeff")], delimiter=options.get("sep", ","), quotechar=quote,
+                                quoting=csv.QUOTE_MINIMAL if quote else csv.QUOTE_NONE))
+        found[unquote(path).split(":", 1)[-1].lstrip("/")] = tuple(names)
+    return {path: found.get(unquote(path).split(":", 1)[-1].lstrip("/"), ()) for path in paths}
 
 
 def copy_first_present(df: DataFrame, sources: dict[str, tuple[str, ...]]) -> DataFrame:
@@ -97,81 +123,107 @@ def read_exports(spark: SparkSession, folder: str, suffix: str, options: dict[st
     ``copies`` fills a still-absent column from another that must also stay,
     such as a drop camera's sample id, which is its period label.
     """
-    paths = list_exports(spark, folder, suffix)
-    if not paths:
+    campaigns = list_exports(spark, folder, suffix)
+    if not campaigns:
         return None
     groups: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        header = tuple(spark.read.options(**options).csv(p).columns)
-        groups.setdefault(header, []).append(p)
+    for path, header in read_headers(spark, list(campaigns), options).items():
+        if header:
+            groups.setdefault(header, []).append(path)
+    stem = F.regexp_extract("_metadata.file_name", rf"(?i)^(.*){re.escape(suffix)}$", 1)
+    dated = F.regexp_extract(stem, CAMPAIGN_IN_NAME.pattern, 0)
     out = None
     for header, members in groups.items():
-        part = (spark.read.options(**options).schema(
-            ", ".join(f"`{c}` string" for c in header)).csv(members))
+        part = (spark.read.options(**options)
+                .schema(StructType([StructField(name, StringType()) for name in header])).csv(members))
         part = copy_first_present(rename_first_present(clean_names(part), renames or {}),
-                                  copies or {}).withColumn(
-            "campaignid", F.regexp_extract(F.col("_metadata.file_name"), rf"^(.*){re.escape(suffix)}$", 1))
+                                  copies or {}).withColumn("campaignid", F.when(dated != "", dated).otherwise(stem))
         out = part if out is None else out.unionByName(part, allowMissingColumns=True)
     return out
 
 
-def read_metadata(spark: SparkSession, folder: str, suffix: str = "_Metadata.csv") -> DataFrame | None:
-    """Deployment sheets of every campaign; numeric columns typed, the rest text."""
+# Columns of the survey tables that exports fill; absent ones are NULL.
+SAMPLE_COLUMNS = {
+    "campaignid": "string", "sample": "string", "latitude_dd": "double", "longitude_dd": "double",
+    "date_time": "string", "site": "string", "location": "string", "status": "string", "depth_m": "double",
+    "observer_count": "string", "observer_length": "string", "successful_count": "string",
+    "successful_length": "string", "successful_habitat_forward": "string",
+    "successful_habitat_backward": "string", "comment": "string"}
+POINT_COLUMNS = {
+    "campaignid": "string", "sample": "string", "filename": "string", "period": "string", "periodtime": "double",
+    "frame": "long", "family": "string", "genus": "string", "species": "string", "number": "string",
+    "stage": "string", "comment": "string"}
+LENGTH_COLUMNS = {
+    "campaignid": "string", "opcode": "string", "sample": "string", "kind": "string", "filename_left": "string",
+    "frame_left": "long", "period": "string", "periodtime": "double", "length_mm": "double",
+    "precision_mm": "double", "rms_mm": "double", "range_mm": "double", "family": "string", "genus": "string",
+    "species": "string", "number": "long", "stage": "string", "activity": "string", "comment": "string"}
+PERIOD_COLUMNS = {
+    "campaignid": "string", "sample": "string", "period_index": "int", "period": "string",
+    "filename_start": "string", "frame_start": "long", "time_start": "double", "filename_end": "string",
+    "frame_end": "long", "time_end": "double", "has_end": "int"}
+
+
+def as_table(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """``df`` with exactly ``columns``, text that is no number read as NULL in numeric ones."""
+    df = ensure_columns(df, columns)
+    return df.select(*[F.col(name) if kind == "string" or dict(df.dtypes)[name] != "string"
+                       else numeric_text(name).cast(kind).alias(name) for name, kind in columns.items()])
+
+
+def deployment(df: DataFrame) -> DataFrame:
+    """``sample`` of annotation exports: the recording names baited video, the period a drop camera.
+
+    Drop cameras film many deployments in one recording, each under its own
+    period.  Where an export lacks the column of its method the other is taken;
+    empty text and ``NA`` name no deployment.
+    """
+    named = ensure_columns(df, {"op_code": "string", "period": "string"})
+    recording, period = F.col("op_code"), F.col("period")
+    sample = F.when(method_of("campaignid") == "BOSS", F.coalesce(period, recording)).otherwise(F.coalesce(recording, period))
+    return named.withColumn("sample", F.when(~sample.isin("", NA_TEXT), sample))
+
+
+def read_metadata(spark: SparkSession, folder: str, suffix: str = "_metadata.csv") -> DataFrame | None:
+    """Deployment sheets of every campaign: the survey table's columns typed, any others as text."""
     df = read_exports(spark, folder, suffix, CSV_READ_OPTIONS,
                       {"sample": ("sample", "opcode", "op_code", "period")})
     if df is None:
         return None
-    casts = {c: F.expr(f"try_cast(`{c}` AS DOUBLE)") for c in ("latitude_dd", "longitude_dd", "depth_m")
-             if c in df.columns}
-    return df.withColumns(casts)
+    others = [name for name in df.columns if name not in SAMPLE_COLUMNS]
+    return as_table(df, SAMPLE_COLUMNS | dict.fromkeys(others, "string"))
 
 
-# Column names of the annotation tool's tab-separated exports, after snake-casing.
-POINT_RENAMES = {"sample": ("op_code", "opcode"), "periodtime": ("period_time",)}
-# Drop-camera annotations carry the deployment only as their period label.
-POINT_COPIES = {"sample": ("period",)}
-LENGTH_RENAMES = {"opcode": ("op_code", "opcode"), "length_mm": ("length",),
-                  "precision_mm": ("precision",), "rms_mm": ("rms",), "range_mm": ("range",),
-                  "periodtime": ("period_time",)}
-PERIOD_RENAMES = {"sample": ("op_code", "opcode"), "period_index": ("period_index",)}
+# Names of the annotation tool's columns, after snake-casing.
+ANNOTATION_RENAMES = {"op_code": ("op_code", "opcode"), "periodtime": ("period_time",),
+                      "length_mm": ("length",), "precision_mm": ("precision",), "rms_mm": ("rms",),
+                      "range_mm": ("range",)}
+
+
+def _read_annotations(spark: SparkSession, folder: str, suffix: str) -> DataFrame | None:
+    df = read_exports(spark, folder, suffix, TAB_READ_OPTIONS, ANNOTATION_RENAMES)
+    return None if df is None else deployment(df)
 
 
 def read_points(spark: SparkSession, folder: str) -> DataFrame | None:
     """Frame annotations of every campaign (``_Points.txt``); ``number`` stays text."""
-    df = read_exports(spark, folder, "_Points.txt", TAB_READ_OPTIONS, POINT_RENAMES, POINT_COPIES)
-    if df is None:
-        return None
-    return df.withColumns({"periodtime": F.expr("try_cast(periodtime AS DOUBLE)"),
-                           "frame": F.expr("try_cast(frame AS BIGINT)")})
+    df = _read_annotations(spark, folder, "_Points.txt")
+    return None if df is None else as_table(df, POINT_COLUMNS)
 
 
 def read_lengths(spark: SparkSession, folder: str) -> DataFrame | None:
     """Stereo lengths and 3D points together; header-only files add no rows."""
-    parts = []
-    for suffix, kind in (("_Lengths.txt", "length"), ("_3DPoints.txt", "point3d")):
-        df = read_exports(spark, folder, suffix, TAB_READ_OPTIONS, LENGTH_RENAMES)
-        if df is not None:
-            parts.append(df.withColumn("kind", F.lit(kind)))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    typed = {c: F.expr(f"try_cast({c} AS DOUBLE)") for c in
-             ("length_mm", "precision_mm", "rms_mm", "range_mm", "periodtime") if c in out.columns}
-    if "number" in out.columns:
-        typed["number"] = F.expr("try_cast(number AS BIGINT)")
-    return out.withColumns(typed)
+    parts = [(_read_annotations(spark, folder, suffix), kind)
+             for suffix, kind in (("_Lengths.txt", "length"), ("_3DPoints.txt", "point3d"))]
+    tables = [as_table(df.withColumns({"kind": F.lit(kind), "opcode": F.col("sample")}), LENGTH_COLUMNS)
+              for df, kind in parts if df is not None]
+    return reduce(DataFrame.unionByName, tables) if tables else None
 
 
 def read_periods(spark: SparkSession, folder: str) -> DataFrame | None:
     """Annotated periods of every campaign (``_Period.txt``), times in minutes."""
-    df = read_exports(spark, folder, "_Period.txt", TAB_READ_OPTIONS, PERIOD_RENAMES)
-    if df is None:
-        return None
-    typed = {"time_start": "DOUBLE", "time_end": "DOUBLE", "has_end": "INT", "period_index": "INT",
-             "frame_start": "BIGINT", "frame_end": "BIGINT"}
-    return df.withColumns({c: F.expr(f"try_cast({c} AS {t})") for c, t in typed.items() if c in df.columns})
+    df = _read_annotations(spark, folder, "_Period.txt")
+    return None if df is None else as_table(df, PERIOD_COLUMNS)
 
 
 # Alternative names of the campaign and deployment columns in label exports.
@@ -181,13 +233,26 @@ LABEL_EXPORT_ALIASES = {
 }
 
 
-def read_label_export(spark: SparkSession, path: str, campaignid: str | None = None) -> DataFrame:
-    """A seabed label export: snake-cased names, campaign and deployment keys resolved."""
+# Columns that resolving labels needs.
+LABEL_COLUMNS = {"point_id": "long", "view": "string", "label_uuid": "string", "label_lineage_names": "string",
+                 "relief_annotated": "string"}
+LAYER_MARKS = {"habitat": "no", "relief": "yes"}
+
+
+def read_label_export(spark: SparkSession, path: str, campaignid: str | None = None,
+                      layer: str | None = None) -> DataFrame:
+    """A seabed label export: snake-cased names, campaign and deployment keys resolved.
+
+    An export holds one layer of annotations, which its file doesn't name:
+    ``layer`` (``habitat`` or ``relief``) marks all its points.
+    """
     df = clean_names(spark.read.options(**CSV_READ_OPTIONS).csv(path))
     df = rename_first_present(df, LABEL_EXPORT_ALIASES)
     if campaignid is not None:
         df = df.withColumn("campaignid", F.lit(campaignid))
-    return df
+    if layer is not None:
+        df = df.withColumn("relief_annotated", F.lit(LAYER_MARKS[layer]))
+    return ensure_columns(df, LABEL_COLUMNS)
 
 
 # Columns a habitat point table must carry; absent ones are added as NULL.
@@ -230,13 +295,19 @@ def csv_header(spark: SparkSession, path: str) -> list[str]:
 
 def write_per_method(df: DataFrame, folder: str, name: str, kind: str,
                      sample_col: str = "sample") -> dict[str, str]:
-    """One upload per survey method, the sample column named as the method's archive expects."""
+    """One upload per survey method, the sample column named as the method's archive expects.
+
+    Campaigns of any other method, if there are some, go to an upload named ``other``.
+    """
     written = {}
     for method, column in SAMPLE_COLUMN_BY_METHOD.items():
         part = df.where(method_of("campaignid") == method)
         if sample_col in part.columns and sample_col != column:
             part = part.withColumnRenamed(sample_col, column)
         written[method] = write_csv(part, f"{folder.rstrip('/')}/{name}_{method}_{kind}")
+    rest = df.where(F.coalesce(~method_of("campaignid").isin(*SAMPLE_COLUMN_BY_METHOD), F.lit(True)))
+    if not rest.isEmpty():
+        written["other"] = write_csv(rest, f"{folder.rstrip('/')}/{name}_other_{kind}")
     return written
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from quadrat.plans import roundtrip
+from quadrat.plans import jobs, roundtrip, uploads
 from quadrat.sources import exports
 from tests.conftest import bag, rows_of
 
@@ -106,3 +106,39 @@ def test_points_and_periods_exports_are_typed_and_renamed(spark, tmp_path):
                    ("2024-04_Bay_stereo-BRUVs", "7", 1, 10.0, 70.5, 1),
                    ("2024-04_Bay_stereo-BRUVs", "8", 1, 3.0, None, 0)]
     assert dict(periods.dtypes)["has_end"] == "int"
+
+
+def test_ingest_job_reads_both_methods_into_survey_tables(spark, tmp_path):
+    # Made-up rows under the annotation tool's own headers; one recording holds two drop-camera deployments.
+    raw, boss, bruv = tmp_path / "raw", "2021-03_Bay_BOSS", "2024-04_Bay_stereo-BRUVs"
+    sheet = "sample,latitude_dd,longitude_dd,depth_m,successful_count,successful_length\n"
+    write(raw / f"{boss}_metadata.csv", sheet + "60,-33.1,115.2,12f,Yes,Yes\n61,-33.2,115.3,9,Yes,Yes\n")
+    write(raw / f"Office copy - {boss}_metadata.csv", sheet + "62,-33.1,115.2,1,Yes,Yes\n")
+    write(raw / f"{bruv}_Metadata.csv", sheet.replace("sample", "opcode") + "7,-33.9,115.9,30,Yes,Yes\n")
+    points = "OpCode\tFilename\tFrame\tTime\tPeriod\tPeriodTime\tFamily\tGenus\tSpecies\tNumber\tStage\tComment\n"
+    write(raw / f"{boss}_Points.txt", points + "rec1\ta.mp4\t5\t1\t60\t0.1\tLabridae\tCoris\tauricularis\t2\tAD\t\n"
+          "rec1\ta.mp4\t9\t2\t61\t0.1\tLabridae\tCoris\tauricularis\t3\tAD\t\n")
+    write(raw / f"{bruv}_Points.txt", points + "7\tb.mp4\t5\t1\tP1\t0.1\tLabridae\tCoris\tauricularis\t4\tAD\t\n")
+    lengths = "OpCode\tFilenameLeft\tFrameLeft\tPeriod\tPeriodTime\tLength\tPrecision\tRMS\tRange\tFamily\tGenus\tSpecies\tNumber\tStage\tActivity\tComment\n"
+    write(raw / f"{boss}_Lengths.txt", lengths + "rec1\ta.mp4\t5\t60\t0.1\t12f\t1\t2\t3\tLabridae\tCoris\tauricularis\t1\tAD\t\t\n")
+    write(raw / f"{bruv}_Lengths.txt", lengths)
+    write(raw / f"{boss}_Period.txt", "OpCode\tPeriodIndex\tPeriod\tTimeStart\tTimeEnd\tHasEnd\nrec1\t0\t60\t14.1\t17.1\t1\nrec1\t1\t61\t20\t23\t1\n")
+    report = {(r.output, r.part): r.n for r in jobs.ingest_exports(spark, str(raw), str(tmp_path / "tables")).collect()}
+    assert report == {("survey_samples", boss): 2, ("survey_samples", bruv): 1, ("frame_points", boss): 2,
+                      ("frame_points", bruv): 1, ("stereo_lengths", boss): 1, ("video_periods", boss): 2}
+    t = {name: spark.read.parquet(str(tmp_path / "tables" / f"{name}.parquet"))
+         for name in ("survey_samples", "frame_points", "stereo_lengths", "video_periods")}
+    assert rows_of(t["survey_samples"].select("sample", "depth_m")) == [("60", None), ("61", 9.0), ("7", 30.0)]
+    assert rows_of(t["video_periods"].select("sample", "period")) == [("60", "60"), ("61", "61")]
+    no_names = spark.createDataFrame([], "family string, genus string, species string, family_correct string, genus_correct string, species_correct string")
+    no_traits = spark.createDataFrame([], "family string, genus string, species string, caab_code string")
+    count = uploads.count_upload_parts(t["frame_points"], t["survey_samples"], no_names, no_traits)[0]
+    assert rows_of(count.select("campaignid", "sample", "count")) == [(boss, "60", 2.0), (boss, "61", 3.0), (bruv, "7", 4.0)]
+    length = uploads.length_upload_parts(t["stereo_lengths"], t["survey_samples"], no_names, no_traits)[0]
+    assert length.count() == 1
+
+
+def test_campaigns_of_other_methods_are_written_too(spark, tmp_path):
+    df = spark.createDataFrame([("2024-04_Bay_BOSS", "1"), ("2024-04_Bay_ROV", "2"), (None, "3")], "campaignid string, sample string")
+    written = exports.write_per_method(df, str(tmp_path), "bay", "count")
+    assert rows_of(spark.read.options(header="true").csv(written["other"]).select("sample")) == [("2",), ("3",)]
