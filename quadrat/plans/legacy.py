@@ -88,15 +88,17 @@ def legacy_count_migration(legacy_maxn: DataFrame, synonyms: DataFrame, traits:
 
 
 def legacy_length_migration(lengths: DataFrame, synonyms: DataFrame, traits: DataFrame,
-                            campaigns: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
+                            campaigns: DataFrame | None = None, excluded: DataFrame | None = None) -> DataFrame:
     """Legacy stereo lengths with the legacy constants, renamed and coded taxa.
 
-    ``campaigns`` holds the campaign id(s) to migrate (a one-column DataFrame).
+    ``campaigns`` holds the campaign id(s) to migrate (a one-column DataFrame);
+    without it all rows of ``lengths`` are.
     ``excluded`` optionally lists (sample, family, genus, species) pairs, and
     any other key columns it carries, whose lengths are left out.
     """
-    rows = (lengths.join(campaigns.select("campaignid").distinct(), ["campaignid"], "left_semi")
-            .withColumn("sample", F.coalesce("opcode", "sample")))
+    if campaigns is not None:
+        lengths = lengths.join(campaigns.select("campaignid").distinct(), ["campaignid"], "left_semi")
+    rows = lengths.withColumn("sample", F.coalesce("opcode", "sample"))
     renamed = apply_synonyms(rows.select(*SAMPLE_KEY, *TAXON, "length_mm", "range_mm"), synonyms)
     stamped = renamed.withColumns({
         "precision_mm": F.lit(LEGACY_LENGTH_CONSTANTS["precision_mm"]),

@@ -8,9 +8,10 @@ compositions of the operators in :mod:`quadrat.operators` and the jobs in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quadrat.operators import (abundance, checks, habitat, sketches, spatial, summaries, taxonomy,
+from quadrat.operators import (abundance, checks, comparisons, habitat, sketches, spatial, summaries, taxonomy,
                                zerofill)
 from quadrat.operators.abundance import successful_samples
 from quadrat.plans import audit, legacy, roundtrip, uploads
@@ -18,11 +19,18 @@ from quadrat.session import run_folder
 from quadrat.sources.tables import SurveyTables, stream_source
 from quadrat.streaming import length_alerts, maxn_stream
 
+LEGACY_CAMPAIGN = "2014-12_Quenda-Reef_stereo-BRUVs"
+
 
 def _t(spark: SparkSession, root: str) -> SurveyTables:
     return SurveyTables(spark, root)
 
 
+def _is_legacy(campaignid: str = LEGACY_CAMPAIGN) -> Column:
+    """Rows of the oldest campaign, whose tables are migrated from older forms."""
+    return F.col("campaignid") == campaignid
+
+
 # --- abundance -------------------------------------------------------------
 
 def frame_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -440,21 +448,41 @@ def legacy_count_migration(spark: SparkSession, root: str) -> DataFrame:
 def legacy_length_migration(spark: SparkSession, root: str) -> DataFrame:
     """The legacy campaign's stereo lengths in the length upload form."""
     t = _t(spark, root)
-    return legacy.legacy_length_migration(t.stereo_lengths, t.taxon_synonyms, t.taxa_traits,
-                                          legacy.legacy_campaigns(t.legacy_samples))
+    return legacy.legacy_length_migration(t.stereo_lengths.where(_is_legacy()), t.taxon_synonyms, t.taxa_traits)
 
 
 def legacy_habitat_migration(spark: SparkSession, root: str) -> DataFrame:
     """The legacy campaign's habitat points of deployments its sheet knows."""
     t = _t(spark, root)
-    return legacy.legacy_habitat_migration(t.seabed_points, t.legacy_samples)
+    return legacy.legacy_habitat_migration(t.seabed_points.where(_is_legacy()), t.legacy_samples)
 
 
 def metadata_version_diff(spark: SparkSession, root: str) -> DataFrame:
     """Deployments present in only one version of the legacy campaign's sheet."""
     t = _t(spark, root)
-    new = t.survey_samples.join(legacy.legacy_campaigns(t.legacy_samples), ["campaignid"], "left_semi")
-    return checks.metadata_version_diff(t.legacy_samples, new)
+    return checks.metadata_version_diff(t.legacy_samples.where(_is_legacy()), t.survey_samples.where(_is_legacy()))
+
+
+# --- comparisons -----------------------------------------------------------------------------
+
+def status_abundance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean MaxN in fished and no-take zones per campaign and taxon, zeros included."""
+    t = _t(spark, root)
+    return comparisons.status_abundance(zerofill.positive_counts(t.frame_points, t.survey_samples),
+                                        comparisons.sample_zones(t.survey_samples))
+
+
+def maxn_by_soak_time(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each campaign's MaxN reached by each minute of video."""
+    t = _t(spark, root)
+    return comparisons.maxn_by_soak_time(t.frame_points, t.survey_samples)
+
+
+def upload_by_success_flag(spark: SparkSession, root: str) -> DataFrame:
+    """What the count upload would hold under each spelling of the success flag."""
+    t = _t(spark, root)
+    upload = uploads.count_upload_parts(t.frame_points, None, t.taxon_synonyms, t.taxa_traits)[0]
+    return comparisons.upload_by_success_flag(upload, t.survey_samples)
 
 
 # --- audit, staging and round trips ----------------------------------------------------------

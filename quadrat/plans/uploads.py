@@ -7,10 +7,12 @@ separate step in :mod:`quadrat.sources.exports`.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import SAMPLE_KEY, TAXON, finite, pool_species, with_clean_taxa
+from quadrat.functions.columns import FLAG_YES, SAMPLE_KEY, TAXON, finite, pool_species, with_clean_taxa
 from quadrat.operators.abundance import ADULT_STAGE, maxn_collapsed_stage, successful_samples
 from quadrat.operators.taxonomy import (apply_synonyms, attach_codes, override_genera,
                                         split_unknown_family, with_scientific)
@@ -34,10 +36,14 @@ def count_upload_from(collapsed: DataFrame, synonyms: DataFrame,
     return with_scientific(coded).select(*COUNT_UPLOAD_COLUMNS), dropped
 
 
-def count_upload_parts(points: DataFrame, samples: DataFrame, synonyms: DataFrame,
-                       traits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The count upload and the rows dropped because their family is unknown."""
-    return count_upload_from(maxn_collapsed_stage(points, samples), synonyms, traits)
+def count_upload_parts(points: DataFrame, samples: DataFrame | None, synonyms: DataFrame,
+                       traits: DataFrame, accept: Iterable[str] = (FLAG_YES,)) -> tuple[DataFrame, DataFrame]:
+    """The count upload and the rows dropped because their family is unknown.
+
+    ``accept`` lists the spellings of the success flag that let a deployment
+    in; without ``samples`` all are.
+    """
+    return count_upload_from(maxn_collapsed_stage(points, samples, accept), synonyms, traits)
 
 
 def count_upload(points: DataFrame, samples: DataFrame, synonyms: DataFrame,
@@ -53,9 +59,9 @@ def length_rows(lengths: DataFrame) -> DataFrame:
 
 
 def length_upload_parts(lengths: DataFrame, samples: DataFrame, synonyms: DataFrame,
-                        traits: DataFrame) -> tuple[DataFrame, DataFrame]:
+                        traits: DataFrame, accept: Iterable[str] = (FLAG_YES,)) -> tuple[DataFrame, DataFrame]:
     """The length upload and the rows dropped because their family is unknown."""
-    ok = successful_samples(samples, "successful_length").withColumnRenamed("sample", "opcode")
+    ok = successful_samples(samples, "successful_length", accept).withColumnRenamed("sample", "opcode")
     rows = (length_rows(lengths)
             .withColumn("species", pool_species("species"))
             .join(ok, ["campaignid", "opcode"], "left_semi"))
