@@ -137,9 +137,12 @@ def keep_one_each(docs: DataFrame, shingle: int = 3, radius: int = 2) -> DataFra
     Of rows that repeat a kept doc_id one stays; rows without a doc_id can't be told apart by
     it, and stay.
     """
-    least = near_duplicates(docs, shingle, radius).where("doc_id = component_id")
-    least = stage(least.groupBy("component_id").agg(F.count("*").alias("rows")), "kept")
-    found = docs.join(least, docs["doc_id"] == least["component_id"])
-    given = [docs[f"`{name}`"] for name in docs.columns]
-    single, repeated = found.where(least["rows"] == 1).select(*given), found.where(least["rows"] > 1).select(*given)
-    return single.union(repeated.dropDuplicates(["doc_id"])).union(docs.where("doc_id IS NULL"))
+    groups = stage(near_duplicates(docs, shingle, radius).select("doc_id", "component_id"), "near-duplicates")
+    # The documents that go are fewer than those that stay, so their ids are the lighter ones to join.
+    gone = stage(groups.where("doc_id <> component_id").distinct(), "gone")
+    repeated = stage(groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1"), "repeated")
+    kept = docs.join(gone, docs["doc_id"] == gone["doc_id"], "left_anti")
+    if repeated.isEmpty():
+        return kept
+    again = docs["doc_id"] == repeated["doc_id"]
+    return kept.join(repeated, again, "left_anti").union(kept.join(repeated, again, "left_semi").dropDuplicates(["doc_id"]))
