@@ -21,9 +21,7 @@ _UNSAFE = re.compile(r"[\t\r\f\v\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029
 _RUNS = ("  ", " \n", "\n ")
 #: A word and the marks after it, which are always encoded apart.
 _WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([!-/:-@\[-`{-~]+)")
-#: A comma or full stop that belongs to a run of marks.
-_RUN_OF_MARKS = re.compile(r"(?:[^\w\s]|_)[,.] ")
-_MEMORY = 1_200_000
+_MEMORY = 900_000
 
 
 @lru_cache(maxsize=2)
@@ -79,8 +77,4 @@ def _cut(text: str) -> list[str]:
     """The text's pieces, each but the first led by its space; one piece if a cut isn't safe."""
     if any(run in text for run in _RUNS) or text[:1] == " " or text[-1:] == " " or _UNSAFE.search(text):
         return [text]
-    pieces = text.replace(" ", "\0 ")
-    if not _RUN_OF_MARKS.search(text):
-        # Words are remembered once, not with each mark that may follow them.
-        pieces = pieces.replace(",\0", "\0,\0").replace(".\0", "\0.\0")
-    return pieces.split("\0")
+    return text.replace(" ", "\0 ").split("\0")
