@@ -34,7 +34,7 @@ def with_limit_flags(lengths: DataFrame, rms: float = RMS_LIMIT_MM, range_mm: fl
 
 
 def run_length_alerts(spark: SparkSession, source: str, schema, output: str, checkpoint: str,
-                      max_files_per_trigger: int = 1,
+                      max_files_per_trigger: int = 1000,
                       source_options: dict[str, str] | None = None):
     """Alert on everything available under ``source`` and stop; resumable from ``checkpoint``."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
