@@ -1,7 +1,7 @@
 """Token ids of whole texts from a ``tokenizers`` file, with a word memory in front of it.
 
 Most words of a corpus have been seen before, and both supported vocabularies never merge
-across a single space between two printed characters. So a text is cut at such spaces, known
+across a single space or line break between two printed characters. So a text is cut there, known
 pieces are looked up, and only new pieces reach the tokenizer. The ids equal those of encoding
 each text whole; a text where a cut could change them (runs of white space) is encoded whole.
 """
@@ -16,11 +16,14 @@ from itertools import chain
 
 import numpy as np
 
-#: White space other than a single space or line breaks between printed characters; also the cut mark.
-_UNSAFE = re.compile(r"[\t\r\f\v\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\0]")
+#: White space other than a single space or line breaks between printed characters; also the marks used here.
+_UNSAFE = re.compile(r"[\1\t\r\f\v\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\0]")
 _RUNS = ("  ", " \n", "\n ")
-#: A word and the marks after it, which are always encoded apart.
-_WORD_AND_MARKS = re.compile(r"( ?[^\W\d_]+)([!-/:-@\[-`{-~]+)")
+#: A word and the marks or line break after it, which are always encoded apart. Only letters that
+#: stay single letters when a tokenizer lower-cases or recomposes them.
+_WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-įı-ɏА-Яа-я]+)([!-/:-@\[-`{-~]+\n?|\n)")
+#: Stands between pieces that are encoded together; no piece holds it.
+_BETWEEN = " \1"
 _MEMORY = 900_000
 
 
@@ -40,6 +43,7 @@ class TokenIds:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        self._between = self._tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
@@ -59,17 +63,17 @@ class TokenIds:
         known = self._known
         marked = [match.groups() for match in map(_WORD_AND_MARKS.fullmatch, new) if match]
         new = new.difference(map("".join, marked)).union(chain.from_iterable(marked)).difference(known)
-        joined = [piece for piece in new if piece[0:1] == " " and piece[-1] != "\n"]
+        joined = [piece for piece in new if piece[0] == " " or piece[0].isalpha()]
         for piece in new.difference(joined):
             known[piece] = self.whole(piece)
+        width = 4 * len(self._between)
         for low in range(0, len(joined), 512):
-            # Many pieces are encoded as one string, and its ids dealt back to them by position.
+            # Many pieces are encoded as one string; the mark between them shows where each one's ids end.
             part = joined[low : low + 512]
-            encoded = self._tokenizer.encode("".join(part), add_special_tokens=False)
-            ids = np.array(encoded.ids, "<u4").tobytes()
-            at = np.array(encoded.offsets)[:, 0]
-            cuts = (4 * np.searchsorted(at, np.cumsum([0, *map(len, part)]))).tolist()
-            known.update((piece, ids[a:b]) for piece, a, b in zip(part, cuts[:-1], cuts[1:], strict=True))
+            ids = np.array(self._tokenizer.encode_batch_fast([_BETWEEN.join(part)], add_special_tokens=False)[0].ids, "<u4")
+            after = (4 * np.flatnonzero(ids == self._between[-1]) + 4).tolist()
+            ids = ids.tobytes()
+            known.update((piece, ids[a : b - width]) for piece, a, b in zip(part, [0, *after], [*after, len(ids) + width], strict=True))
         known.update((word + marks, known[word] + known[marks]) for word, marks in marked)
 
 
@@ -77,4 +81,7 @@ def _cut(text: str) -> list[str]:
     """The text's pieces, each but the first led by its space; one piece if a cut isn't safe."""
     if any(run in text for run in _RUNS) or text[:1] == " " or text[-1:] == " " or _UNSAFE.search(text):
         return [text]
-    return text.replace(" ", "\0 ").split("\0")
+    cut = text.replace(" ", "\0 ")
+    if "\n\n" not in text:
+        cut = cut.replace("\n", "\n\0").removesuffix("\0")
+    return cut.split("\0")
