@@ -1,11 +1,9 @@
-"""A written count synthesis that whole campaigns can be replaced in.
-
-The synthesis is stored as Parquet partitioned by ``campaignid``.  Merging a
-newly processed batch uses dynamic partition overwrite: the job writes the
-batch's campaigns to a staging area and only at commit swaps those
-campaigns' folders in, so campaigns outside the batch are never touched and
-a merge that stops part way leaves the previous synthesis in place.
-Running the same merge twice gives the same synthesis.
+"""A written count synthesis in which whole campaigns are replaced at once.
+
+Newly processed campaigns are merged through a campaign store: their rows are
+written beside the current ones and shown to readers in one step, so campaigns
+outside the batch are never touched and a merge that stops part way leaves the
+synthesis as it was.  Running the same merge twice gives the same synthesis.
 """
 
 from __future__ import annotations
@@ -14,36 +12,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quadrat.plans.uploads import COUNT_UPLOAD_COLUMNS
+from quadrat.sources.campaign_store import read_store, replace_campaigns
 
 COUNT_SYNTHESIS_SCHEMA = ("campaignid string, sample string, family string, genus string, "
                           "species string, count double, stage string, scientific string, "
                           "caab_code string")
 
 
-def replace_campaigns(existing: DataFrame, batch: DataFrame) -> DataFrame:
-    """Rows of ``existing`` outside the batch's campaigns, plus every row of the batch."""
-    batch_campaigns = batch.select("campaignid").distinct()
-    kept = existing.join(batch_campaigns, ["campaignid"], "left_anti")
-    return kept.select(*batch.columns).unionByName(batch)
-
-
-def write_synthesis(df: DataFrame, path: str) -> str:
-    """Write (or wholly replace) a synthesis, one folder per campaign."""
-    df.write.mode("overwrite").partitionBy("campaignid").parquet(path)
-    return path
-
+def merge_campaigns(batch: DataFrame, path: str, campaigns: DataFrame | None = None) -> str:
+    """Replace the batch's campaigns in the written synthesis; keep all other campaigns.
 
-def merge_campaigns(batch: DataFrame, path: str) -> str:
-    """Replace the batch's campaigns in the written synthesis; keep all other campaigns."""
-    (batch.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("campaignid").parquet(path))
-    return path
+    ``campaigns`` (campaignid) names the processed campaigns, so that one which
+    has no rows any more loses its old ones.  A new folder starts a synthesis.
+    """
+    return replace_campaigns(batch, path, campaigns)
 
 
 def read_synthesis(spark: SparkSession, path: str) -> DataFrame:
     """The written synthesis with the upload's columns and types."""
-    return (spark.read.schema(COUNT_SYNTHESIS_SCHEMA).parquet(path)
-            .select(*COUNT_UPLOAD_COLUMNS))
+    return read_store(spark, path, COUNT_SYNTHESIS_SCHEMA).select(*COUNT_UPLOAD_COLUMNS)
 
 
 def campaign_year(campaignid: str = "campaignid"):
