@@ -9,7 +9,7 @@ with x longitude and y latitude in degrees.
   band it spans.  Points on an edge count as inside.
 * Points outside every polygon take the region of the nearest edge, measured
   as great-circle distance on a sphere to the arc between the edge's ends.
-  The search is an exact equi-join on widening latitude bands (see
+  The search is an exact equi-join on widening tiles (see
   :func:`nearest_edge_region`), so no point is paired with every edge.
 * Grid values are looked up with integer cell indices computed from the
   grid's origin and cell size, an equi-join on ``(col, row)``.
@@ -147,20 +147,43 @@ def _edge_latitude_span(edges: DataFrame) -> DataFrame:
     })
 
 
+def near_edges(points: DataFrame, edges: DataFrame, width: float) -> DataFrame:
+    """Every point with each edge that touches its tile or one of the eight around it.
+
+    Tiles are ``width`` degrees of latitude high and at least as wide in
+    longitude, where they go round the globe.  ``edges`` carries ``lat_lo`` and
+    ``lat_hi``.  A point without such an edge has one row with NULLs; a pair
+    that shares several tiles is repeated.
+    """
+    around = max(1, int(360 // width))
+    size = 360.0 / around
+    turn = F.pmod(F.col("x2") - F.col("x1") + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    west = F.pmod(F.least(F.col("x1"), F.col("x1") + turn), F.lit(360.0))
+    touched = F.transform(F.sequence(_band(west, size), _band(west + F.abs(turn), size)), lambda k: k % around)
+    tiled = (edges.withColumn("_band", F.explode(F.sequence(_band(F.col("lat_lo"), width), _band(F.col("lat_hi"), width))))
+             .withColumn("_tile", F.explode(F.array_distinct(touched)))
+             .select("region", "x1", "y1", "x2", "y2", "_band", "_tile"))
+    band, tile = _band(F.col("latitude_dd"), width), _band(F.pmod("longitude_dd", F.lit(360.0)), size)
+    tiles = F.array_distinct(F.array(*[F.pmod(tile + step, F.lit(around)) for step in (-1, 0, 1)]))
+    probes = (points.withColumn("_band", F.explode(F.array(band - 1, band, band + 1)))
+              .withColumn("_tile", F.explode(tiles)))
+    return probes.join(tiled, ["_band", "_tile"], "left")
+
+
 def nearest_edge_region(points: DataFrame, edges: DataFrame,
                         first_band: float = NEAREST_FIRST_BAND_DEGREES,
                         growth: float = NEAREST_BAND_GROWTH) -> DataFrame:
     """(point columns..., marine_region, distance_m) by the nearest edge; ties to the smallest name.
 
-    An exact search without a cross join.  In round k the bands are
-    ``w = first_band * growth**k`` degrees of latitude wide; every edge is
-    listed under each band its arc touches, and every point is equi-joined to
-    the edges of its own band and the two next to it.  Any edge not joined
-    lies at least ``w`` degrees of latitude away, and great-circle distance
-    is never less than the latitude difference, so a point whose best
-    candidate is closer than ``w`` has found its nearest edge (strictly, so
+    An exact search without a cross join.  In round k the tiles are
+    ``w = first_band * growth**k`` degrees of latitude and longitude wide, and
+    every point meets the edges near it (:func:`near_edges`).  Any other edge
+    lies at least ``w`` degrees of latitude or of longitude away.  A point at
+    latitude ``p`` is then at least ``w`` from it, or ``asin(cos(p) sin(w))``,
+    its distance to the meridian ``w`` degrees on, so a point whose best
+    candidate is closer than both has found its nearest edge (strictly, so
     ties are settled too).  The other points go on to the next, wider round;
-    the last round's bands span the globe, so every point is settled.  A
+    the last round's tiles span the globe, so every point is settled.  A
     point therefore meets only the edges near it, and the edge table is
     never crossed with the points.  Each round's result (one row per pending
     point) is checkpointed to the session's checkpoint folder.
@@ -172,15 +195,10 @@ def nearest_edge_region(points: DataFrame, edges: DataFrame,
     pending = points
     width = first_band
     while True:
-        banded = e.select("region", "x1", "y1", "x2", "y2",
-                          F.explode(F.sequence(_band(F.col("lat_lo"), width),
-                                               _band(F.col("lat_hi"), width))).alias("_band"))
-        here = _band(F.col("latitude_dd"), width)
-        probes = pending.withColumn("_band", F.explode(F.array(here - 1, here, here + 1)))
-        # A left join keeps points with no edge nearby; they stay pending.
+        # Points with no edge nearby stay pending.
         candidate = F.when(F.col("region").isNotNull(),
                            F.struct(F.col("_d").alias("d"), F.col("region").alias("r")))
-        pairs = with_arc_distance(probes.join(banded, "_band", "left"), "latitude_dd",
+        pairs = with_arc_distance(near_edges(pending, e, width), "latitude_dd",
                                   "longitude_dd", "y1", "x1", "y2", "x2", out="_d")
         # One row per pending point; checkpointing it cuts the lineage of the
         # rounds before and lets the search stop as soon as nothing is pending.
@@ -190,8 +208,9 @@ def nearest_edge_region(points: DataFrame, edges: DataFrame,
         if width >= 180.0:
             settled.append(best)
             break
-        near_enough = F.coalesce(F.col("distance_m") < F.lit(math.radians(width) * EARTH_RADIUS_M),
-                                 F.lit(False))
+        to_meridian = F.asin(F.cos(F.radians("latitude_dd")) * F.lit(math.sin(math.radians(min(width, 90.0)))))
+        reach = F.least(F.lit(math.radians(width)), to_meridian) * F.lit(EARTH_RADIUS_M)
+        near_enough = F.coalesce(F.col("distance_m") < reach, F.lit(False))
         settled.append(best.where(near_enough))
         pending = best.where(~near_enough).select(*key)
         if pending.isEmpty():

@@ -220,6 +220,12 @@ def complete_length_parts(lengths: DataFrame, samples: DataFrame,
     checkpoint_root(lengths.sparkSession)
     kept, _ = length_kept_rows(lengths, samples)
     kept = kept.select(*SAMPLE_KEY, *TAXON, "number", *MEASURES).checkpoint()
+    return complete_length_from(kept, samples, rows_per_task), kept.where(F.col("number").isNull())
+
+
+def complete_length_from(kept: DataFrame, samples: DataFrame,
+                         rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """:func:`complete_length` from the kept length rows."""
     fish = fish_rows(kept)
     taxa = kept.select("campaignid", *TAXON).distinct()
     measured = fish.select(*SAMPLE_KEY, *TAXON).distinct().withColumn("measured", F.lit(True))
@@ -227,8 +233,7 @@ def complete_length_parts(lengths: DataFrame, samples: DataFrame,
              .where(F.col("measured").isNull())
              .select(*SAMPLE_KEY, *TAXON, F.lit(0).cast("long").alias("number"),
                      *[F.lit(None).cast("double").alias(m) for m in MEASURES]))
-    table = fish.unionByName(zeros)
-    return table, kept.where(F.col("number").isNull())
+    return fish.unionByName(zeros)
 
 
 def complete_length(lengths: DataFrame, samples: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:

@@ -9,7 +9,7 @@ never stops the run; it only reports a larger count.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,9 +66,14 @@ class Survey:
 
 @dataclass
 class Intermediates:
-    """Tables several checks share: the uploads, the regions, the resolved seabed
-    points and the sparse counts and lengths."""
-
+    """Tables several checks share: the two reductions and what derives from them (the
+    uploads, the rows these drop, the sparse counts and lengths), the regions and the
+    resolved seabed points."""
+
+    stage_maxn: DataFrame
+    kept_lengths: DataFrame
+    count_dropped: DataFrame
+    length_dropped: DataFrame
     count_up: DataFrame
     length_up: DataFrame
     located: DataFrame
@@ -90,16 +95,16 @@ def intermediates(s: Survey, materialize: bool = True) -> Intermediates:
     needs the zero-filled tables.
     """
     stage_maxn = abundance.maxn_by_stage(s.points, s.samples)
-    kept, _ = zerofill.length_kept_rows(s.lengths, s.samples)
+    kept, length_dropped = zerofill.length_kept_rows(s.lengths, s.samples)
     located = spatial.nearest_region(s.samples, s.edges)
     if materialize:
         checkpoint_root(s.samples.sparkSession)
         stage_maxn, kept, located = stage_maxn.checkpoint(), kept.checkpoint(), located.checkpoint()
-    count_up, _ = uploads.count_upload_from(abundance.collapse_stages(stage_maxn), s.synonyms, s.traits)
+    count_up, count_dropped = uploads.count_upload_from(abundance.collapse_stages(stage_maxn), s.synonyms, s.traits)
     length_up = uploads.length_upload_from(kept.withColumn("opcode", F.col("sample")),
                                            s.synonyms, s.traits)
     return Intermediates(
-        count_up, length_up, located,
+        stage_maxn, kept, count_dropped, length_dropped, count_up, length_up, located,
         habitat.resolve_labels(s.seabed, s.label_scheme, s.classes),
         zerofill.positive_counts_from(stage_maxn), zerofill.fish_rows(kept),
         zerofill.length_sums_from(kept))
@@ -168,43 +173,45 @@ def audit_summary(found: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def audit_by_campaign(found: dict[str, DataFrame]) -> DataFrame:
-    """(campaignid, check_name, n_rows) for the checks whose findings carry a campaign."""
-    out = None
-    for name, df in found.items():
-        if "campaignid" not in df.columns:
-            continue
-        row = (df.groupBy("campaignid").agg(F.count(F.lit(1)).alias("n_rows"))
-               .select("campaignid", F.lit(name).alias("check_name"), "n_rows"))
-        out = row if out is None else out.unionByName(row)
-    return out
+def audit_by_campaign(found: dict[str, DataFrame], campaigns: DataFrame) -> DataFrame:
+    """(campaignid, check_name, n_rows) for every campaign and check, zeros included.
+
+    A check whose findings belong to no campaign has one row, with a NULL campaignid.
+    """
+    local = [name for name, df in found.items() if "campaignid" in df.columns]
+    whole = {name: df for name, df in found.items() if name not in local}
+    # Every campaign starts with 0 findings of each check.
+    counts = campaigns.select("campaignid").distinct().select(
+        "campaignid", F.explode(F.array(*map(F.lit, local))).alias("check_name"), F.lit(0).cast("long").alias("n_rows"))
+    for name in local:
+        counts = counts.unionByName(found[name].groupBy("campaignid").agg(F.count(F.lit(1)).alias("n_rows"))
+                                    .select("campaignid", F.lit(name).alias("check_name"), "n_rows"))
+    counts = counts.groupBy("campaignid", "check_name").agg(F.sum("n_rows").alias("n_rows"))
+    if not whole:
+        return counts
+    return counts.unionByName(audit_summary(whole).select(F.lit(None).cast("string").alias("campaignid"), "check_name", "n_rows"))
 
 
 def campaign_audit(s: Survey, campaigns: DataFrame, folder: str) -> DataFrame:
     """Audit the given campaigns end to end.
 
-    Restricts the inputs to the campaigns, reduces counts and lengths,
-    zero-fills them, stages the typed sheet and both dense tables as Parquet
-    under ``folder`` (cutting the lineage the checks share), runs every
-    check on the staged tables and returns finding counts per campaign,
-    together with the rows the reductions dropped (a NULL count in the
-    length table, an unknown family in either upload).
+    Restricts the inputs to the campaigns, reduces the annotations and the
+    stereo rows once each, stages the typed sheet and both zero-filled tables
+    as Parquet under ``folder`` for later use, runs every check on the staged
+    sheet and the two reductions, and returns finding counts per campaign.
+    The rows of the staged tables and those that the reductions dropped (a
+    NULL count in the length table, an unknown family in either upload) are
+    counted beside the checks.
     """
     sub = s.restricted(campaigns)
     base = folder.rstrip("/")
-    staged_samples = stage(sub.samples, f"{base}/metadata")
-    sub = Survey(staged_samples, sub.points, sub.lengths, sub.periods, sub.seabed, sub.traits,
-                 sub.synonyms, sub.label_scheme, sub.classes, sub.edges)
-    dense_count = stage(zerofill.complete_count(sub.points, sub.samples), f"{base}/complete_count")
-    length_table, null_number = zerofill.complete_length_parts(sub.lengths, sub.samples)
-    dense_length = stage(length_table, f"{base}/complete_length")
-    found = run_checks(sub)
-    found["complete_count_rows"] = dense_count
-    found["complete_length_rows"] = dense_length
-    # Rows the reductions leave out, reported beside the checks.
-    found["complete_length_null_number"] = null_number
-    found["count_upload_unknown_family"] = uploads.count_upload_parts(
-        sub.points, sub.samples, sub.synonyms, sub.traits)[1]
-    found["length_upload_unknown_family"] = uploads.length_upload_parts(
-        sub.lengths, sub.samples, sub.synonyms, sub.traits)[1]
-    return audit_by_campaign(found)
+    sub = replace(sub, samples=stage(sub.samples, f"{base}/metadata"))
+    im = intermediates(sub)
+    counts = zerofill.complete_count_from(abundance.taxon_totals(im.stage_maxn), zerofill.successful_samples(sub.samples))
+    found = run_checks(sub, im)
+    found["complete_count_rows"] = stage(counts, f"{base}/complete_count")
+    found["complete_length_rows"] = stage(zerofill.complete_length_from(im.kept_lengths, sub.samples), f"{base}/complete_length")
+    found["complete_length_null_number"] = im.kept_lengths.where(F.col("number").isNull())
+    found["count_upload_unknown_family"] = im.count_dropped
+    found["length_upload_unknown_family"] = im.length_dropped
+    return audit_by_campaign(found, campaigns)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quadrat.plans import queries
+from quadrat.plans.audit import CHECK_ORDER
 
 # Checks whose findings belong to one campaign, so a campaign's audit finds exactly its share.
 CAMPAIGN_LOCAL = ("duplicate_samples", "periods_without_end", "wrong_period_length",
@@ -20,11 +21,18 @@ def test_campaign_audit_counts_match_the_whole_table_checks(spark, data_root):
     for name in CAMPAIGN_LOCAL:
         whole = {r["campaignid"]: r["n"] for r in getattr(queries, name)(spark, folder)
                  .groupBy("campaignid").agg(F.count(F.lit(1)).alias("n")).collect()}
-        mine = {c: n for (c, check), n in audit.items() if check == name}
+        mine = {c: n for (c, check), n in audit.items() if check == name and n}
         assert mine == whole, name
     dense = {r["campaignid"]: r["n"] for r in queries.complete_count(spark, folder)
              .groupBy("campaignid").agg(F.count(F.lit(1)).alias("n")).collect()}
-    assert {c: n for (c, check), n in audit.items() if check == "complete_count_rows"} == dense
+    assert {c: n for (c, check), n in audit.items() if check == "complete_count_rows" and n} == dense
+    # Every check is listed: for each campaign, or once if its findings belong to none.
+    campaigns = {r[0] for r in spark.read.parquet(f"{folder}/survey_samples.parquet").select("campaignid").distinct().collect()}
+    listed = {name: {c for c, check in audit if check == name} for name in CHECK_ORDER}
+    assert all(found == {None} or found >= campaigns for found in listed.values()), listed
+    summary = {r["check_name"]: r["n_rows"] for r in queries.audit_summary(spark, folder).collect()}
+    for name in ("synonyms_used", "missing_codes", "unmapped_labels", "lookup_key_conflicts"):
+        assert audit[None, name] > 0 or summary[name] == 0, name
 
 
 def test_staged_intermediates_reload_unchanged(spark, data_root):

@@ -6,6 +6,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quadrat.operators import spatial
 
@@ -23,7 +24,9 @@ def ring(region, pid, corners):
 # Made-up regions: a square, a triangle and a thin strip far to the south.
 POLYGONS = (ring("North", 1, [(115.0, -33.0), (115.5, -33.0), (115.5, -33.5), (115.0, -33.5)])
             + ring("Basin", 2, [(116.0, -33.0), (116.4, -33.2), (116.0, -33.6)])
-            + ring("Deep", 3, [(110.0, -60.0), (111.0, -60.0), (111.0, -60.2), (110.0, -60.2)]))
+            + ring("Deep", 3, [(110.0, -60.0), (111.0, -60.0), (111.0, -60.2), (110.0, -60.2)])
+            + ring("East", 4, [(179.0, -20.0), (179.8, -20.0), (179.8, -20.5), (179.0, -20.5)])
+            + ring("Pole", 5, [(-60.0, 84.0), (-50.0, 84.0), (-50.0, 86.0), (-60.0, 86.0)]))
 
 
 def _vec(lat, lon):
@@ -76,7 +79,7 @@ def brute_force(lat, lon):
 def test_nearest_region_matches_brute_force(spark, first_band):
     rnd = random.Random(7)
     pts = [(115.2, -33.2), (116.1, -33.2), (115.7, -33.25), (110.5, -59.0), (30.0, 10.0),
-           (-170.0, 80.0), (115.5, -33.2)]
+           (-170.0, 80.0), (115.5, -33.2), (-179.9, -20.2), (180.0, -20.1), (-178.0, -21.0), (120.0, 89.5), (-65.0, 85.0), (0.0, 90.0)]
     pts += [(rnd.uniform(105, 125), rnd.uniform(-65, -25)) for _ in range(25)]
     samples = spark.createDataFrame(
         [("C", str(i), lat, lon) for i, (lon, lat) in enumerate(pts)] + [("C", None, None, 1.0)],
@@ -92,6 +95,15 @@ def test_nearest_region_matches_brute_force(spark, first_band):
         assert math.isclose(g[2], d, rel_tol=1e-6, abs_tol=0.5), (lat, lon, g[2], d)
 
 
+def test_points_meet_only_the_edges_near_them(spark):
+    # One latitude band holds an edge at every tenth of a degree round the globe.
+    edges = spark.createDataFrame([("R", i, 0, -180 + i / 10, 10.2, -180 + (i + 0.5) / 10, 10.3, 10.1, 10.4) for i in range(3600)],
+                                  EDGES + ", lat_lo double, lat_hi double")
+    points = spark.createDataFrame([(10.5, -179.95), (10.5, 42.0)], "latitude_dd double, longitude_dd double")
+    met = spatial.near_edges(points, edges, 1.0).where("region IS NOT NULL")
+    assert {r["n"] for r in met.groupBy("longitude_dd").agg(F.count("*").alias("n")).collect()} <= set(range(29, 34))
+
+
 def test_nearest_region_plan_has_no_cross_join(spark):
     samples = spark.createDataFrame([("C", "1", -33.2, 115.2)],
                                     "campaignid string, sample string, latitude_dd double, longitude_dd double")
