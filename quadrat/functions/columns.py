@@ -67,10 +67,6 @@ def clean_rank(c: str, rank: str) -> Column:
     return F.when(missing_name(c), F.lit(fill)).otherwise(F.col(c))
 
 
-def with_pooled_species(df: DataFrame) -> DataFrame:
-    return df.withColumn("species", pool_species("species"))
-
-
 def with_clean_taxa(df: DataFrame) -> DataFrame:
     """Normalise the three taxon ranks (exact, case-sensitive spellings)."""
     return df.withColumns({rank: clean_rank(rank, rank) for rank in TAXON})
@@ -81,10 +77,6 @@ def paste(*parts: str | Column, sep: str = " ") -> Column:
     return F.concat_ws(sep, *[F.coalesce(col(p), F.lit("NA")) for p in parts])
 
 
-def scientific_name() -> Column:
-    return paste(*TAXON)
-
-
 def strict_sum(c: str | Column) -> Column:
     """Sum that is NULL as soon as one input is NULL (aggregate expression)."""
     c = col(c)
@@ -97,15 +89,6 @@ def finite(c: str | Column) -> Column:
     return F.when(~F.isnan(c), c)
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> Column:
-    """Join condition on ``keys`` with NULL equal to NULL."""
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(right[k])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join on shared ``keys`` where NULL matches NULL, keeping one copy of each key.
 

@@ -41,11 +41,6 @@ def apply_synonyms(df: DataFrame, synonyms: DataFrame) -> DataFrame:
     return renamed.select(*df.columns)
 
 
-def merge_renamed(df: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Collapse taxa that renaming made identical, keeping the largest ``value``."""
-    return df.groupBy(*keys).agg(F.max(value).alias(value))
-
-
 def override_genera(df: DataFrame) -> DataFrame:
     """Apply the fixed genus rules: family fixes first, then genus renames."""
     family = F.col("family")

@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import FLAG_YES, SAMPLE_KEY, TAXON, finite, pool_species, with_clean_taxa
+from quadrat.functions.columns import FLAG_YES, TAXON, finite, pool_species, with_clean_taxa
 from quadrat.operators.abundance import ADULT_STAGE, maxn_collapsed_stage, successful_samples
 from quadrat.operators.taxonomy import (apply_synonyms, attach_codes, override_genera,
                                         split_unknown_family, with_scientific)
@@ -94,11 +94,5 @@ def metadata_upload(samples: DataFrame) -> DataFrame:
     return samples.select(*METADATA_UPLOAD_COLUMNS)
 
 
-def upload_sample_keys(count: DataFrame, length: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(campaignid, sample) of the count upload and of the length upload."""
-    return (count.select(*SAMPLE_KEY),
-            length.select("campaignid", F.col("opcode").alias("sample")))
-
-
 __all__ = ["count_upload", "count_upload_parts", "length_upload", "length_upload_parts",
            "metadata_upload", "length_rows", "TAXON"]
