@@ -1,14 +1,14 @@
-"""Main text of web pages by wrappers inferred for each host.
+"""Main text of web pages by wrappers inferred for each template of a host.
 
-Pages of one host come from few templates. Their token streams are aligned one after another
-into a union-free regular expression, the host's wrapper: what only some pages hold becomes an
-optional group, what follows itself becomes a repeated group, and text becomes a slot. Slots
-sum the text that pages put there, so the wrapper shows which element holds the main text.
-That element is then read from each page of the host, without the menus, adverts, forms and
-comments that may stand inside it.
+Pages of one template keep their text in the same place. Their token streams are aligned one
+after another into a union-free regular expression, the template's wrapper: what only some
+pages hold becomes an optional group, what follows itself becomes a repeated group, and text
+becomes a slot. Slots sum the text that pages put there, so the wrapper shows which element
+holds the whole article. That element is then read from each page of the template, without the
+menus, adverts, forms and comments that may stand inside it.
 
-Wrappers merge in any order, so each worker infers one per host from its own pages, and these
-few are merged afterwards.
+Wrappers merge in any order, so each worker infers one per template from its own pages, and
+these few are merged afterwards.
 """
 
 from __future__ import annotations
@@ -28,13 +28,22 @@ from quadrat.llm.common import columns, map_batches, slices, stage
 #: Elements that hold blocks; the others of the second line are blocks of text.
 CONTAINERS = frozenset("body div section article main aside nav header footer form ul ol dl table figure blockquote fieldset details center".split())
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th caption pre address figcaption summary legend hr tbody thead tfoot".split())
-#: Elements that never belong to the main text, and the class, id and role words that mark such elements.
+#: Elements that hold a part of a text, not its frame.
+PARTS = frozenset("blockquote ul ol dl table figure".split())
+#: Elements that never belong to the main text, and the class, id and role names that mark such elements.
 OUTSIDE = frozenset("nav footer aside form fieldset dialog menu".split())
-MARKS = frozenset("""ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu
+MARKS = """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu
 breadcrumb breadcrumbs sidebar complementary footer contentinfo masthead topbar toolbar comment comments disqus reply replies respond cookie
 cookies consent gdpr notice notices alert popup modal dialog overlay newsletter subscribe subscription signup login share sharing social
-related recommended recommendations pagination pager search widget hidden""".split())
-
+related recommended recommendations pagination pager search widget""".split()
+#: Words of place and shape that a mark may be joined with, as in site-footer or comment-list; others, as in no-sidebar, tell of the layout.
+PLACES = """site page main global primary secondary top bottom left right side header inner outer area block box bar list item items link links
+wrap wrapper container section module panel form thread title body text unit slot space post posts article articles stories entry blog button
+buttons""".split()
+#: Elements around the main text, not marked as outside it, that a page's frame consists of.
+HEADERS = frozenset("header banner logo brand branding tagline copyright legal site-header page-header main-header top-header site-title site-info".split())
+
+_MARKED = re.compile(r"(?:(?:{1}|\d\w*)[-_]+)*(?:{0})(?:[-_]+(?:{0}|{1}|\d\w*))*|(?:is-|visually-)?hidden|side-bar".format("|".join(MARKS), "|".join(PLACES)))
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<skip>script|style|noscript|template|textarea|select|button|svg|iframe|object|title)\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
@@ -42,8 +51,8 @@ _TOKEN = re.compile(
     r"|</?[a-z!?][^>]*(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
-#: Hosts that a worker holds wrappers of before it hands them on; partial wrappers of a host that one worker merges.
-_HOSTS, _SALTS = 5000, 32
+#: Templates that a worker holds wrappers of before it hands them on; partial wrappers of a template that one worker merges.
+_TEMPLATES, _SALTS = 5000, 32
 
 
 def _name(tag: str, attributes: str) -> tuple[str, bool]:
@@ -51,7 +60,8 @@ def _name(tag: str, attributes: str) -> tuple[str, bool]:
     if not attributes.strip(" /"):
         return tag, tag in OUTSIDE
     marks = [w for m in _NAMES.finditer(attributes) for w in (m[2] or m[3] or m[4] or "").lower().split()]
-    outside = tag in OUTSIDE or any(part in MARKS for w in marks for part in re.split(r"[-_]+", w)) or bool(_HIDDEN.search(attributes))
+    outside = tag not in ("body", "main", "article") and (
+        tag in OUTSIDE or any(map(_MARKED.fullmatch, marks)) or bool(_HIDDEN.search(attributes)))
     return ".".join([tag, *sorted({re.sub(r"\d+", "0", w) for w in marks})]), outside
 
 
@@ -99,14 +109,48 @@ def events(html: str) -> Iterator[tuple[str, str, bool]]:
         yield "close", name, False
 
 
+def page_events(html: str | None) -> list[tuple[str, str, bool]]:
+    """The events of a page, with what is outside the main text corrected by what the page holds.
+
+    An element that holds most of the text isn't outside it, whatever its marks, unless it is a
+    long comment section or advert beside a short article: a headline or article stands beside
+    it, and it has neither headline nor main element. A header outside articles that has no
+    headline is the site's, so it is outside.
+    """
+    found = list(events(html or ""))
+    size = heads = titles = articles = around = 0  # around: main elements and articles that are open
+    path, closed = [], []
+    for at, (kind, value, flag) in enumerate(found):
+        if kind == "text":
+            size += 0 if flag or value.isspace() else len(value)
+        elif kind == "break":
+            heads += value == "h1"
+            titles += value in ("h1", "h2", "h3")
+        elif kind == "open":
+            tag = value.split(".")[0]
+            header = not around and not HEADERS.isdisjoint(value.split("."))
+            path.append((at, flag or header, flag, size, heads, titles, articles, around))
+            heads += tag == "main"
+            articles += tag == "article"
+            around += tag in ("main", "article")
+        elif path:
+            start, marked, outside, held, inner_heads, inner_titles, inner_articles, around = path.pop()
+            if marked:
+                closed.append((start, outside, size - held, heads - inner_heads, titles - inner_titles, articles - inner_articles, around))
+    for start, outside, held, inner_heads, inner_titles, inner_articles, above in closed:
+        most = 2 * held > size and (inner_heads or heads + articles == inner_articles + above)
+        found[start] = ("open", found[start][1], not most and (outside or not inner_titles))
+    return found
+
+
 # A wrapper node is [name, optional, repeated, outside, characters of text, nodes inside].
 
 
-def page_wrapper(html: str) -> list:
-    """The wrapper of a single page."""
+def page_wrapper(html: str | list) -> list:
+    """The wrapper of a single page, given as HTML or as its events."""
     root = ["", False, False, False, 0, []]
     path = [root]
-    for kind, value, flag in events(html):
+    for kind, value, flag in page_events(html) if isinstance(html, str) else html:
         if kind == "open":
             node = [value, False, False, flag, 0, []]
             path[-1][5].append(node)
@@ -175,85 +219,109 @@ def expression(node: list) -> str:
     return f"{node[0]}({inside})" + "+" * node[2] + "?" * node[1]
 
 
-def main_element(wrapper: list) -> str:
-    """Name of the innermost element that holds most of the host's text outside links; empty if none does."""
-    def held(node: list) -> int:
-        return 0 if node[3] else node[4] + sum(map(held, node[5]))
+def _held(node: list) -> int:
+    """Characters of text in a node, without what is outside the main text."""
+    return 0 if node[3] else node[4] + sum(map(_held, node[5]))
+
 
-    found = wrapper
+def _has(node: list, tags: tuple[str, ...]) -> bool:
+    return node[0].split(".")[0] in tags or any(_has(n, tags) for n in node[5])
+
+
+def template(wrapper: list) -> str:
+    """The names of the elements, from the outermost in, that each hold most of a page's text: pages where they are equal share a template."""
+    names, found = [], wrapper
     while True:
-        inner = max((n for n in found[5] if n[0].split(".")[0] in CONTAINERS), key=held, default=None)
-        # A quote, list or table is part of a text, not its frame.
-        if inner is None or inner[0].split(".")[0] in ("blockquote", "ul", "ol", "dl", "table", "figure") or not held(inner) or held(inner) < 0.6 * held(found):
-            return found[0]
-        if inner[4] and not any(held(n) for n in inner[5]):
-            return found[0]
+        inner = max((n for n in found[5] if n[0].split(".")[0] in CONTAINERS - PARTS), key=_held, default=None)
+        if inner is None or 2 * _held(inner) <= _held(found):
+            return " ".join(names)
+        names.append(inner[0])
         found = inner
 
 
-def main_text(html: str | None, main: str | None) -> str:
-    """The blocks of text inside the elements called ``main``, or of the whole page if it has none."""
-    html = html or ""
-    found = _blocks(html, main) if main else []
-    return "\n\n".join(found or _blocks(html, None))
-
+def main_level(wrapper: list, names: str) -> int:
+    """How many elements of the template ``names`` enclose the whole article, itself included.
 
-def _blocks(html: str, main: str | None) -> list[str]:
-    blocks, run = [], []
-    outside = within = depth = 0  # depth at which an outside and the main element began
-    for kind, value, flag in events(html):
+    Goes further in only while all text beside the next element is outside the main text or in
+    headers, and never into an article.
+    """
+    level, found = 0, [wrapper]
+    for name in names.split():
+        if any(n[0].split(".")[0] == "article" or n[4] for n in found):
+            break
+        inner = [n for f in found for n in f[5] if n[0] == name]
+        titled = any(_has(n, ("h1",)) for n in inner)
+        if not all(_is_header(n, titled) for f in found for n in f[5] if n[0] != name and _held(n)):
+            break
+        level, found = level + 1, inner
+    return level
+
+
+def _is_header(node: list, titled: bool) -> bool:
+    """Whether a node is the site's header; one with a headline is the article's own, unless that is ``titled`` itself."""
+    return titled and not HEADERS.isdisjoint(node[0].split(".")) and _has(node, ("h1",))
+
+
+def text_blocks(found: list, names: str) -> list[tuple[int, str]]:
+    """The blocks of text in a page's events, each with the number of elements of the template ``names`` around it."""
+    blocks, run, path = [], [], names.split()
+    outside = level = depth = 0  # depth at which an outside element began
+    for kind, value, flag in [*found, ("break", "", False)]:
         if kind == "text":
-            if not outside and (within or main is None):
+            if not outside:
                 run.append(unescape(value))
             continue
         if run:
-            blocks.append(" ".join("".join(run).split()))
+            block = " ".join("".join(run).split())
+            if block:
+                blocks.append((level, block))
             run = []
         if kind == "open":
+            if flag and not outside:
+                outside = depth + 1
+            elif level == depth < len(path) and value == path[depth]:
+                level += 1
             depth += 1
-            if value == main and not within and not outside:
-                within = depth
-            elif flag and not outside:
-                outside = depth
         elif kind == "close":
-            outside, within = outside * (outside != depth), within * (within != depth)
+            outside, level = outside * (outside != depth), min(level, depth - 1)
             depth -= 1
-    if run:
-        blocks.append(" ".join("".join(run).split()))
-    return [block for block in blocks if block]
+    return blocks
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host: columns host, wrapper (JSON), main (its main element)."""
-    def handed_on(held: dict[str, list]) -> pa.RecordBatch:
+    """One wrapper per template of a host: columns host, template, wrapper (JSON), main (the level of its main element)."""
+    def handed_on(held: dict[tuple[str, str], list]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pydict({
-            "host": pa.array(held, pa.string()), "worker": pa.array([TaskContext.get().partitionId() % _SALTS] * len(held), pa.int32()),
-            "wrapper": pa.array(map(json.dumps, held.values()), pa.string()), "main": pa.array(map(main_element, held.values()), pa.string())})
-
-    def gather(rows: Iterable[tuple[str, list]], most: int | None) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list] = {}
-        for host, wrapper in rows:
-            if host in held:
-                merge(held[host], wrapper)
+            "host": pa.array([host for host, _ in held], pa.string()), "template": pa.array([names for _, names in held], pa.string()),
+            "worker": pa.array([TaskContext.get().partitionId() % _SALTS] * len(held), pa.int32()),
+            "wrapper": pa.array(map(json.dumps, held.values()), pa.string()),
+            "main": pa.array([main_level(wrapper, names) for (_, names), wrapper in held.items()], pa.int32())})
+
+    def gather(rows: Iterable[tuple[str, str, list]], most: int | None) -> Iterator[pa.RecordBatch]:
+        held: dict[tuple[str, str], list] = {}
+        for *key, wrapper in rows:
+            key = tuple(key)
+            if key in held:
+                merge(held[key], wrapper)
                 continue
             if most and len(held) == most:
                 yield handed_on(held)
                 held.clear()
-            held[host] = wrapper
+            held[key] = wrapper
         yield handed_on(held)
 
     def infer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return gather(((host, page_wrapper(html)) for b in slices(batches)
-                       for host, html in zip(b["host"].to_pylist(), b["html"].to_pylist(), strict=True)), _HOSTS)
+        return gather(((host, template(wrapper), wrapper) for b in slices(batches)
+                       for host, wrapper in zip(b["host"].to_pylist(), map(page_wrapper, b["html"].to_pylist()), strict=True)), _TEMPLATES)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return gather(((host, json.loads(wrapper)) for b in slices(batches)
-                       for host, wrapper in zip(b["host"].to_pylist(), b["wrapper"].to_pylist(), strict=True)), None)
+        return gather(((host, names, json.loads(wrapper)) for b in slices(batches)
+                       for host, names, wrapper in zip(*(b[c].to_pylist() for c in ("host", "template", "wrapper")), strict=True)), None)
 
-    schema = "host string, worker int, wrapper string, main string"
+    schema = "host string, template string, worker int, wrapper string, main int"
     partial = map_batches(pages.where("html <> ''").select("host", "html"), infer, schema)
-    merged = map_batches(partial.repartition("host", "worker"), combine, schema)
-    return map_batches(merged.repartition("host"), combine, schema).select("host", "wrapper", "main")
+    merged = map_batches(partial.repartition("host", "template", "worker"), combine, schema)
+    return map_batches(merged.repartition("host", "template"), combine, schema).select("host", "template", "wrapper", "main")
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -261,16 +329,24 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Returns page_id, url and text: its blocks in page order, joined by two line breaks, with
     character references decoded and white space in a block turned into single spaces. A null
-    or empty page has an empty text; pages without a host share one wrapper.
+    or empty page has an empty text; pages without a host count as one host's.
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"://([^/?#]*)", 1), F.lit("")))
     hosted = columns(pages, page_id="long", url="string", html="string").withColumn("host", host)
-    mains = stage(infer_wrappers(hosted), "wrappers").select(F.col("host").alias("of"), "main")
+    mains = stage(infer_wrappers(hosted), "wrappers").select(F.col("host").alias("of"), F.col("template").alias("like"), "main")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches):
-            texts = [main_text(*row) for row in zip(b["html"].to_pylist(), b["main"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_pydict({"page_id": b["page_id"], "url": b["url"], "text": pa.array(texts, pa.string())})
-
-    joined = hosted.join(mains, hosted["host"] == mains["of"], "left").select("page_id", "url", "html", "main")
-    return map_batches(joined, read, "page_id long, url string, text string")
+            templates, blocks = [], []
+            for html in b["html"].to_pylist():
+                found = page_events(html)
+                templates.append(template(page_wrapper(found)))
+                blocks.append(text_blocks(found, templates[-1]))
+            yield pa.RecordBatch.from_pydict({
+                "page_id": b["page_id"], "url": b["url"], "host": b["host"], "template": pa.array(templates, pa.string()),
+                "blocks": pa.array(blocks, pa.list_(pa.struct([("level", pa.int32()), ("block", pa.string())])))})
+
+    texts = map_batches(hosted, read, "page_id long, url string, host string, template string, blocks array<struct<level: int, block: string>>")
+    joined = texts.join(mains, (texts["host"] == mains["of"]) & (texts["template"] == mains["like"]), "left")
+    inside = F.filter("blocks", lambda b: b["level"] >= F.coalesce("main", F.lit(0)))
+    return joined.select("page_id", "url", F.array_join(F.transform(inside, lambda b: b["block"]), "\n\n").alias("text"))

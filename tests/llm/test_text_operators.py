@@ -344,6 +344,27 @@ def test_main_text_of_templates(spark):
     assert html_text.extract(pages.limit(0)).isEmpty()
 
 
+def texts_of(spark, rows):
+    pages = spark.createDataFrame([(k, f"http://one.example/{k}", html) for k, html in enumerate(rows)], "page_id long, url string, html string")
+    return [r.text for r in html_text.extract(pages).orderBy("page_id").collect()]
+
+
+def test_main_text_keeps_what_surrounds_an_inner_element(spark):
+    # Made-up articles with title, lead and end outside the body, and another template with a small element of the same name.
+    inner = [page(k, f'<article><h1>Title {k}</h1><p>Lead {k}</p><div class="body"><p>{prose(k, 90)}</p></div><p>End {k}</p></article>') for k in range(8)]
+    other = [page(k, f'<div class="post"><header><h1>Title {k}</h1></header><div class="text"><p>{prose(k, 90)}</p></div></div><article><p>Short {k}</p></article>') for k in range(3)]
+    assert texts_of(spark, inner + other) == [f"Title {k}\n\nLead {k}\n\n{prose(k, 90)}\n\nEnd {k}" for k in range(8)] + [
+        f"Title {k}\n\n{prose(k, 90)}\n\nShort {k}" for k in range(3)]
+
+
+def test_layout_classes_do_not_hide_the_text(spark):
+    text = prose(1, 60)
+    rows = [page(1, f"<p>{text}</p>").replace("<body>", '<body class="no-sidebar comments-open sidebar">'), page(2, f'<main class="has-sidebar"><p>{text}</p></main>'),
+            page(3, f'<article class="overflow-hidden widget"><p>{text}</p></article>'), page(4, f'<div class="right-sidebar"><h1>H</h1><p>{text}</p></div>'),
+            page(5, f'<article><p>Short</p></article><div class="comment-list"><p>{text}</p></div>'), page(6, f'<div class="with-sidebar"><p>{text}</p><p class="site-notice">N</p></div>')]
+    assert texts_of(spark, rows) == [text, text, text, f"H\n\n{text}", "Short", text]
+
+
 def test_wrappers_hold_optional_and_repeated_groups():
     wrapper = html_text.page_wrapper("<body><h1>a</h1><p>b<p>c</body>")
     html_text.merge(wrapper, html_text.page_wrapper("<body><h1>a</h1><div>x</div><p>b</p></body>"))
