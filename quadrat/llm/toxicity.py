@@ -3,12 +3,13 @@
 Three steps follow each other as transducers. The first turns each word into the symbol of its
 class: insult, threat, target, negation, reported speech, clause end or other. The second reads
 a clause's symbols and finds patterns: an insult aimed at a target, a negated one, one in
-reported speech, a plain one, a threat against a target. The third weighs the patterns of all
+reported speech, a plain one, an announced threat against a target. The third weighs the patterns of all
 clauses into a score from 0 to 1.
 
 Insults differ by language and time, so they are learned from labelled texts, as whole words
 and as word beginnings that stand for all their endings; so are the weights. The small classes
-of function words are fixed.
+of function words and the verbs of threats are fixed. A threat counts by itself where the
+labelled texts hold too few to learn its weight from.
 """
 
 from __future__ import annotations
@@ -33,19 +34,36 @@ SAMPLE = 20_000
 
 #: Word classes of the grammar in English, German, French and Spanish.
 TARGETS = "you your yours he she him her they them these those du dich dir ihr euch sie er tu te toi vous il elle ils elles usted ustedes él ella ellos ellas ti"
-NEGATIONS = "not no never nobody isn aren wasn nicht kein keine keinen nie niemals pas jamais aucun aucune nunca jamás ningún ninguna"
+#: Targets that stand before the verb.
+OBJECTS = "dich dir euch sie ihn ihm te vous os"
+NEGATIONS = "not no never nobody isn aren wasn don won wouldn couldn didn nicht kein keine keinen nie niemals pas jamais aucun aucune nunca jamás ningún ninguna"
 REPORTS = "said says say wrote called quoted claimed sagte sagt schrieb nannte dit disait écrit appelé dijo dice escribió llamó"
-THREATS = "kill hurt beat shoot stab destroy umbringen töten schlagen verletzen tuer frapper détruire matar golpear destruir"
+#: Who or what announces a deed: the speaker or a verb of the future. "Killed him" or "can kill you" alone is no threat.
+SPEAKERS = "i we will ll gonna going ich wir werde werden wird je nous vais va vont allons yo nosotros voy vamos van"
+THREATS = """kill killing hurt hurting beat beating shoot shooting stab stabbing destroy destroying murder
+umbringen umzubringen töten töte tötet schlagen schlage verletzen verletze erschießen erschieße erstechen ersteche zerstören zerstöre
+tuer tue tuons frapper frappe frappons détruire détruis détruisons matar golpear destruir"""
+#: Verbs whose form names the speaker, and those that end in their target.
+ANNOUNCED = "tuerai tuerons frapperai frapperons détruirai détruirons mato mataré mataremos golpeo golpearé golpearemos destruyo destruiré destruiremos"
+AIMED = " ".join(verb + target for verb in ("matar", "golpear", "destruir") for target in ("te", "os", "lo", "la", "los", "las", "le", "les"))
 
 _TOKEN = re.compile(r"\w+|[.!?;:\n\"“”«»]")
-_SYMBOLS = {w: s for s, words in (("Y", TARGETS), ("N", NEGATIONS), ("R", REPORTS), ("T", THREATS)) for w in words.split()}
+_SYMBOLS = {w: s for s, words in (
+    ("Y", TARGETS), ("O", OBJECTS), ("N", NEGATIONS), ("R", REPORTS), ("S", SPEAKERS), ("T", THREATS), ("F", ANNOUNCED), ("K", AIMED),
+    ("B", "bring bringe bringen"), ("U", "um"), ("V", "vor")) for w in words.split()}
 _SYMBOLS |= dict.fromkeys(".!?;:\n", "|") | dict.fromkeys("\"“”«»", "R")
 #: Patterns over a clause's symbols, the first that fits an insult or threat counts.
 _PATTERNS = re.compile(
-    r"(?P<reported>R[^|IR]{0,6}I)|(?P<negated>N[^|IN]{0,2}I)|(?P<aimed>Y[^|IYNR]{0,3}I|I[^|IYNR]{0,3}Y)|(?P<plain>I)|(?P<threat>T[^|TYI]{0,4}Y)")
+    r"(?P<reported>R[^|IR]{0,6}I)|(?P<negated>N[^|IN]{0,2}I)|(?P<aimed>[YO][^|IYONR]{0,3}I|I[^|IYONR]{0,3}[YO])|(?P<plain>I)"
+    # I will kill you; ich werde dich töten, je vais te tuer; te voy a matar; te mataré; voy a matarte; ich bringe dich um.
+    r"|N(?:[^|IN]{0,3}[FK]|O[^|IN]{0,3}T)"  # a negated threat counts as nothing
+    r"|(?P<threat>(?:S[^|TFKNI]{0,5}T[^|TFKNYOI]{0,4}[YO]|S[^|TFKNI]{0,3}O[^|TFKNI]{0,4}T|O[^|TFKNI]{0,2}S[^|TFKNI]{0,4}T|O[^|TFKNI]{0,1}F|F[^|TFKNYOI]{0,2}[YO]"
+    r"|S[^|TFKNI]{0,4}K|S[^|BNI]{0,2}B[^|NI]{0,2}[YO][^|NI]{0,3}U|O[^|BNI]{0,2}B[^|NI]{0,2}S[^|NI]{0,3}U)(?![^|]{0,2}[NV]))")
 PATTERNS = tuple(_PATTERNS.groupindex)
 #: Lengths of the word beginnings that may stand for all their endings.
 _STEMS = (4, 5, 6)
+#: Labelled texts with a threat from which on its weight is learned.
+_LEARNED = 10
 
 
 @dataclass
@@ -73,7 +91,7 @@ class Grammar:
     def features(self, text: str | None) -> np.ndarray:
         """How often each pattern occurs in the text's clauses, on a log scale."""
         symbols = "".join(map(self.symbol, _TOKEN.findall((text or "").lower())))
-        if "I" not in symbols and "T" not in symbols:
+        if not any(c in symbols for c in "ITFKB"):
             return np.zeros(len(PATTERNS))
         counts = Counter(match.lastgroup for match in _PATTERNS.finditer(symbols))
         return np.log1p([counts[name] for name in PATTERNS])
@@ -99,7 +117,8 @@ def fit(rows: list[tuple[str | None, int]]) -> Grammar:
     texts = list(distinct.values())
     total, toxic_texts = len(texts), sum(toxic for _, toxic in texts)
     if not 0 < toxic_texts < total:
-        return Grammar(frozenset(), np.zeros(len(PATTERNS)), -4.0 if not toxic_texts else 4.0)
+        bias = -4.0 if not toxic_texts else 4.0
+        return Grammar(frozenset(), _with_threats(np.zeros(len(PATTERNS)), bias), bias)
     share, seen, seen_toxic = toxic_texts / total, Counter(), Counter()
     for text, toxic in texts:
         terms = _terms(text)
@@ -118,9 +137,18 @@ def fit(rows: list[tuple[str | None, int]]) -> Grammar:
     x = np.array([grammar.features(text) for text, _ in texts])
     y = np.array([toxic for _, toxic in texts], float)
     grammar.weights, grammar.bias = _logistic(x, y)
+    if np.count_nonzero(x[:, PATTERNS.index("threat")]) < _LEARNED:
+        grammar.weights = _with_threats(grammar.weights, grammar.bias)
     return grammar
 
 
+def _with_threats(weights: np.ndarray, bias: float) -> np.ndarray:
+    """The weights, with that of threats such that a single one makes a text toxic."""
+    weights = weights.copy()
+    weights[PATTERNS.index("threat")] = max(0, 1 - bias) / math.log(2)
+    return weights
+
+
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> tuple[np.ndarray, float]:
     """Weights and bias of a ridge-penalised logistic regression, by Newton's method."""
     x, w = np.column_stack([x, np.ones(len(x))]), np.zeros(x.shape[1] + 1)

@@ -214,6 +214,17 @@ def test_clause_patterns_are_told_apart():
     assert not grammar.features("you. A day").any() and grammar.features("not now. zblorg").argmax() == toxicity.PATTERNS.index("plain")
 
 
+def test_threats_count_in_each_language():
+    # Made-up threats; the labelled texts hold a made-up insult and no threat.
+    grammar = toxicity.fit([(prose(k, 40) + " zblorg" * (k % 4 == 0), int(k % 4 == 0)) for k in range(200)])
+    for text in ("I will kill you", "We're going to hurt them", "Ich werde dich töten", "ich töte dich", "Ich bringe dich um!", "Je vais te tuer", "je te tue", "je te tuerai",
+                 "Te voy a matar", "te mataré", "voy a matarte"):
+        assert grammar.score(f"{prose(1, 30)}. {text}. {prose(2, 30)}") >= 0.5, text
+    for text in ("I won't hurt you", "Ich werde dich nicht töten", "ich töte dich nicht", "Ich schlage dir etwas vor", "je ne vais pas te tuer", "no te voy a matar",
+                 "I think you should kill the process", "Smoking can kill you"):
+        assert grammar.score(text) < 0.5, text
+
+
 def test_toxicity_of_odd_rows(spark, docs):
     grammar = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"), F.lit(True))
     scored = toxicity.score(docs, grammar)
