@@ -307,6 +307,26 @@ def test_license_texts_and_notices(spark):
     assert {(r.doc_id, r.license_id, r.line) for r in found.collect()} == {(1, "MIT", 0), (2, "Apache-2.0", 2), (7, "MIT", 0)}
 
 
+def test_entire_licenses_and_headers_of_several_lines(spark):
+    clauses = ("Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+               "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation "
+               "and/or other materials provided with the distribution.",
+               "Neither the name of Some Person nor the names of its contributors may be used to endorse or promote products derived from this software without specific "
+               "prior written permission.")
+    rest = ("THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED "
+            "WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY "
+            "DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF "
+            "USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING "
+            "NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.")
+    allowed = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"
+    bsd3 = "\n\n".join(["BSD 3-Clause License", "Copyright (c) 2020, Some Person", allowed, *(f"{k}. {c}" for k, c in enumerate(clauses, 1)), rest])
+    bsd2 = "\n".join([allowed, *(f"* {c}" for c in clauses[:2]), rest])
+    header = ("# Made by hand\n#\n# Licensed under the Apache License, Version 2.0 (the \"License\");\n# you may not use this file except in compliance with the License.\n"
+              "# You may obtain a copy of the License at\n#\n#     http://www.apache.org/licenses/LICENSE-2.0\n#\nimport os\n")
+    found = licenses.find_licenses(table(spark, [(1, bsd3), (2, bsd2), (3, header)]), licenses.known_licenses(spark))
+    assert sorted((r.doc_id, r.license_id, r.line) for r in found.collect()) == [(1, "BSD-3-Clause", 0), (2, "BSD-2-Clause", 0), (3, "Apache-2.0", 3)]
+
+
 def test_licenses_in_odd_rows(spark, docs):
     assert licenses.find_licenses(docs, licenses.known_licenses(spark)).isEmpty()
 
