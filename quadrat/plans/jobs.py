@@ -8,6 +8,7 @@ uploads and counted in the report; no finding stops a job.
 Run one from the command line::
 
     python -m quadrat.plans.jobs synthesis <tables-folder> <output-folder> [name]
+    python -m quadrat.plans.jobs ingest <exports-folder> <tables-folder> [habitat=<labels.csv> relief=<labels.csv> ...]
 
 with ``ingest``, ``synthesis``, ``labels``, ``habitat``, ``habitat-summary``, ``legacy`` or ``audit``.
 """
@@ -147,13 +148,21 @@ def audit_job(spark: SparkSession, tables: str, folder: str) -> DataFrame:
                    for name, df in found.items()])
 
 
-def ingest_exports(spark: SparkSession, exports_folder: str, folder: str) -> DataFrame:
-    """The survey tables that every named query reads, from a folder of campaign exports."""
+def ingest_exports(spark: SparkSession, exports_folder: str, folder: str,
+                   labels: list[tuple[str, str]] | None = None) -> DataFrame:
+    """The survey tables that campaign exports hold, from a folder of them.
+
+    ``labels`` are the seabed label exports, each as its layer (``habitat`` or
+    ``relief``, which the files don't name) and its path; they become ``seabed_points``.
+    """
     readers = {"survey_samples": exports.read_metadata, "frame_points": exports.read_points,
                "stereo_lengths": exports.read_lengths, "video_periods": exports.read_periods}
+    tables = {table: reader(spark, exports_folder) for table, reader in readers.items()}
+    if labels:
+        tables["seabed_points"] = _union([exports.as_table(exports.read_label_export(spark, path, layer=layer), exports.SEABED_COLUMNS)
+                                          for layer, path in labels])
     report = []
-    for table, reader in readers.items():
-        df = reader(spark, exports_folder)
+    for table, df in tables.items():
         if df is not None:
             path = f"{folder.rstrip('/')}/{table}.parquet"
             df.write.mode("overwrite").parquet(path)
@@ -181,7 +190,10 @@ def main(argv: list[str]) -> None:
     from quadrat.session import build_session
     spark = build_session(app_name=f"quadrat-{argv[0]}")
     job = JOBS[argv[0]]
-    report = job(spark, *argv[1:4]) if argv[0] == "synthesis" else job(spark, argv[1], argv[2])
+    if argv[0] == "ingest":
+        report = job(spark, argv[1], argv[2], [tuple(label.split("=", 1)) for label in argv[3:]])
+    else:
+        report = job(spark, *argv[1:4]) if argv[0] == "synthesis" else job(spark, argv[1], argv[2])
     report.show(200, truncate=False)
 
 

@@ -236,6 +236,8 @@ LABEL_EXPORT_ALIASES = {
 # Columns that resolving labels needs.
 LABEL_COLUMNS = {"point_id": "long", "view": "string", "label_uuid": "string", "label_lineage_names": "string",
                  "relief_annotated": "string"}
+SEABED_COLUMNS = {"point_id": "long", "campaignid": "string", "sample": "string"} | {
+    name: kind for name, kind in LABEL_COLUMNS.items() if name != "point_id"}
 LAYER_MARKS = {"habitat": "no", "relief": "yes"}
 
 

@@ -108,6 +108,17 @@ def test_points_and_periods_exports_are_typed_and_renamed(spark, tmp_path):
     assert dict(periods.dtypes)["has_end"] == "int"
 
 
+def test_ingest_job_writes_seabed_points_of_both_layers(spark, tmp_path):
+    # Made-up label exports, one a layer.
+    head = "point.id,point.media.deployment.campaign.name,point.media.deployment.key,label.uuid,label.lineage_names\n"
+    write(tmp_path / "a.csv", head + "1,C1,S1,u1,Biota > Kelp\n")
+    write(tmp_path / "b.csv", head + "2,C1,S1,u2,Relief > 1\n")
+    (tmp_path / "raw").mkdir()
+    jobs.ingest_exports(spark, str(tmp_path / "raw"), str(tmp_path / "tables"), [("habitat", str(tmp_path / "a.csv")), ("relief", str(tmp_path / "b.csv"))])
+    points = spark.read.parquet(str(tmp_path / "tables" / "seabed_points.parquet"))
+    assert rows_of(points.select("point_id", "campaignid", "sample", "label_uuid", "relief_annotated")) == [(1, "C1", "S1", "u1", "no"), (2, "C1", "S1", "u2", "yes")]
+
+
 def test_ingest_job_reads_both_methods_into_survey_tables(spark, tmp_path):
     # Made-up rows under the annotation tool's own headers; one recording holds two drop-camera deployments.
     raw, boss, bruv = tmp_path / "raw", "2021-03_Bay_BOSS", "2024-04_Bay_stereo-BRUVs"
