@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -68,3 +68,10 @@ def columns(df: DataFrame, **types: str) -> DataFrame:
         (df[f"`{name}`"] if name in present else F.lit(None)).cast(kind).alias(name)
         for name, kind in types.items()
     ])
+
+
+def id_range(df: DataFrame, column: str, parts: int) -> Column:
+    """The number of each row's range of ``column``, from 0; ``parts`` ranges hold about equally many rows, nulls the first."""
+    bounds = df.approxQuantile(column, [k / parts for k in range(1, parts)], 0.1 / parts)
+    return F.aggregate(F.array(*map(F.lit, bounds)).cast("array<double>"), F.lit(0),
+                       lambda n, bound: n + (F.coalesce(column, F.lit(-(1 << 63))) > bound).cast("int"))

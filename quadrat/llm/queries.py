@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.llm import (decontaminate, html_text, language, licenses, packing, quality, simhash, token_files,
-                         toxicity, url_filter)
+from quadrat.llm import (decontaminate, html_text, language, lexical_search, licenses, packing, quality, simhash,
+                         term_fingerprints, token_files, toxicity, url_filter, whitening)
 from quadrat.llm.common import stage
 from quadrat.session import run_folder
 from quadrat.sources.tables import read_table
@@ -91,6 +91,24 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.find_licenses(read_table(spark, folder, "documents"), licenses.known_licenses(spark))
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's projections on the 16 main axes of all embeddings, scaled to unit variance."""
+    table = read_table(spark, folder, "embeddings")
+    # Whole numbers, so that sums over all rows are exact; a vector with a null among them is left out.
+    whole = F.transform(F.col("embedding").cast("array<double>"), lambda c: F.when(F.abs(c) < float("inf"), F.floor(64 * c) + 1_000_000))
+    return whitening.whiten(table.select("vec_id", whole.alias("x")))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that best match each benchmark item's words."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, with their likeness."""
+    return term_fingerprints.edited_copies(read_table(spark, folder, "documents"))
+
+
 # Stages of a corpus pipeline: (spark, docs, folder of tables) -> what is kept of docs.
 
 

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quadrat.llm.common import columns, map_batches, slices, stage
+from quadrat.llm.common import columns, id_range, map_batches, slices, stage
 from quadrat.llm.token_ids import token_ids
 
 #: Byte counts of the four values that a control byte describes.
@@ -101,8 +101,7 @@ def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int
 
     # Ranges of doc_id of about equal size, one for each part.
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bounds = tokens.where("ids IS NOT NULL").approxQuantile("doc_id", [k / parts for k in range(1, parts)], 0.1 / parts)
-    part = F.aggregate(F.array(*map(F.lit, bounds)), F.lit(0), lambda n, bound: n + (F.coalesce("doc_id", F.lit(-(1 << 63))) > bound).cast("int"))
+    part = id_range(tokens.where("ids IS NOT NULL"), "doc_id", parts)
     columns_written = "n_tokens long, control binary, data binary"
     small = map_batches(tokens.where("ids IS NOT NULL").select("doc_id", "ids"), shrink, f"doc_id long, {columns_written}")
     ordered = small.repartitionById(parts, part).sortWithinPartitions("doc_id")
