@@ -10,21 +10,20 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable
 from functools import lru_cache
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 
-#: White space other than a single space or line breaks between printed characters; also the marks used here.
-_UNSAFE = re.compile(r"[\1\t\r\f\v\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\0]")
+#: White space other than a single space or line breaks between printed characters; also the mark used here.
+_UNSAFE = re.compile(r"[\t\r\f\v\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\0]")
 _RUNS = ("  ", " \n", "\n ")
 #: A word and the marks or line break after it, which are always encoded apart. Only letters that
 #: stay single letters when a tokenizer lower-cases or recomposes them.
-_WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-įı-ɏА-Яа-я]+)([!-/:-@\[-`{-~]+\n?|\n)")
-#: Stands between pieces that are encoded together; no piece holds it.
-_BETWEEN = " \1"
-_MEMORY = 900_000
+_WORD_AND_MARKS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-įı-ɏА-Яа-я]+)([!-/:-@\[-`{-~]+\n?|\n)?")
+_MEMORY = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -33,48 +32,56 @@ def token_ids(path: str) -> TokenIds:
     return TokenIds(path)
 
 
-class TokenIds:
-    """Encodes texts to ids; special-token strings inside a text are ordinary text."""
+class TokenIds(dict[str, bytes]):
+    """Encodes texts to ids; special-token strings inside a text are ordinary text.
+
+    As a dictionary it holds the ids of pieces of text met so far, and finds those of a new one.
+    """
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[str, bytes] = {}
-        self._between = self._tokenizer.encode(_BETWEEN, add_special_tokens=False).ids
+        self._model = self._tokenizer.model
+        #: What the model sees of the space before a word, and whether it sees capitals.
+        self._space, self._capitals = "".join(self._parts(" a"))[:-1], self._parts("A") == ["A"]
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
+        if len(self) > _MEMORY:
+            # Frequent words were met early, so the later half goes.
+            for piece in list(islice(self, _MEMORY // 2, None)):
+                del self[piece]
         pieces = [_cut(text or "") for text in texts]
-        if len(self._known) > _MEMORY:
-            self._known.clear()
-        self._learn(set(chain.from_iterable(p for p in pieces if len(p) > 1)).difference(self._known))
-        known = self._known.__getitem__
-        return [b"".join(map(known, p)) if len(p) > 1 else self.whole(p[0]) for p in pieces]
+        return [b"".join(map(self.__getitem__, p)) if len(p) > 1 else self.whole(p[0]) for p in pieces]
 
     def whole(self, text: str) -> bytes:
         """The ids of one text, encoded in one piece."""
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _learn(self, new: set[str]) -> None:
-        """Remember the ids of new pieces; of a word with marks, those of the word and of the marks."""
-        known = self._known
-        marked = [match.groups() for match in map(_WORD_AND_MARKS.fullmatch, new) if match]
-        new = new.difference(map("".join, marked)).union(chain.from_iterable(marked)).difference(known)
-        joined = [piece for piece in new if piece[0] == " " or piece[0].isalpha()]
-        for piece in new.difference(joined):
-            known[piece] = self.whole(piece)
-        width = 4 * len(self._between)
-        for low in range(0, len(joined), 512):
-            # Many pieces are encoded as one string; the mark between them shows where each one's ids end.
-            part = joined[low : low + 512]
-            ids = np.array(self._tokenizer.encode_batch_fast([_BETWEEN.join(part)], add_special_tokens=False)[0].ids, "<u4")
-            after = (4 * np.flatnonzero(ids == self._between[-1]) + 4).tolist()
-            ids = ids.tobytes()
-            known.update((piece, ids[a : b - width]) for piece, a, b in zip(part, [0, *after], [*after, len(ids) + width], strict=True))
-        known.update((word + marks, known[word] + known[marks]) for word, marks in marked)
+    def __missing__(self, piece: str) -> bytes:
+        match = _WORD_AND_MARKS.fullmatch(piece)
+        if match is None:
+            ids = self.whole(piece)
+        elif match[2]:
+            ids = self[match[1]] + self[match[2]]
+        else:
+            # Past the tokenizer's bookkeeping of positions, which takes longer than finding a word's ids.
+            if piece.isascii():
+                parts = [(piece if self._capitals else piece.lower()).replace(" ", self._space)]
+            else:
+                parts = self._parts(piece)
+            ids = array("I", [token.id for part in parts for token in self._model.tokenize(part)]).tobytes()
+        self[piece] = ids
+        return ids
+
+    def _parts(self, text: str) -> list[str]:
+        """The strings that the tokenizer hands to its model."""
+        normalizer = self._tokenizer.normalizer
+        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
 
 
 def _cut(text: str) -> list[str]:
