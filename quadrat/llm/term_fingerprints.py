@@ -20,54 +20,54 @@ IDF_BAND = (3.0, 10.0)
 SUBSETS = tuple((number, 2 ** (2 + number // 4)) for number in range(32))
 
 
+#: Ends every list of terms, so that a document without any term of the lexicon still counts.
+_END = 0
+
+
 def terms(text: Column) -> Column:
-    """Hashes of the distinct words (runs of letters and digits, in lower case) of a text."""
+    """The distinct words (runs of letters and digits, in lower case) of a text, as 32-bit hashes."""
     words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+")
-    return F.array_remove(F.array_distinct(F.transform(words, lambda word: F.xxhash64(word))), F.xxhash64(F.lit("")))
+    return F.array_remove(F.array_distinct(F.transform(words, lambda word: F.hash(word))), F.hash(F.lit("")))
 
 
-def lexicon(term_lists: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """Terms of ``term_lists`` (terms: distinct ones of each document) within the band: columns term, mark.
+def lexicon(texts: DataFrame, band: tuple[float, float] = IDF_BAND) -> DataFrame:
+    """The terms of ``texts`` (text) within the band: column term.
 
-    The mark's upper half has a bit for each subset that holds the term, its lower half is a hash
-    of it. The band's upper end bounds the lexicon: at 10, it has at most 1024 times as many terms
-    as an average document.
+    The band's upper end bounds the lexicon: at 10, it has at most 1024 times as many terms as an
+    average document.
     """
-    n_docs = term_lists.count()
-    known = term_lists.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias("df"))
-    bits = [F.when(F.pmod(F.xxhash64("term", F.lit(number)), F.lit(size)) == 0, 1 << number).otherwise(0) for number, size in SUBSETS]
-    members = bits[0].cast("long")
-    for bit in bits[1:]:
-        members = members.bitwiseOR(bit.cast("long"))
-    return known.where(F.log2(F.lit(n_docs) / F.col("df")).between(*band)).select(
-        "term", F.shiftleft(members, 32).bitwiseOR(F.col("term").bitwiseAND(F.lit(0xFFFFFFFF))).alias("mark"))
+    n_docs = texts.count()
+    known = texts.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("df"))
+    return known.where(F.log2(F.lit(n_docs) / F.col("df")).between(*band)).select("term")
 
 
-def _hashes(marks: Column, digest: Column) -> Column:
+def _hashes(ordered: Column, digest: Column) -> Column:
     """One hash per subset of a document's sorted terms, null for those it has no term in; a document
     without any term of the lexicon is told by its whole text."""
-    ordered = F.sort_array(marks)
-    found = []
-    for number, _ in SUBSETS:
-        held = F.filter(ordered, lambda mark: F.getbit(mark, F.lit(32 + number)) == 1)
-        found.append(F.when(F.size(held) > 0, F.hash(held)).when(F.size(marks) == 0, digest))
-    return F.array(*found)
+    hashes = []
+    for number, size in SUBSETS:
+        held = F.aggregate(ordered, F.lit(0), lambda so_far, term: F.when(
+            F.hash(term, F.lit(number)).bitwiseAND(size - 1) == 0, F.hash(so_far, term)).otherwise(so_far))
+        hashes.append(F.when(F.size(ordered) == 0, digest).when(held != 0, held))
+    return F.array(*hashes)
 
 
-def fingerprint(texts: DataFrame, words: DataFrame, lists: dict[str, str]) -> DataFrame:
+def fingerprint(texts: DataFrame, words: DataFrame, **names: str) -> DataFrame:
     """``texts`` with fingerprints by the lexicon ``words``: an array of hashes, one per subset.
 
-    ``texts`` has a unique ``key``; ``lists`` maps each column that holds a text's :func:`terms` to
-    the name of its fingerprint. The text's own hash is in the column ``<name>_text``.
+    ``texts`` has a unique ``key``; ``names`` maps each fingerprint's name to the column that holds its text.
     """
-    held = F.array(*[F.struct(F.lit(name).alias("name"), F.col(column).alias("terms")) for column, name in lists.items()])
-    each = texts.select("key", F.explode(held).alias("list")).select("key", "list.name", F.explode("list.terms").alias("term"))
-    # Spark broadcasts the lexicon if it is small enough, and joins by shuffling otherwise.
-    marks = each.join(words, "term").groupBy("key").agg(*[
-        F.collect_list(F.when(F.col("name") == name, F.col("mark"))).alias(f"_{name}") for name in lists.values()])
-    joined, none = texts.drop(*lists).join(marks, "key", "left"), F.array().cast("array<bigint>")
-    return joined.withColumns({name: _hashes(F.coalesce(f"_{name}", none), F.col(f"{name}_text")) for name in lists.values()}).drop(
-        *[f"_{name}" for name in lists.values()], *[f"{name}_text" for name in lists.values()])
+    rest = F.struct(*[name for name in texts.columns if name not in names.values()], *[F.hash(text).alias(f"_{name}") for name, text in names.items()])
+    lists = F.array(*[F.array_append(terms(F.col(text)), _END) for text in names.values()])
+    each = texts.select("key", rest.alias("rest"), F.posexplode(lists).alias("part", "terms")).select("key", "rest", "part", F.explode("terms").alias("term"))
+    # Only one row of each document carries its other columns. Spark broadcasts the lexicon if it
+    # is small enough, and joins by shuffling otherwise.
+    each = each.withColumn("rest", F.when((F.col("part") == 0) & (F.col("term") == _END), F.col("rest"))).join(
+        words.union(words.sparkSession.range(1).select(F.lit(_END))).distinct(), "term", "left_semi")
+    found = each.groupBy("key").agg(F.any_value("rest", F.lit(True)).alias("rest"), *[
+        F.collect_list(F.when(F.col("part") == part, F.col("term"))).alias(f"_{name}") for part, name in enumerate(names)])
+    found = found.withColumns({f"_{name}": F.sort_array(F.array_remove(f"_{name}", _END)) for name in names})
+    return found.select("rest.*", *[_hashes(F.col(f"_{name}"), F.col(f"rest._{name}")).alias(name) for name in names]).drop(*[f"_{name}" for name in names])
 
 
 def as_text(hashes: Column) -> Column:
@@ -114,11 +114,8 @@ def edited_copies(docs: DataFrame) -> DataFrame:
     pairs = with_next(texts.withColumn("tie", F.xxhash64("text")), "text")
     half = F.floor(F.length("text") / 2).cast("int")
     pairs = pairs.withColumn("edited", F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half)))
-    pairs = stage(pairs.select(
-        F.monotonically_increasing_id().alias("key"), "doc_id", "tie", F.length("text").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
-        terms(F.col("text")).alias("terms"), terms(F.col("edited")).alias("edited_terms"),
-        F.hash("text").alias("own_text"), F.hash("edited").alias("edited_text")), "edited-copies")
-    words = stage(lexicon(pairs.select("terms")), "lexicon")
-    found = with_next(stage(fingerprint(pairs, words, {"terms": "own", "edited_terms": "edited"}), "fingerprints"), "own")
+    pairs = pairs.select(F.monotonically_increasing_id().alias("key"), "doc_id", "tie", F.length("text").cast("long").alias("n_chars"),
+                         F.sha2("edited", 256).alias("edited_sha256"), "text", "edited")
+    found = with_next(stage(fingerprint(pairs, stage(lexicon(texts), "lexicon"), own="text", edited="edited"), "fingerprints"), "own")
     return found.select("doc_id", "n_chars", "edited_sha256", as_text(F.col("own")).alias("fingerprint"), as_text(F.col("edited")).alias("edited_fingerprint"),
                         likeness(F.col("own"), F.col("edited")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"))
