@@ -19,9 +19,9 @@ def zone_of(status: str | Column) -> Column:
     return F.coalesce(*[F.when(letters == spelling, F.lit(zone)) for spelling, zone in ZONES.items()])
 
 
-def sample_zones(samples: DataFrame) -> DataFrame:
-    """The one zone of each count-successful deployment; NULL if its rows name both or none."""
-    rows = samples.where((F.col("successful_count") == FLAG_YES) & F.col("sample").isNotNull())
+def sample_zones(samples: DataFrame, flag: str = "successful_count") -> DataFrame:
+    """The one zone of each successful deployment; NULL if its rows name both or none."""
+    rows = samples.where((F.col(flag) == FLAG_YES) & F.col("sample").isNotNull())
     named = rows.groupBy(*SAMPLE_KEY).agg(F.min(zone_of("status")).alias("low"), F.max(zone_of("status")).alias("high"))
     return named.select(*SAMPLE_KEY, F.when(F.col("low") == F.col("high"), F.col("low")).alias("status"))
 
@@ -83,3 +83,66 @@ def upload_by_success_flag(upload: DataFrame, samples: DataFrame) -> DataFrame:
             .groupBy("campaignid", "successful_count")
             .agg(F.count("sample").alias("n_samples"), F.coalesce(F.sum("n_rows"), F.lit(0)).alias("n_rows"),
                  F.coalesce(F.sum("total_count"), F.lit(0.0)).alias("total_count")))
+
+
+def abundance_change(counts: DataFrame, deployments: DataFrame) -> DataFrame:
+    """Each taxon's mean count against that of the campaign before, at the same place by the same method.
+
+    ``counts`` holds counts per deployment and taxon, several rows of which may
+    name one (the largest stands), and ``deployments`` every successful
+    deployment.  Campaign ids are ``<date>_<place>_<method>``: those that are
+    equal after the date form a series, in which each follows the one before.
+    """
+    n_samples = deployments.groupBy("campaignid").agg(F.count("*").alias("n_samples")).where(F.col("campaignid").contains("_"))
+    # One row per campaign.
+    series = Window.partitionBy(F.expr("substring(campaignid, instr(campaignid, '_') + 1)")).orderBy("campaignid")
+    pairs = n_samples.select("campaignid", "n_samples", F.lag("campaignid").over(series).alias("previous_campaignid"),
+                             F.lag("n_samples").over(series).alias("previous_n_samples")).where("previous_campaignid IS NOT NULL")
+    largest = counts.join(deployments, list(SAMPLE_KEY), "left_semi").groupBy(*SAMPLE_KEY, *TAXON).agg(F.max("count").alias("count"))
+    totals = largest.groupBy("campaignid", *TAXON).agg(F.sum("count").alias("total"))
+    # A campaign's totals count once as its own and once as its successor's previous ones.
+    now = totals.select("campaignid", *TAXON, "total", F.lit(0.0).alias("previous"))
+    before = totals.withColumnRenamed("campaignid", "previous_campaignid").join(pairs.select("campaignid", "previous_campaignid"), "previous_campaignid")
+    both = now.unionByName(before.select("campaignid", *TAXON, F.lit(0.0).alias("total"), F.col("total").alias("previous")))
+    means = both.groupBy("campaignid", *TAXON).agg(F.sum("total").alias("total"), F.sum("previous").alias("previous")).join(pairs, "campaignid")
+    mean, previous = F.col("total") / F.col("n_samples"), F.col("previous") / F.col("previous_n_samples")
+    return means.select("campaignid", "previous_campaignid", *TAXON, "n_samples", "previous_n_samples", mean.alias("mean_count"),
+                        previous.alias("previous_mean_count"), (mean - previous).alias("change"))
+
+
+def length_by_zone(fish: DataFrame, zones: DataFrame) -> DataFrame:
+    """Median lengths of each taxon in fished and no-take zones, and the largest gap between the zones' length distributions.
+
+    ``fish`` holds one row per measured fish.  Fish of equal length are counted
+    first, so the running shares pass over lengths, not fish.
+    """
+    sizes = (fish.where(F.abs("length_mm") < float("inf")).join(zones.where("status IS NOT NULL"), list(SAMPLE_KEY))
+             .groupBy("campaignid", *TAXON, "length_mm")
+             .agg(*[F.count_if(F.col("status") == zone).alias(name) for name, zone in ZONES.items()]))
+    taxon = Window.partitionBy("campaignid", *TAXON)
+    up_to = taxon.orderBy("length_mm").rowsBetween(Window.unboundedPreceding, 0)
+    shares = sizes.select("campaignid", *TAXON, "length_mm", *[F.sum(name).over(taxon).alias(f"n_{name}") for name in ZONES],
+                          *[F.sum(name).over(up_to).alias(f"upto_{name}") for name in ZONES]).where("n_fished > 0 AND n_notake > 0")
+    median = {name: F.min(F.when(2 * F.col(f"upto_{name}") >= F.col(f"n_{name}"), F.col("length_mm"))) for name in ZONES}
+    gap = F.abs(F.col("upto_fished") / F.col("n_fished") - F.col("upto_notake") / F.col("n_notake"))
+    return shares.groupBy("campaignid", *TAXON).agg(
+        F.max("n_fished").alias("n_fished"), F.max("n_notake").alias("n_no_take"), median["fished"].alias("median_fished_mm"),
+        median["notake"].alias("median_no_take_mm"), F.max(gap).alias("largest_gap"))
+
+
+def taxa_by_effort(positive: DataFrame, deployments: DataFrame) -> DataFrame:
+    """How many taxa a campaign would find on average with each smaller number of its deployments.
+
+    A taxon seen in k of N deployments is missed by n of them with the chance
+    of drawing n from the N - k others.  Taxa with equal k share that chance,
+    which is a running product over n, so no choice of deployments is drawn.
+    """
+    n_all = deployments.groupBy("campaignid").agg(F.count("*").alias("n_all"))
+    seen = positive.groupBy("campaignid", *TAXON).agg(F.count("*").alias("k")).groupBy("campaignid", "k").agg(F.count("*").alias("taxa"))
+    steps = (n_all.join(seen, "campaignid", "left").select("campaignid", "n_all", F.coalesce("k", F.lit(0)).alias("k"), F.coalesce("taxa", F.lit(0)).alias("taxa"))
+             .withColumn("n_samples", F.explode(F.sequence(F.lit(1).cast("long"), "n_all"))))
+    before = F.col("n_samples") - 1
+    others = F.greatest(F.col("n_all") - F.col("k") - before, F.lit(0)) / (F.col("n_all") - before)
+    so_far = Window.partitionBy("campaignid", "k").orderBy("n_samples").rowsBetween(Window.unboundedPreceding, 0)
+    missed = F.when(F.min(others).over(so_far) > 0, F.exp(F.sum(F.when(others > 0, F.ln(others))).over(so_far))).otherwise(0.0)
+    return steps.withColumn("found", F.col("taxa") * (1 - missed)).groupBy("campaignid", "n_samples").agg(F.sum("found").alias("expected_taxa"))

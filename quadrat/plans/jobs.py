@@ -123,19 +123,22 @@ def habitat_summary(spark: SparkSession, tables: str, folder: str) -> DataFrame:
                    _written_rows(spark, tidy, "tidy_habitat", "habitat")])
 
 
-def legacy_migration(spark: SparkSession, tables: str, folder: str) -> DataFrame:
-    """The oldest campaign's metadata, count, length and habitat uploads in the current form."""
+def legacy_migration(spark: SparkSession, tables: str, folder: str, campaign: str = legacy.LEGACY_CAMPAIGN) -> DataFrame:
+    """The oldest campaign's metadata, count, length and habitat uploads in the current form.
+
+    Its listed corrections are applied first: patches of the sheet, and
+    lengths that are withdrawn.  What was withdrawn, and the corrections that
+    match nothing, are written under ``checks/``.
+    """
     t = SurveyTables(spark, tables)
-    base = folder.rstrip("/")
-    campaigns = legacy.legacy_campaigns(t.legacy_samples)
-    outputs = {
-        "metadata": legacy.legacy_metadata_migration(t.legacy_samples),
+    base, part = folder.rstrip("/"), F.col("campaignid") == campaign
+    lengths = legacy.legacy_length_migration(t.stereo_lengths.where(part), t.taxon_synonyms, t.taxa_traits)
+    outputs = legacy.corrected_uploads(t.legacy_samples, t.legacy_patches, t.legacy_exclusions, lengths) | {
         "count": legacy.legacy_count_migration(t.legacy_maxn, t.taxon_synonyms, t.taxa_traits),
-        "length": legacy.legacy_length_migration(t.stereo_lengths, t.taxon_synonyms, t.taxa_traits,
-                                                 campaigns),
-        "habitat": legacy.legacy_habitat_migration(t.seabed_points, t.legacy_samples),
+        "habitat": legacy.legacy_habitat_migration(t.seabed_points.where(part), t.legacy_samples),
     }
-    return _union([_written_rows(spark, write_csv(df, f"{base}/{kind}"), kind, "campaignid")
+    uploads_written = ("metadata", "count", "length", "habitat")
+    return _union([_written_rows(spark, write_csv(df, f"{base}/{kind if kind in uploads_written else f'checks/{kind}'}"), kind, "campaignid")
                    for kind, df in outputs.items()])
 
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import FLAG_YES, SAMPLE_KEY, TAXON, null_safe_join, numeric_text
+from quadrat.functions.columns import FLAG_YES, SAMPLE_KEY, TAXON, numeric_text
 from quadrat.operators.abundance import ADULT_STAGE
 from quadrat.operators.taxonomy import apply_synonyms, attach_codes
 
+# The campaign whose tables are migrated from older forms.
+LEGACY_CAMPAIGN = "2014-12_Quenda-Reef_stereo-BRUVs"
 # Offset of the local times written in the legacy sheet.
 LEGACY_UTC_OFFSET = "+08:00"
 # Depth text meaning "not recorded"; it migrates to this value.
@@ -37,34 +39,41 @@ def iso_date_time(date: str = "date", time: str = "time", offset: str = LEGACY_U
                     F.coalesce(padded, F.lit("NA")), F.lit(offset))
 
 
-def patch_values(df: DataFrame, patches: DataFrame, columns: tuple[str, ...],
-                 keys: tuple[str, ...] = SAMPLE_KEY) -> DataFrame:
-    """Overwrite fields of named rows.
+def patchable(legacy: DataFrame) -> list[str]:
+    """The columns of the legacy sheet that a patch may set: all but the deployment's key."""
+    return [name for name in legacy.columns if name not in SAMPLE_KEY]
 
-    ``patches`` holds ``keys``, ``column`` and ``value`` (text), one row per
-    key and column; ``columns`` lists the columns that may be patched.  The
-    patch table is pivoted to one row per key (with the listed columns, so no
-    extra job looks for them) and joined on the keys; a patched value is cast
-    to its column's type and replaces the stored one.
+
+def patch_values(legacy: DataFrame, patches: DataFrame) -> DataFrame:
+    """The legacy sheet with the corrections of ``patches`` (deployment key, field, value).
+
+    A NULL value clears the field, which a patch that isn't there doesn't:
+    each deployment's patches are gathered as a map from field to value, so
+    that the two can be told apart.  Values are text; one that isn't a number
+    clears a numeric field.  Fields that the sheet lacks change nothing.
     """
-    wide = (patches.groupBy(*keys).pivot("column", list(columns)).agg(F.first("value"))
-            .select(*keys, *[F.col(c).alias(f"_patch_{c}") for c in columns]))
-    joined = null_safe_join(df, wide, list(keys), "left")
-    return (joined.withColumns({c: F.coalesce(F.col(f"_patch_{c}").cast(df.schema[c].dataType), F.col(c))
-                                for c in columns})
-            .select(*df.columns))
+    # One value per field, so that copies of a patch don't clash.
+    single = patches.where(F.col("field").isin(patchable(legacy))).groupBy(*SAMPLE_KEY, "field").agg(F.max(F.struct("value")).alias("to"))
+    maps = single.groupBy(*SAMPLE_KEY).agg(F.map_from_entries(F.collect_list(F.struct("field", "to"))).alias("_patches"))
+    joined = legacy.join(maps, list(SAMPLE_KEY), "left")
+
+    def corrected(name: str, kind: str):
+        value = F.col("_patches")[name]["value"]
+        new = value if kind == "string" else numeric_text(value).cast(kind)
+        return F.when(F.map_contains_key("_patches", F.lit(name)), new).otherwise(F.col(name)).alias(name)
+
+    return joined.select(*[corrected(name, kind) if name not in SAMPLE_KEY else name for name, kind in legacy.dtypes])
 
 
 def legacy_metadata_migration(legacy: DataFrame, fill_depth: float = LEGACY_DEPTH_FILL,
-                              patches: DataFrame | None = None,
-                              patch_columns: tuple[str, ...] = ()) -> DataFrame:
+                              patches: DataFrame | None = None) -> DataFrame:
     """Renamed columns, ISO-8601 timestamps, numeric depth and filled observers.
 
     ``patches`` (see :func:`patch_values`) corrects fields of named
     deployments in the legacy sheet before it is migrated.
     """
     if patches is not None:
-        legacy = patch_values(legacy, patches, patch_columns)
+        legacy = patch_values(legacy, patches)
     depth = F.when(F.col("depth") == LEGACY_DEPTH_MISSING, F.lit(fill_depth)).otherwise(numeric_text("depth"))
     observer = F.when(F.col("observer").isNull() & (F.col("successful_count") == FLAG_YES),
                       F.lit(UNKNOWN_OBSERVER)).otherwise(F.col("observer"))
@@ -87,17 +96,8 @@ def legacy_count_migration(legacy_maxn: DataFrame, synonyms: DataFrame, traits:
             .select(*SAMPLE_KEY, *TAXON, "count", "caab_code", F.lit(ADULT_STAGE).alias("stage")))
 
 
-def legacy_length_migration(lengths: DataFrame, synonyms: DataFrame, traits: DataFrame,
-                            campaigns: DataFrame | None = None, excluded: DataFrame | None = None) -> DataFrame:
-    """Legacy stereo lengths with the legacy constants, renamed and coded taxa.
-
-    ``campaigns`` holds the campaign id(s) to migrate (a one-column DataFrame);
-    without it all rows of ``lengths`` are.
-    ``excluded`` optionally lists (sample, family, genus, species) pairs, and
-    any other key columns it carries, whose lengths are left out.
-    """
-    if campaigns is not None:
-        lengths = lengths.join(campaigns.select("campaignid").distinct(), ["campaignid"], "left_semi")
+def legacy_length_migration(lengths: DataFrame, synonyms: DataFrame, traits: DataFrame) -> DataFrame:
+    """Legacy stereo lengths with the legacy constants, renamed and coded taxa."""
     rows = lengths.withColumn("sample", F.coalesce("opcode", "sample"))
     renamed = apply_synonyms(rows.select(*SAMPLE_KEY, *TAXON, "length_mm", "range_mm"), synonyms)
     stamped = renamed.withColumns({
@@ -105,12 +105,9 @@ def legacy_length_migration(lengths: DataFrame, synonyms: DataFrame, traits: Dat
         "rms_mm": F.lit(LEGACY_LENGTH_CONSTANTS["rms_mm"]),
         "number": F.lit(LEGACY_LENGTH_CONSTANTS["number"]).cast("long"),
         "stage": F.lit(LEGACY_LENGTH_CONSTANTS["stage"])})
-    out = (attach_codes(stamped, traits)
-           .select(*SAMPLE_KEY, *TAXON, "length_mm", "range_mm", "precision_mm", "rms_mm",
-                   "number", "caab_code", "stage"))
-    if excluded is not None:
-        out = out.join(excluded.distinct(), list(excluded.columns), "left_anti")
-    return out
+    return (attach_codes(stamped, traits)
+            .select(*SAMPLE_KEY, *TAXON, "length_mm", "range_mm", "precision_mm", "rms_mm",
+                    "number", "caab_code", "stage"))
 
 
 def legacy_habitat_migration(points: DataFrame, legacy: DataFrame) -> DataFrame:
@@ -119,6 +116,29 @@ def legacy_habitat_migration(points: DataFrame, legacy: DataFrame) -> DataFrame:
     return points.join(known, list(SAMPLE_KEY), "left_semi").select(*points.columns)
 
 
-def legacy_campaigns(legacy: DataFrame) -> DataFrame:
-    """The campaign ids present in a legacy table."""
-    return legacy.select("campaignid").distinct()
+def corrected_uploads(sheet: DataFrame, patches: DataFrame, exclusions: DataFrame, lengths: DataFrame) -> dict[str, DataFrame]:
+    """The legacy campaign's metadata and lengths after its listed corrections, and what these did.
+
+    ``lengths`` are migrated legacy lengths; ``exclusions`` (deployment key and
+    taxon, exactly as after renaming) withdraws some.  ``idle_patches`` and
+    ``idle_exclusions`` hold the corrections that match nothing.
+    """
+    keys = [*SAMPLE_KEY, *TAXON]
+    listed = exclusions.select(*keys).distinct()
+    on_sheet = F.col("field").isin(patchable(sheet))
+    applied = patches.where(on_sheet).join(sheet.select(*SAMPLE_KEY), list(SAMPLE_KEY), "left_semi")
+    return {
+        "metadata": legacy_metadata_migration(sheet, patches=patches),
+        "length": lengths.join(listed, keys, "left_anti").select(*lengths.columns),
+        "withdrawn": lengths.join(listed, keys, "left_semi").select(*lengths.columns),
+        "idle_patches": patches.join(applied.select(*SAMPLE_KEY, "field"), [*SAMPLE_KEY, "field"], "left_anti").select(*patches.columns),
+        "idle_exclusions": listed.join(lengths, keys, "left_anti"),
+    }
+
+
+def correction_summary(metadata: DataFrame, kept: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """Each migrated deployment with the number of its lengths that stay and that are withdrawn."""
+    rows = kept.select(*SAMPLE_KEY, F.lit(0).alias("out")).unionByName(withdrawn.select(*SAMPLE_KEY, F.lit(1).alias("out")))
+    counts = rows.groupBy(*SAMPLE_KEY).agg(F.count_if(F.col("out") == 0).alias("lengths_kept"), F.count_if(F.col("out") == 1).alias("lengths_withdrawn"))
+    return metadata.join(counts, list(SAMPLE_KEY), "left").select(*metadata.columns, *[
+        F.coalesce(name, F.lit(0).cast("long")).alias(name) for name in ("lengths_kept", "lengths_withdrawn")])

@@ -11,22 +11,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.operators import (abundance, checks, comparisons, habitat, sketches, spatial, summaries, taxonomy,
-                               zerofill)
+from quadrat.operators import (abundance, checks, comparisons, habitat, models, sketches, spatial, spelling, summaries,
+                               taxonomy, zerofill)
 from quadrat.operators.abundance import successful_samples
 from quadrat.plans import audit, legacy, roundtrip, uploads
 from quadrat.session import run_folder
+from quadrat.sources.exports import stage
 from quadrat.sources.tables import SurveyTables, stream_source
 from quadrat.streaming import length_alerts, maxn_stream
 
-LEGACY_CAMPAIGN = "2014-12_Quenda-Reef_stereo-BRUVs"
-
 
 def _t(spark: SparkSession, root: str) -> SurveyTables:
     return SurveyTables(spark, root)
 
 
-def _is_legacy(campaignid: str = LEGACY_CAMPAIGN) -> Column:
+def _is_legacy(campaignid: str = legacy.LEGACY_CAMPAIGN) -> Column:
     """Rows of the oldest campaign, whose tables are migrated from older forms."""
     return F.col("campaignid") == campaignid
 
@@ -117,7 +116,8 @@ def frequency_of_occurrence(spark: SparkSession, root: str) -> DataFrame:
 
 def length_frequency(spark: SparkSession, root: str) -> DataFrame:
     """Measured fish per campaign, taxon and 50 mm length class."""
-    return zerofill.length_frequency(complete_length(spark, root))
+    t = _t(spark, root)
+    return zerofill.length_frequency(zerofill.measured_fish(t.stereo_lengths, t.survey_samples))
 
 
 # --- lookups -----------------------------------------------------------------
@@ -239,6 +239,11 @@ def taxa_not_in_list(spark: SparkSession, root: str) -> DataFrame:
                                    t.taxon_synonyms, t.taxa_traits)
 
 
+def unlisted_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """The listed taxa closest in spelling to each taxon that the life-history list lacks."""
+    return spelling.unlisted_name_suggestions(taxa_not_in_list(spark, root), _t(spark, root).taxa_traits)
+
+
 def out_of_region_taxa(spark: SparkSession, root: str) -> DataFrame:
     """Listed taxa seen in a region where the life-history list never recorded them."""
     t = _t(spark, root)
@@ -457,6 +462,18 @@ def legacy_habitat_migration(spark: SparkSession, root: str) -> DataFrame:
     return legacy.legacy_habitat_migration(t.seabed_points.where(_is_legacy()), t.legacy_samples)
 
 
+def legacy_sample_patches(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy deployments after their listed corrections, with the lengths kept and withdrawn.
+
+    The corrected uploads, and the corrections that match nothing, are written to the session's shared folder.
+    """
+    t = _t(spark, root)
+    folder = run_folder(spark, "legacy-corrections")
+    found = {name: stage(df, f"{folder}/{name}") for name, df in legacy.corrected_uploads(
+        t.legacy_samples, t.legacy_patches, t.legacy_exclusions, legacy_length_migration(spark, root)).items()}
+    return legacy.correction_summary(found["metadata"], found["length"], found["withdrawn"])
+
+
 def metadata_version_diff(spark: SparkSession, root: str) -> DataFrame:
     """Deployments present in only one version of the legacy campaign's sheet."""
     t = _t(spark, root)
@@ -466,10 +483,40 @@ def metadata_version_diff(spark: SparkSession, root: str) -> DataFrame:
 # --- comparisons -----------------------------------------------------------------------------
 
 def status_abundance(spark: SparkSession, root: str) -> DataFrame:
-    """Mean MaxN in fished and no-take zones per campaign and taxon, zeros included."""
+    """Mean MaxN in fished and no-take zones per campaign and taxon, zeros included.
+
+    Deployments without one clear zone are left out and written to the session's shared folder.
+    """
+    t = _t(spark, root)
+    zones = comparisons.sample_zones(t.survey_samples)
+    stage(zones.where("status IS NULL"), run_folder(spark, "deployments-without-zone"))
+    return comparisons.status_abundance(zerofill.positive_counts(t.frame_points, t.survey_samples), zones)
+
+
+def length_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    """Median lengths in fished and no-take zones per campaign and taxon."""
+    t = _t(spark, root)
+    return comparisons.length_by_zone(zerofill.measured_fish(t.stereo_lengths, t.survey_samples),
+                                      comparisons.sample_zones(t.survey_samples, "successful_length"))
+
+
+def abundance_change(spark: SparkSession, root: str) -> DataFrame:
+    """Mean count of each taxon against the survey before, the legacy campaign included."""
+    counts = count_upload(spark, root).unionByName(legacy_count_migration(spark, root), allowMissingColumns=True)
+    return comparisons.abundance_change(counts.where("caab_code IS NOT NULL"), successful_samples(_t(spark, root).survey_samples))
+
+
+def taxa_by_effort(spark: SparkSession, root: str) -> DataFrame:
+    """Expected number of taxa for each number of deployments of a campaign."""
+    t = _t(spark, root)
+    return comparisons.taxa_by_effort(zerofill.positive_counts(t.frame_points, t.survey_samples), successful_samples(t.survey_samples))
+
+
+def habitat_association(spark: SparkSession, root: str) -> DataFrame:
+    """How each taxon's presence depends on depth, reef cover and relief."""
     t = _t(spark, root)
-    return comparisons.status_abundance(zerofill.positive_counts(t.frame_points, t.survey_samples),
-                                        comparisons.sample_zones(t.survey_samples))
+    sites = models.habitat_of_samples(t.survey_samples, habitat_cover(spark, root), relief_stats(spark, root))
+    return models.habitat_association(zerofill.positive_counts(t.frame_points, t.survey_samples), successful_samples(t.survey_samples), sites)
 
 
 def maxn_by_soak_time(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Growing fact and dimension tables of a survey synthesis.
 FACT_TABLES = ("survey_samples", "frame_points", "stereo_lengths", "video_periods",
-               "seabed_points", "legacy_samples", "legacy_maxn")
+               "seabed_points", "legacy_samples", "legacy_maxn", "legacy_patches", "legacy_exclusions")
 # Fixed-size lookups.
 LOOKUP_TABLES = ("taxa_traits", "taxon_synonyms", "label_scheme", "benthic_classes",
                  "region_edges")

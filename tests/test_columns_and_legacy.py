@@ -46,21 +46,24 @@ def test_legacy_sheet_migration_with_patches(spark):
         (C, "1", -33.1, 115.1, "2014-12-01", "09:30", "N/A", None, "L", "S", "Fished", "Yes", "Yes"),
         (C, "2", -33.2, 115.2, "2014-12-02", "10:15:30", "12.5", "Ann", "L", "S", "No-take", "No", "No"),
         (C, "3", -33.3, 115.3, None, None, "deep", None, "L", "S", "Fished", "No", "No")], LEGACY)
-    patches = spark.createDataFrame([(C, "2", "depth", "14"), (C, "3", "time", "07:00")],
-                                    "campaignid string, sample string, column string, value string")
-    out = {r["sample"]: (r["date_time"], r["depth_m"], r["observer_count"], r["observer_length"])
-           for r in legacy.legacy_metadata_migration(sheet, patches=patches,
-                                                     patch_columns=("depth", "time")).collect()}
-    assert out == {"1": ("2014-12-01T09:30:00+08:00", 0.0, "Unknown", "Unknown"),
-                   "2": ("2014-12-02T10:15:30+08:00", 14.0, "Ann", "Unknown"),
-                   "3": ("NAT07:00:00+08:00", None, None, "Unknown")}
+    patches = spark.createDataFrame(
+        [(C, "2", "depth", "14"), (C, "3", "time", "07:00"), (C, "2", "observer", None), (C, "1", "latitude", "-30.5"), (C, "3", "latitude", "south"),
+         (C, "1", "latitude", "-30.5"), (C, "1", "sample", "9"), (C, "1", "colour", "red"), (C, "8", "depth", "1"), ("other", "1", "depth", "1")],
+        "campaignid string, sample string, field string, value string")
+    out = {r["sample"]: (r["latitude_dd"], r["date_time"], r["depth_m"], r["observer_count"], r["observer_length"])
+           for r in legacy.legacy_metadata_migration(sheet, patches=patches).collect()}
+    assert out == {"1": (-30.5, "2014-12-01T09:30:00+08:00", 0.0, "Unknown", "Unknown"),
+                   "2": (-33.2, "2014-12-02T10:15:30+08:00", 14.0, None, "Unknown"),
+                   "3": (None, "NAT07:00:00+08:00", None, None, "Unknown")}
+    none = spark.createDataFrame([], "campaignid string, sample string, family string, genus string, species string")
+    idle = legacy.corrected_uploads(sheet, patches, none, none)["idle_patches"]
+    assert rows_of(idle.select("sample", "field")) == [("1", "colour"), ("1", "depth"), ("1", "sample"), ("8", "depth")]
 
 
 def test_legacy_lengths_with_exclusions(spark):
     lengths = spark.createDataFrame([
         (C, "1", None, "Labridae", "Coris", "a", 100.0, 900.0),
-        (C, None, "2", "Labridae", "Coris", "b", 120.0, 950.0),
-        ("2024-04_Other_BOSS", "9", None, "Labridae", "Coris", "a", 1.0, 1.0)],
+        (C, None, "2", "Labridae", "Coris", "b", 120.0, 950.0), (C, None, "2", "Labridae", "Coris", "a", 120.0, 950.0)],
         "campaignid string, opcode string, sample string, family string, genus string, species string, "
         "length_mm double, range_mm double")
     syn = spark.createDataFrame([("Labridae", "Coris", "b", None, None, "c")],
@@ -68,15 +71,16 @@ def test_legacy_lengths_with_exclusions(spark):
                                 "genus_correct string, species_correct string")
     traits = spark.createDataFrame([("Labridae", "Coris", "a", "1"), ("Labridae", "Coris", "a", "2")],
                                    "family string, genus string, species string, caab_code string")
-    excluded = spark.createDataFrame([("2", "Labridae", "Coris", "c")],
-                                     "sample string, family string, genus string, species string")
-    campaigns = spark.createDataFrame([(C,)], "campaignid string")
-    got = rows_of(legacy.legacy_length_migration(lengths, syn, traits, campaigns)
-                  .select("sample", "species", "caab_code", "precision_mm", "number", "stage"))
-    assert got == [("1", "a", "1", 1.0, 1, "AD"), ("1", "a", "2", 1.0, 1, "AD"),
-                   ("2", "c", None, 1.0, 1, "AD")]
-    kept = legacy.legacy_length_migration(lengths, syn, traits, campaigns, excluded)
-    assert sorted(r["sample"] for r in kept.collect()) == ["1", "1"]
+    migrated = legacy.legacy_length_migration(lengths, syn, traits)
+    assert rows_of(migrated.select("sample", "species", "caab_code", "precision_mm", "number", "stage")) == [
+        ("1", "a", "1", 1.0, 1, "AD"), ("1", "a", "2", 1.0, 1, "AD"), ("2", "a", "1", 1.0, 1, "AD"), ("2", "a", "2", 1.0, 1, "AD"), ("2", "c", None, 1.0, 1, "AD")]
+    excluded = spark.createDataFrame([(C, "2", "Labridae", "Coris", "c"), (C, "2", "Labridae", "Coris", "b"), ("other", "1", "Labridae", "Coris", "a")],
+                                     "campaignid string, sample string, family string, genus string, species string")
+    sheet = spark.createDataFrame([(C, s, *[None] * 11) for s in ("1", "2", "2", "3", None)], LEGACY)
+    found = legacy.corrected_uploads(sheet, spark.createDataFrame([], "campaignid string, sample string, field string, value string"), excluded, migrated)
+    assert rows_of(found["idle_exclusions"].select("campaignid", "species")) == [(C, "b"), ("other", "a")]
+    summary = legacy.correction_summary(found["metadata"], found["length"], found["withdrawn"])
+    assert rows_of(summary.select("sample", "lengths_kept", "lengths_withdrawn")) == [("1", 2, 0), ("2", 2, 1), ("2", 2, 1), ("3", 0, 0), (None, 0, 0)]
 
 
 def test_depth_range_limits_the_histogram(spark):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from quadrat.operators import abundance, comparisons
 from tests.conftest import rows_of
 from tests.test_abundance import POINTS
@@ -41,3 +43,36 @@ def test_upload_by_flag_counts_a_deployment_under_each_of_its_values(spark):
     sheet = spark.createDataFrame([("c", "1", "", "Yes"), ("c", "1", "", "Y"), ("c", "2", "", None), ("c", "2", "x", None), ("c", None, "", "Yes"), ("c", "3", "", "Y")], SHEET)
     upload = spark.createDataFrame([("c", "1", 2.0), ("c", "1", 3.0), ("c", "2", 1.0)], "campaignid string, sample string, count double")
     assert rows_of(comparisons.upload_by_success_flag(upload, sheet).drop("campaignid")) == [("Y", 2, 2, 5.0), ("Yes", 1, 2, 5.0), (None, 1, 1, 1.0)]
+
+
+TAXA = "campaignid string, sample string, family string, genus string, species string, count double"
+
+
+def test_change_counts_taxa_of_either_survey_and_skips_other_methods(spark):
+    counts = [("2014-12_Reef_BRUV", "1", "gone", 4.0), ("2014-12_Reef_BRUV", "1", "gone", 6.0), ("2014-12_Reef_BRUV", "2", "both", 2.0),
+              ("2019-01_Reef_BRUV", "1", "both", 3.0), ("2019-01_Reef_BRUV", "9", "both", 99.0), ("2024-01_Reef_BRUV", "1", "new", 1.0),
+              ("2020-01_Reef_BOSS", "1", "both", 5.0), ("nodate", "1", "both", 5.0)]
+    deployments = [("2014-12_Reef_BRUV", "1"), ("2014-12_Reef_BRUV", "2"), ("2019-01_Reef_BRUV", "1"), ("2024-01_Reef_BRUV", "1"), ("2020-01_Reef_BOSS", "1"), ("nodate", "1")]
+    found = comparisons.abundance_change(spark.createDataFrame([(c, s, "F", "G", t, n) for c, s, t, n in counts], TAXA),
+                                         spark.createDataFrame(deployments, "campaignid string, sample string")).drop("family", "genus")
+    assert rows_of(found) == [("2019-01_Reef_BRUV", "2014-12_Reef_BRUV", "both", 1, 2, 3.0, 1.0, 2.0), ("2019-01_Reef_BRUV", "2014-12_Reef_BRUV", "gone", 1, 2, 0.0, 3.0, -3.0),
+                              ("2024-01_Reef_BRUV", "2019-01_Reef_BRUV", "both", 1, 1, 0.0, 3.0, -3.0), ("2024-01_Reef_BRUV", "2019-01_Reef_BRUV", "new", 1, 1, 1.0, 0.0, 1.0)]
+
+
+def test_lengths_by_zone_compare_medians_and_distributions(spark):
+    fish = [("1", "a", 100.0), ("1", "a", 200.0), ("2", "a", 200.0), ("2", "a", 300.0), ("2", "a", None), ("2", "a", float("nan")), ("1", "b", 5.0), ("3", "b", 5.0)]
+    zones = spark.createDataFrame([("c", "1", "Fished"), ("c", "2", "No-take"), ("c", "3", None)], "campaignid string, sample string, status string")
+    found = comparisons.length_by_zone(spark.createDataFrame([("c", s, "F", "G", t, x) for s, t, x in fish], TAXA.replace("count", "length_mm")), zones)
+    assert rows_of(found) == [("c", "F", "G", "a", 2, 2, 100.0, 200.0, 0.5)]
+
+
+def test_taxa_by_effort_is_the_mean_over_all_choices(spark):
+    seen = {"1": "ab", "2": "a", "3": "", "4": "acd", "5": "d"}
+    deployments = [("c", s) for s in seen] + [("none", "1"), ("none", "2")]
+    positive = spark.createDataFrame([("c", s, "F", "G", t, 1.0) for s, taxa in seen.items() for t in taxa], TAXA)
+    found = {(r[0], r[1]): r[2] for r in comparisons.taxa_by_effort(positive, spark.createDataFrame(deployments, "campaignid string, sample string")).collect()}
+    want = {("none", 1): 0, ("none", 2): 0}
+    for n in range(1, 6):
+        choices = list(combinations(seen.values(), n))
+        want["c", n] = sum(len(set("".join(choice))) for choice in choices) / len(choices)
+    assert found.keys() == want.keys() and all(abs(found[k] - want[k]) < 1e-12 for k in want)

@@ -51,7 +51,7 @@ def test_legacy_and_habitat_summary_jobs_write_every_row(spark, data_root, tmp_p
                         ("count", queries.legacy_count_migration),
                         ("length", queries.legacy_length_migration),
                         ("habitat", queries.legacy_habitat_migration)):
-        written = sum(n for (o, _, _), n in legacy.items() if o == kind)
+        written = sum(n for (o, _, _), n in legacy.items() if o == kind or kind == "length" and o == "withdrawn")
         assert written == query(spark, tables).count(), kind
     tidy = _report(jobs.habitat_summary(spark, tables, str(tmp_path / "tidy")))
     assert sum(n for (o, _, _), n in tidy.items() if o == "tidy_habitat") == \
