@@ -53,6 +53,8 @@ _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.IGNORECASE)
 #: Templates that a worker holds wrappers of before it hands them on; partial wrappers of a template that one worker merges.
 _TEMPLATES, _SALTS = 5000, 32
+#: Elements nested deeper have no node of their own in a wrapper; their text counts for the element above.
+_DEEPEST = 100
 
 
 def _name(tag: str, attributes: str) -> tuple[str, bool]:
@@ -149,9 +151,13 @@ def page_events(html: str | None) -> list[tuple[str, str, bool]]:
 def page_wrapper(html: str | list) -> list:
     """The wrapper of a single page, given as HTML or as its events."""
     root = ["", False, False, False, 0, []]
-    path = [root]
+    path, deeper = [root], 0
     for kind, value, flag in page_events(html) if isinstance(html, str) else html:
-        if kind == "open":
+        if kind == "open" and len(path) > _DEEPEST:
+            deeper += 1
+        elif kind == "close" and deeper:
+            deeper -= 1
+        elif kind == "open":
             node = [value, False, False, flag, 0, []]
             path[-1][5].append(node)
             path.append(node)

@@ -424,3 +424,10 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, tmp_path):
         gone.append(before - {r.doc_id for r in docs.collect()})
     assert gone == [{53}, {r[0] for r in toxic}, {50, 51}, {52}]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {r[0] for r in good}
+
+
+def test_deeply_nested_pages_give_their_text(spark):
+    deep = "<body><article><p>first</p>" + "<div>" * 100_000 + "inner text" + "</div>" * 100_000 + "<p>last</p></article></body>"
+    pages = spark.createDataFrame([(1, "http://a/1", deep), (2, "http://a/2", deep[:-900_000])], "page_id long, url string, html string")
+    found = {row.page_id: row.text for row in html_text.extract(pages).collect()}
+    assert found[1] == "first\n\ninner text\n\nlast" and found[2].startswith("first")
