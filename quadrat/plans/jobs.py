@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import method_of
+from quadrat.functions.columns import method_of, parse_number
 from quadrat.operators import habitat
 from quadrat.plans import audit, legacy, uploads
 from quadrat.sources import exports
@@ -155,15 +155,18 @@ def ingest_exports(spark: SparkSession, exports_folder: str, folder: str,
                    labels: list[tuple[str, str]] | None = None) -> DataFrame:
     """The survey tables that campaign exports hold, from a folder of them.
 
-    ``labels`` are the seabed label exports, each as its layer (``habitat`` or
-    ``relief``, which the files don't name) and its path; they become ``seabed_points``.
+    Seabed labels become ``seabed_points``: those of files named for their
+    campaign and layer, and ``labels``, further exports given as their layer
+    (``habitat`` or ``relief``) and path.
     """
     readers = {"survey_samples": exports.read_metadata, "frame_points": exports.read_points,
                "stereo_lengths": exports.read_lengths, "video_periods": exports.read_periods}
     tables = {table: reader(spark, exports_folder) for table, reader in readers.items()}
-    if labels:
-        tables["seabed_points"] = _union([exports.as_table(exports.read_label_export(spark, path, layer=layer), exports.SEABED_COLUMNS)
-                                          for layer, path in labels])
+    seabed = [exports.read_label_exports(spark, exports_folder, layer) for layer in exports.LAYER_MARKS]
+    seabed = [df for df in seabed if df is not None] + [
+        exports.as_table(exports.read_label_export(spark, path, layer=layer), exports.SEABED_COLUMNS) for layer, path in labels or ()]
+    if seabed:
+        tables["seabed_points"] = _union(seabed)
     report = []
     for table, df in tables.items():
         if df is not None:
@@ -175,6 +178,17 @@ def ingest_exports(spark: SparkSession, exports_folder: str, folder: str,
     return _union(report)
 
 
+def loaded_deployments(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and individuals of each deployment in the survey tables that an ingest wrote under ``folder``."""
+    t = SurveyTables(spark, folder)
+    points, lengths = t.frame_points, uploads.length_rows(t.stereo_lengths).withColumn("sample", F.col("opcode"))
+    layers = habitat.point_layers(t.seabed_points)
+    parts = {"samples": (t.survey_samples, None), "points": (points, parse_number("number")), "lengths": (lengths, F.col("number")),
+             "periods": (t.video_periods, None)} | {name: (layers.where(F.col("layer") == name), None) for name in exports.LAYER_MARKS}
+    return _union([df.groupBy(F.lit(name).alias("table_name"), "campaignid", "sample").agg(
+        F.count("*").alias("n_rows"), F.sum(F.lit(None) if number is None else number).cast("double").alias("individuals")) for name, (df, number) in parts.items()])
+
+
 JOBS = {
     "ingest": ingest_exports,
     "synthesis": synthesis_uploads,

@@ -19,7 +19,7 @@ import re
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -171,17 +171,20 @@ def as_table(df: DataFrame, columns: dict[str, str]) -> DataFrame:
                        else numeric_text(name).cast(kind).alias(name) for name, kind in columns.items()])
 
 
-def deployment(df: DataFrame) -> DataFrame:
-    """``sample`` of annotation exports: the recording names baited video, the period a drop camera.
+def named(sample: Column) -> Column:
+    """A deployment's id; empty text and ``NA`` name none."""
+    return F.when(~sample.isin("", NA_TEXT), sample)
 
-    Drop cameras film many deployments in one recording, each under its own
-    period.  Where an export lacks the column of its method the other is taken;
-    empty text and ``NA`` name no deployment.
-    """
-    named = ensure_columns(df, {"op_code": "string", "period": "string"})
-    recording, period = F.col("op_code"), F.col("period")
-    sample = F.when(method_of("campaignid") == "BOSS", F.coalesce(period, recording)).otherwise(F.coalesce(recording, period))
-    return named.withColumn("sample", F.when(~sample.isin("", NA_TEXT), sample))
+
+# What names a deployment in annotation exports: the recording for baited video, the period for drop
+# cameras, which film many deployments in one recording.  A file without its method's column has the other.
+DEPLOYMENT_SOURCES = {"recording": ("op_code", "period"), "interval": ("period", "op_code")}
+
+
+def deployment(df: DataFrame) -> DataFrame:
+    """Annotation exports with the ``sample`` that each row belongs to."""
+    df = ensure_columns(df, dict.fromkeys(DEPLOYMENT_SOURCES, "string"))
+    return df.withColumn("sample", named(F.when(method_of("campaignid") == "BOSS", F.col("interval")).otherwise(F.col("recording"))))
 
 
 def read_metadata(spark: SparkSession, folder: str, suffix: str = "_metadata.csv") -> DataFrame | None:
@@ -191,7 +194,7 @@ def read_metadata(spark: SparkSession, folder: str, suffix: str = "_metadata.csv
     if df is None:
         return None
     others = [name for name in df.columns if name not in SAMPLE_COLUMNS]
-    return as_table(df, SAMPLE_COLUMNS | dict.fromkeys(others, "string"))
+    return as_table(ensure_columns(df, {"sample": "string"}).withColumn("sample", named(F.col("sample"))), SAMPLE_COLUMNS | dict.fromkeys(others, "string"))
 
 
 # Names of the annotation tool's columns, after snake-casing.
@@ -201,7 +204,7 @@ ANNOTATION_RENAMES = {"op_code": ("op_code", "opcode"), "periodtime": ("period_t
 
 
 def _read_annotations(spark: SparkSession, folder: str, suffix: str) -> DataFrame | None:
-    df = read_exports(spark, folder, suffix, TAB_READ_OPTIONS, ANNOTATION_RENAMES)
+    df = read_exports(spark, folder, suffix, TAB_READ_OPTIONS, ANNOTATION_RENAMES, DEPLOYMENT_SOURCES)
     return None if df is None else deployment(df)
 
 
@@ -257,6 +260,15 @@ def read_label_export(spark: SparkSession, path: str, campaignid: str | None = N
     return ensure_columns(df, LABEL_COLUMNS)
 
 
+def read_label_exports(spark: SparkSession, folder: str, layer: str) -> DataFrame | None:
+    """Every campaign's seabed labels of one layer (``<campaignid>_habitat.csv``, ``<campaignid>_relief.csv``)."""
+    df = read_exports(spark, folder, f"_{layer}.csv", CSV_READ_OPTIONS, {"sample": ("sample", *LABEL_EXPORT_ALIASES["sample"])})
+    if df is None:
+        return None
+    df = ensure_columns(df, {"sample": "string"}).withColumns({"sample": named(F.col("sample")), "relief_annotated": F.lit(LAYER_MARKS[layer])})
+    return as_table(df, SEABED_COLUMNS)
+
+
 # Columns a habitat point table must carry; absent ones are added as NULL.
 HABITAT_POINT_COLUMNS = {**{f"level_{i}": "string" for i in range(1, 9)},
                          "family": "string", "genus": "string", "species": "string",
