@@ -1,10 +1,9 @@
 """Zero-filled abundance and length tables, and the summaries built on them.
 
 Zero-filling crosses every successful deployment of a campaign with every
-taxon seen in that campaign.  The product is formed by an equi-join on
-campaign id, salted and dealt to as many tasks as the product's size asks
-for, so that one very large campaign doesn't land in one.  Each deployment
-carries its own non-zero values through it, so no dense row is shuffled.
+taxon seen in that campaign.  Deployments are dealt to as many tasks as the
+product's size asks for, so that one very large campaign doesn't land in one,
+and only the missing pairs are made: what was seen is already there.
 The dense tables stay long (one row per deployment and taxon); a wide matrix
 is produced only as a map column.
 
@@ -60,18 +59,23 @@ def densify(samples: DataFrame, taxa: DataFrame, rows_per_task: int = DEFAULT_RO
     return salted.join(replicated, ["campaignid", "_salt"]).drop("_salt")
 
 
-def fill(samples: DataFrame, known: DataFrame, taxa: DataFrame, value: str,
-         rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
-    """``samples`` x campaign ``taxa`` with ``value`` of ``known``, or NULL where it has no row.
+def absent_taxa(samples: DataFrame, known: DataFrame, taxa: DataFrame, rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """The pairs of ``samples`` x campaign ``taxa`` that ``known`` has no row for.
 
-    ``known`` holds one row per deployment and taxon.  Each deployment carries
-    its own values as a map through the product and looks them up there, so
-    no dense row is shuffled.
+    Each campaign's taxa are numbered.  A deployment carries the numbers of its
+    own taxa, takes them from its campaign's and looks up the names of the rest
+    by position, so no dense row is shuffled, joined or searched for.
+    Deployments are dealt to as many tasks as the product's size asks for.
     """
-    values = known.groupBy(*SAMPLE_KEY).agg(
-        F.map_from_entries(F.collect_list(F.struct(F.struct(*TAXON), value))).alias("_values"))
-    dense = densify(samples.select(*SAMPLE_KEY).join(values, list(SAMPLE_KEY), "left"), taxa, rows_per_task)
-    return dense.withColumn(value, F.element_at("_values", F.struct(*TAXON))).drop("_values")
+    names = taxa.groupBy("campaignid").agg(F.sort_array(F.collect_list(F.struct(*TAXON))).alias("_names"))
+    numbered = names.select("campaignid", F.posexplode("_names").alias("_number", "_name")).select("campaignid", "_number", "_name.*")
+    own = known.select(*SAMPLE_KEY, *TAXON).join(numbered, ["campaignid", *TAXON]).groupBy(*SAMPLE_KEY).agg(F.collect_list("_number").alias("_own"))
+    size = samples.groupBy("campaignid").count().join(names, "campaignid").agg(F.sum(F.col("count") * F.size("_names"))).first()[0] or 0
+    rows = samples.select(*SAMPLE_KEY).join(own, list(SAMPLE_KEY), "left").repartition(2 * size // rows_per_task + 1, *SAMPLE_KEY).join(names, "campaignid")
+    every, none = F.sequence(F.lit(0), F.size("_names") - 1), F.array().cast("array<int>")
+    rest = F.array_except(every, F.coalesce("_own", none))
+    return (rows.select(*SAMPLE_KEY, F.explode(F.transform(rest, lambda n: F.get("_names", n))).alias("_name"))
+            .select(*SAMPLE_KEY, "_name.*"))
 
 
 def complete_count_from(abundance: DataFrame, ok_samples: DataFrame,
@@ -85,8 +89,8 @@ def complete_count_from(abundance: DataFrame, ok_samples: DataFrame,
     checkpoint_root(abundance.sparkSession)
     known = abundance.where(F.col("family") != "Unknown").select(*SAMPLE_KEY, *TAXON, "total_maxn").checkpoint()
     taxa = known.select("campaignid", *TAXON).distinct()
-    filled = (fill(ok_samples, known, taxa, "total_maxn", rows_per_task)
-              .withColumn("count", F.coalesce("total_maxn", F.lit(0.0))))
+    seen = known.join(ok_samples, list(SAMPLE_KEY), "left_semi").withColumnRenamed("total_maxn", "count")
+    filled = seen.unionByName(absent_taxa(ok_samples, known, taxa, rows_per_task).withColumn("count", F.lit(0.0)))
     return with_scientific(filled).select(*SAMPLE_KEY, *TAXON, "scientific", "count")
 
 
@@ -228,9 +232,8 @@ def complete_length_from(kept: DataFrame, samples: DataFrame,
     """:func:`complete_length` from the kept length rows."""
     fish = fish_rows(kept)
     taxa = kept.select("campaignid", *TAXON).distinct()
-    measured = fish.select(*SAMPLE_KEY, *TAXON).distinct().withColumn("measured", F.lit(True))
-    zeros = (fill(successful_samples(samples, "successful_length"), measured, taxa, "measured", rows_per_task)
-             .where(F.col("measured").isNull())
+    measured = fish.select(*SAMPLE_KEY, *TAXON).distinct()
+    zeros = (absent_taxa(successful_samples(samples, "successful_length"), measured, taxa, rows_per_task)
              .select(*SAMPLE_KEY, *TAXON, F.lit(0).cast("long").alias("number"),
                      *[F.lit(None).cast("double").alias(m) for m in MEASURES]))
     return fish.unionByName(zeros)
