@@ -7,7 +7,7 @@ uploads and counted in the report; no finding stops a job.
 
 Run one from the command line::
 
-    python -m quadrat.plans.jobs synthesis <tables-folder> <output-folder> [name]
+    python -m quadrat.plans.jobs synthesis <tables-folder> <output-folder> [name [Yes,Y]]
     python -m quadrat.plans.jobs ingest <exports-folder> <tables-folder> [habitat=<labels.csv> relief=<labels.csv> ...]
 
 with ``ingest``, ``synthesis``, ``labels``, ``habitat``, ``habitat-summary``, ``legacy`` or ``audit``.
@@ -20,7 +20,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quadrat.functions.columns import method_of, parse_number
+from quadrat.functions.columns import FLAG_YES, method_of, parse_number
 from quadrat.operators import habitat
 from quadrat.plans import audit, legacy, uploads
 from quadrat.sources import exports
@@ -47,18 +47,20 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return out
 
 
-def synthesis_uploads(spark: SparkSession, tables: str, folder: str, name: str = "synthesis") -> DataFrame:
+def synthesis_uploads(spark: SparkSession, tables: str, folder: str, name: str = "synthesis",
+                      accept: str = FLAG_YES) -> DataFrame:
     """Count, length and metadata uploads of every campaign, one CSV set per survey method.
 
+    ``accept`` lists the spellings of the success flags, separated by commas, that let a deployment in.
     The sample column is written as ``opcode`` for baited video and ``period``
     for drop cameras.  The report gives rows written per upload and method,
     and rows dropped because their family is unknown.
     """
     t = SurveyTables(spark, tables)
     count, count_dropped = uploads.count_upload_parts(t.frame_points, t.survey_samples,
-                                                      t.taxon_synonyms, t.taxa_traits)
+                                                      t.taxon_synonyms, t.taxa_traits, accept.split(","))
     length, length_dropped = uploads.length_upload_parts(t.stereo_lengths, t.survey_samples,
-                                                         t.taxon_synonyms, t.taxa_traits)
+                                                         t.taxon_synonyms, t.taxa_traits, accept.split(","))
     report = []
     for kind, df, sample_col in (("count", count, "sample"), ("length", length, "opcode"),
                                  ("metadata", uploads.metadata_upload(t.survey_samples), "sample")):
@@ -210,7 +212,7 @@ def main(argv: list[str]) -> None:
     if argv[0] == "ingest":
         report = job(spark, argv[1], argv[2], [tuple(label.split("=", 1)) for label in argv[3:]])
     else:
-        report = job(spark, *argv[1:4]) if argv[0] == "synthesis" else job(spark, argv[1], argv[2])
+        report = job(spark, *argv[1:5]) if argv[0] == "synthesis" else job(spark, argv[1], argv[2])
     report.show(200, truncate=False)
 
 
