@@ -34,9 +34,9 @@ def _count_by(df: DataFrame, output: str, part: F.Column, measure: str) -> DataF
                     F.lit(measure).alias("measure"), "n"))
 
 
-def _written_rows(spark: SparkSession, path: str, output: str, part: str | F.Column) -> DataFrame:
-    """Rows of a written CSV set, counted per ``part`` (read back from the files)."""
-    back = spark.read.options(header="true", nullValue=NA_TEXT).csv(path)
+def _written_rows(spark: SparkSession, written: str | DataFrame, output: str, part: str | F.Column) -> DataFrame:
+    """Rows of a written CSV set, given by its path or as read back, counted per ``part``."""
+    back = spark.read.options(header="true", nullValue=NA_TEXT).csv(written) if isinstance(written, str) else written
     return _count_by(back, output, F.col(part) if isinstance(part, str) else part, "rows_written")
 
 
@@ -71,17 +71,23 @@ def synthesis_uploads(spark: SparkSession, tables: str, folder: str, name: str =
     return _union(report)
 
 
+def _campaigns(t: SurveyTables) -> DataFrame:
+    """Every campaign that the tables know, with seabed points or without."""
+    return t.survey_samples.select("campaignid").union(t.seabed_points.select("campaignid")).distinct()
+
+
 def label_counts(spark: SparkSession, tables: str, folder: str) -> DataFrame:
     """Benthos and relief point counts per campaign, and the label lineages without a code.
 
-    Each campaign's counts go to their own folder, named from the campaign id;
-    rerunning a campaign replaces only its folder.
+    Each campaign's counts go to their own folder of a campaign store; a rerun
+    replaces the campaigns of ``tables``, those that lost all their points included,
+    and leaves others as they are.
     """
     t = SurveyTables(spark, tables)
     resolved = habitat.resolve_labels(t.seabed_points, t.label_scheme, t.benthic_classes)
     base = folder.rstrip("/")
-    benthos = write_per_campaign(habitat.benthos_counts(resolved), base, "benthos-count")
-    relief = write_per_campaign(habitat.relief_counts(resolved), base, "benthos-relief")
+    benthos = write_per_campaign(habitat.benthos_counts(resolved), base, "benthos-count", _campaigns(t))
+    relief = write_per_campaign(habitat.relief_counts(resolved), base, "benthos-relief", _campaigns(t))
     unmapped = write_csv(habitat.unmapped_labels(resolved), f"{base}/checks/unmapped_labels")
     return _union([_written_rows(spark, benthos, "benthos-count", "campaignid"),
                    _written_rows(spark, relief, "benthos-relief", "campaignid"),
@@ -92,7 +98,7 @@ def habitat_upload(spark: SparkSession, tables: str, folder: str) -> DataFrame:
     """The archive's habitat and relief uploads, after the point-count and coverage checks.
 
     The two checks are written first, under ``checks/``; the uploads follow,
-    one folder per campaign with the sample column written as ``opcode``.
+    one folder of a campaign store per campaign, with the sample column written as ``opcode``.
     """
     t = SurveyTables(spark, tables)
     base = folder.rstrip("/")
@@ -103,8 +109,8 @@ def habitat_upload(spark: SparkSession, tables: str, folder: str) -> DataFrame:
                   f"{base}/checks/habitat_metadata_coverage"),
     ]
     resolved = habitat.resolve_labels(t.seabed_points, t.label_scheme, t.benthic_classes)
-    benthos = write_per_campaign(habitat.habitat_upload_benthos(resolved), base, "benthos-count")
-    relief = write_per_campaign(habitat.habitat_upload_relief(resolved), base, "benthos-relief")
+    benthos = write_per_campaign(habitat.habitat_upload_benthos(resolved), base, "benthos-count", _campaigns(t))
+    relief = write_per_campaign(habitat.habitat_upload_relief(resolved), base, "benthos-relief", _campaigns(t))
     return _union([_written_rows(spark, written[0], "wrong_point_count", "layer"),
                    _written_rows(spark, written[1], "habitat_metadata_coverage", "layer"),
                    _written_rows(spark, benthos, "benthos-count", "campaignid"),

@@ -14,6 +14,9 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Checkpointed intermediates are removed once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep their running totals on the executors' disks, not in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

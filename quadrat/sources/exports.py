@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from quadrat.functions.columns import ensure_columns, method_of, numeric_text
+from quadrat.sources.campaign_store import read_store, replace_campaigns
 
 NA_TEXT = "NA"
 
@@ -325,17 +326,17 @@ def write_per_method(df: DataFrame, folder: str, name: str, kind: str,
     return written
 
 
-def write_per_campaign(df: DataFrame, folder: str, kind: str) -> str:
-    """One file set per campaign under ``<folder>/<kind>/campaign=<campaignid>``.
+def write_per_campaign(df: DataFrame, folder: str, kind: str, campaigns: DataFrame | None = None) -> DataFrame:
+    """Replace the campaigns' rows in the CSV campaign store ``<folder>/<kind>``; returns all its current rows.
 
-    Dynamic partition overwrite replaces only the campaigns present in ``df``,
-    so rerunning one campaign leaves the others' files untouched.
+    ``campaigns`` (campaignid) names what this run covers: one of them without
+    rows in ``df`` is empty from then on.  Without it, only the campaigns that
+    ``df`` has rows for are replaced.  All others stay as they are.
     """
     path = f"{folder.rstrip('/')}/{kind}"
-    (df.withColumn("campaign", F.col("campaignid"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .options(**CSV_WRITE_OPTIONS).partitionBy("campaign").csv(path))
-    return path
+    replace_campaigns(df, path, campaigns, "csv", CSV_WRITE_OPTIONS)
+    schema = ", ".join(f"`{name}` {type_name}" for name, type_name in df.dtypes)
+    return read_store(df.sparkSession, path, schema, "csv", CSV_READ_OPTIONS)
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:

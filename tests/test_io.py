@@ -74,11 +74,14 @@ def test_per_method_and_per_campaign_writers(spark, tmp_path):
     written = exports.write_per_method(df, str(tmp_path / "up"), "bay", "count")
     boss = spark.read.options(header="true").csv(written["BOSS"])
     assert boss.columns == ["campaignid", "period", "count"] and boss.count() == 2
-    path = exports.write_per_campaign(df, str(tmp_path / "pc"), "benthos-count")
-    exports.write_per_campaign(df.where(F.col("sample") == "1").withColumn("count", F.lit(9.0)),
-                               str(tmp_path / "pc"), "benthos-count")
-    back = {r["sample"]: r["count"] for r in spark.read.options(header="true").csv(path).collect()}
-    assert back == {"1": "9.0", "2": "4.0", "5": "1.0"}
+    exports.write_per_campaign(df, str(tmp_path / "pc"), "benthos-count")
+    changed = df.where(F.col("sample") == "1").withColumn("count", F.lit(9.0))
+    back = exports.write_per_campaign(changed, str(tmp_path / "pc"), "benthos-count")
+    assert {r["sample"]: r["count"] for r in back.collect()} == {"1": 9.0, "2": 4.0, "5": 1.0}
+    # A campaign that the run covers but has no rows for loses its old ones.
+    covered = df.where(F.col("sample") != "5").select("campaignid")
+    back = exports.write_per_campaign(changed, str(tmp_path / "pc"), "benthos-count", covered)
+    assert {r["sample"]: r["count"] for r in back.collect()} == {"1": 9.0, "5": 1.0}
 
 
 def test_points_and_periods_exports_are_typed_and_renamed(spark, tmp_path):

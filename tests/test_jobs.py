@@ -31,9 +31,9 @@ def test_label_and_habitat_jobs_write_one_folder_per_campaign(spark, data_root,
     upload = _report(jobs.habitat_upload(spark, tables, str(tmp_path / "upload")))
     relief = sum(n for (o, _, _), n in upload.items() if o == "benthos-relief")
     assert relief == queries.habitat_upload_relief(spark, tables).count()
-    folders = {p.name for p in (tmp_path / "upload" / "benthos-count").iterdir() if p.is_dir()}
+    folders = {p.name for p in (tmp_path / "upload" / "benthos-count" / "batches").glob("*/*") if p.is_dir()}
     campaigns = {r[0] for r in queries.habitat_upload_benthos(spark, tables)
-                 .select(F.concat(F.lit("campaign="), "campaignid")).distinct().collect()}
+                 .select(F.concat(F.lit("campaign=id-"), "campaignid")).distinct().collect()}
     assert folders == campaigns
 
 

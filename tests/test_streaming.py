@@ -52,6 +52,21 @@ def test_streamed_maxn_equals_batch_maxn_across_batches_and_restart(spark, tmp_p
                                                          ("2", None): 3.0}
 
 
+def test_maxn_stays_right_over_many_batches_with_voided_and_falling_frames(spark, tmp_path):
+    # The highest frame is voided by an unreadable number, another falls by a negative one, a taxon without a name rises late.
+    arrivals = [pt("1", 1, "a", "9"), pt("2", 1, "b", "4"), pt("1", 2, "a", "5"), pt("1", 1, "a", "12f"), pt("2", 1, "b", "-3"),
+                pt("2", 2, None, "1"), pt("1", 3, "a", "6"), pt("2", 2, None, "2")]
+    samples = spark.createDataFrame([(C, "1", "Yes"), (C, "2", "Yes")], "campaignid string, sample string, successful_count string")
+    source, places = str(tmp_path / "in"), (str(tmp_path / "out"), str(tmp_path / "state"))
+    for k, row in enumerate(arrivals):
+        spark.createDataFrame([row], POINTS).coalesce(1).write.mode("append").parquet(source)
+        maxn_stream.run_maxn_stream(spark, source, samples, spark.createDataFrame([], POINTS).schema, *places, full_every=3)
+        want = abundance.maxn_by_stage(spark.createDataFrame(arrivals[: k + 1], POINTS), samples)
+        assert rows_of(maxn_stream.current_maxn(spark, places[0])) == rows_of(want), k
+    # A batch between two full ones holds only the group it touched; a full one holds all.
+    assert [spark.read.parquet(f"{places[0]}/maxn/batch_id={k}").count() for k in (5, 6, 7)] == [1, 3, 1]
+
+
 def test_length_alerts_resume_without_repeats(spark, tmp_path):
     schema = ("campaignid string, opcode string, sample string, family string, genus string, "
               "species string, length_mm double, precision_mm double, range_mm double, rms_mm double")
