@@ -4,7 +4,7 @@ Documents and items that share a seed (a run of ``least`` words) are aligned by
 the longest match between words not yet covered is marked first, then the next, until none of
 ``least`` words is left; matches are found by running Karp-Rabin hashes. As tiles may lie in any
 order, an item whose passages were reordered is caught as well. A document leaks an item if
-tiles cover enough of the item's words.
+tiles cover enough of the item's words. Items shorter than a seed are sought as a whole.
 """
 
 from __future__ import annotations
@@ -23,7 +23,9 @@ from quadrat.llm.common import columns, map_batches, slices
 #: Words of benchmark items that are sent to the workers at once; more take further passes.
 BLOCK_WORDS = 5_000_000
 
-_WORD = re.compile(r"\w+")
+#: Scripts written without spaces (Thai to Lao, Burmese, Khmer, Japanese, Chinese): each character is a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[^\W{_UNSPACED}]+|[{_UNSPACED}]")
 _FOUND = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("coverage", pa.float64()), ("tiles", pa.int64())])
 _BASE, _OUTSIDE = np.uint64(0x9E3779B97F4A7C15), -1
 
@@ -82,25 +84,38 @@ class _Items:
         self.vocabulary: dict[str, int] = {}
         number = self.vocabulary
         self.words = [np.array([number.setdefault(w, len(number)) for w in words], np.int64) for _, words in rows]
-        self.seeds: dict[int, set[int]] = defaultdict(set)
+        # Seeds by their number of words: ``least``, or all words of a shorter item.
+        self.seeds: dict[int, dict[int, set[int]]] = defaultdict(lambda: defaultdict(set))
         for at, words in enumerate(self.words):
-            for seed in _window_hashes(words, min(least, len(words))).tolist():
-                self.seeds[seed].add(at)
-        self.sorted = np.array(sorted(self.seeds), np.uint64)
+            size = min(least, len(words))
+            for seed in _window_hashes(words, size).tolist():
+                self.seeds[size][seed].add(at)
+        self.seeds = {size: dict(seeds) for size, seeds in self.seeds.items()}  # as a broadcast can hold it
+        self.sorted = {size: np.array(sorted(seeds), np.uint64) for size, seeds in self.seeds.items()}
 
     def covered(self, text: str | None) -> Iterator[tuple[int, float, int]]:
         """Each item that shares a seed with the text: its id, covered share and tile count."""
         get = self.vocabulary.get
         words = np.array([get(w, _OUTSIDE) for w in _WORD.findall((text or "").lower())], np.int64)
-        hashes = _window_hashes(words, self.least)
-        if not len(hashes) or not len(self.sorted):
-            return
-        at = np.minimum(np.searchsorted(self.sorted, hashes), len(self.sorted) - 1)
-        hits = np.flatnonzero(self.sorted[at] == hashes)
+        for size in self.seeds:
+            places = self._places(words, size)
+            if size == self.least:
+                yield from self._tiled(words, places)
+                continue
+            for item, starts in places.items():
+                if any((words[at : at + size] == self.words[item]).all() for at in starts):
+                    yield self.ids[item], 1.0, 1
+
+    def _places(self, words: np.ndarray, size: int) -> dict[int, list[int]]:
+        """Where in the text seeds of ``size`` words of each item start."""
+        hashes, known = _window_hashes(words, size), self.sorted[size]
         places = defaultdict(list)
-        for hit in hits.tolist():
-            for item in self.seeds[int(hashes[hit])]:
+        for hit in np.flatnonzero(known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes).tolist():
+            for item in self.seeds[size][int(hashes[hit])]:
                 places[item].append(hit)
+        return places
+
+    def _tiled(self, words: np.ndarray, places: dict[int, list[int]]) -> Iterator[tuple[int, float, int]]:
         for item, starts in places.items():
             # Words outside the shared seeds can't lie in a tile.
             inside = np.zeros(len(words) + 1, bool)
@@ -118,7 +133,7 @@ def _blocks(benchmark: DataFrame, least: int) -> Iterator[_Items]:
     rows, size = [], 0
     for row in columns(benchmark, item_id="long", text="string").distinct().orderBy("item_id", "text").toLocalIterator():
         words = _WORD.findall((row["text"] or "").lower())
-        if len(words) < least:
+        if not words:
             continue
         rows.append((row["item_id"], words))
         size += len(words)
@@ -133,9 +148,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float
     """The benchmark items (item_id, text) that documents (doc_id, text) hold.
 
     Returns doc_id, item_id, coverage (share of the item's words in tiles of ``least`` words or
-    more) and tiles (their number) where the coverage is reached. Case and punctuation don't
-    count. Null and empty texts match nothing, nor do items of fewer than ``least`` words;
-    repeated rows give repeated results.
+    more) and tiles (their number) where the coverage is reached. An item of fewer words is held
+    where all of them follow each other, so one of a single common word is held by most texts.
+    Case and punctuation don't count, and in scripts without spaces each character is a word.
+    Null and empty texts and items match nothing; repeated rows give repeated results.
     """
     schema = "doc_id long, item_id long, coverage double, tiles long"
     texts = columns(docs, doc_id="long", text="string")
@@ -155,7 +171,10 @@ def leaks(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame, least: int = 5, coverage: float = 0.8) -> DataFrame:
-    """The rows of ``docs`` (with a column text) that hold no item of ``benchmark``."""
+    """The rows of ``docs`` (with a column text) that hold no item of ``benchmark``, as :func:`leaks` finds them.
+
+    Null and empty texts hold none and stay, as do repeated rows and all columns.
+    """
     for block in _blocks(benchmark, least):
         sent = docs.sparkSession.sparkContext.broadcast(block)
 

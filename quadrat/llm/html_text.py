@@ -33,9 +33,11 @@ PARTS = frozenset("blockquote ul ol dl table figure".split())
 #: Elements that never belong to the main text, and the class, id and role names that mark such elements.
 OUTSIDE = frozenset("nav footer aside form fieldset dialog menu".split())
 MARKS = """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu
-breadcrumb breadcrumbs sidebar complementary footer contentinfo masthead topbar toolbar comment comments disqus reply replies respond cookie
-cookies consent gdpr notice notices alert popup modal dialog overlay newsletter subscribe subscription signup login share sharing social
-related recommended recommendations pagination pager search widget""".split()
+breadcrumb breadcrumbs sidebar complementary footer contentinfo masthead topbar toolbar comment comments disqus cookie
+cookies consent gdpr notice notices alert popup modal dialog overlay newsletter subscribe subscription signup login share sharing
+pagination pager widget""".split()
+#: Names that articles use for sections of their own as well; there only what reads as a list of links or a label is outside.
+HINTS = "reply replies respond social related recommended recommendations search".split()
 #: Words of place and shape that a mark may be joined with, as in site-footer or comment-list; others, as in no-sidebar, tell of the layout.
 PLACES = """site page main global primary secondary top bottom left right side header inner outer area block box bar list item items link links
 wrap wrapper container section module panel form thread title body text unit slot space post posts article articles stories entry blog button
@@ -43,7 +45,12 @@ buttons""".split()
 #: Elements around the main text, not marked as outside it, that a page's frame consists of.
 HEADERS = frozenset("header banner logo brand branding tagline copyright legal site-header page-header main-header top-header site-title site-info".split())
 
-_MARKED = re.compile(r"(?:(?:{1}|\d\w*)[-_]+)*(?:{0})(?:[-_]+(?:{0}|{1}|\d\w*))*|(?:is-|visually-)?hidden|side-bar".format("|".join(MARKS), "|".join(PLACES)))
+_NAMED = r"(?:(?:{1}|\d\w*)[-_]+)*(?:{0})(?:[-_]+(?:{0}|{1}|\d\w*))*"
+_MARKED = re.compile(_NAMED.format("|".join(MARKS), "|".join([*PLACES, *HINTS])) + "|(?:is-|visually-)?hidden|side-bar")
+_HINTED = re.compile(_NAMED.format("|".join(HINTS), "|".join(PLACES)))
+_SENTENCE = re.compile(r"[.!?…。！？]")
+#: Whether an element is outside the main text: no, yes, or as its content tells.
+_INSIDE, _OUTSIDE, _PERHAPS = 0, 1, 2
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<skip>script|style|noscript|template|textarea|select|button|svg|iframe|object|title)\b[^>]*>.*?(?:</(?P=skip)\s*>|\Z)"
@@ -57,17 +64,21 @@ _TEMPLATES, _SALTS = 5000, 32
 _DEEPEST = 100
 
 
-def _name(tag: str, attributes: str) -> tuple[str, bool]:
+def _name(tag: str, attributes: str) -> tuple[str, int]:
     """An element's name in a wrapper (tag, classes and id without digits), and whether it is outside the main text."""
     if not attributes.strip(" /"):
-        return tag, tag in OUTSIDE
+        return tag, int(tag in OUTSIDE)
     marks = [w for m in _NAMES.finditer(attributes) for w in (m[2] or m[3] or m[4] or "").lower().split()]
-    outside = tag not in ("body", "main", "article") and (
-        tag in OUTSIDE or any(map(_MARKED.fullmatch, marks)) or bool(_HIDDEN.search(attributes)))
+    outside = _INSIDE
+    if tag not in ("body", "main", "article"):
+        if tag in OUTSIDE or any(map(_MARKED.fullmatch, marks)) or _HIDDEN.search(attributes):
+            outside = _OUTSIDE
+        elif any(map(_HINTED.fullmatch, marks)):
+            outside = _PERHAPS
     return ".".join([tag, *sorted({re.sub(r"\d+", "0", w) for w in marks})]), outside
 
 
-def events(html: str) -> Iterator[tuple[str, str, bool]]:
+def events(html: str) -> Iterator[tuple[str, str, int]]:
     """The token stream of a page: (open, name, outside), (close, name, False), (text, raw, in a link) and (break, the block's tag or "" at its end, False).
 
     Elements end where their end tag or that of an enclosing element stands; stray end tags
@@ -97,6 +108,8 @@ def events(html: str) -> Iterator[tuple[str, str, bool]]:
                         break
             continue
         name, outside = _name(tag, token["attributes"])
+        if tag == "footer" and any(open_tag == "blockquote" for open_tag, _ in stack[-3:]):
+            outside = _INSIDE  # names who is quoted
         if block or tag in CONTAINERS:
             in_link = False
             if stack and stack[-1][0] == "p":
@@ -117,31 +130,38 @@ def page_events(html: str | None) -> list[tuple[str, str, bool]]:
     An element that holds most of the text isn't outside it, whatever its marks, unless it is a
     long comment section or advert beside a short article: a headline or article stands beside
     it, and it has neither headline nor main element. A header outside articles that has no
-    headline is the site's, so it is outside.
+    headline is the site's, so it is outside. An element of an article that is outside only
+    perhaps stays if it holds sentences and more text beside links than in them.
     """
     found = list(events(html or ""))
-    size = heads = titles = articles = around = 0  # around: main elements and articles that are open
+    size = links = sentences = heads = titles = articles = around = 0  # around: main elements and articles that are open
     path, closed = [], []
     for at, (kind, value, flag) in enumerate(found):
         if kind == "text":
-            size += 0 if flag or value.isspace() else len(value)
+            if flag:
+                links += len(value)
+            elif not value.isspace():
+                size += len(value)
+                sentences += bool(_SENTENCE.search(value))
         elif kind == "break":
             heads += value == "h1"
             titles += value in ("h1", "h2", "h3")
         elif kind == "open":
             tag = value.split(".")[0]
             header = not around and not HEADERS.isdisjoint(value.split("."))
-            path.append((at, flag or header, flag, size, heads, titles, articles, around))
+            path.append((at, flag or header, flag, size, links, sentences, heads, titles, articles, around))
             heads += tag == "main"
             articles += tag == "article"
             around += tag in ("main", "article")
         elif path:
-            start, marked, outside, held, inner_heads, inner_titles, inner_articles, around = path.pop()
-            if marked:
+            start, marked, outside, held, linked, said, inner_heads, inner_titles, inner_articles, around = path.pop()
+            if outside == _PERHAPS and around and sentences > said and size - held > links - linked:
+                found[start] = ("open", found[start][1], False)
+            elif marked:
                 closed.append((start, outside, size - held, heads - inner_heads, titles - inner_titles, articles - inner_articles, around))
     for start, outside, held, inner_heads, inner_titles, inner_articles, above in closed:
         most = 2 * held > size and (inner_heads or heads + articles == inner_articles + above)
-        found[start] = ("open", found[start][1], not most and (outside or not inner_titles))
+        found[start] = ("open", found[start][1], not most and (bool(outside) or not inner_titles))
     return found
 
 

@@ -73,7 +73,8 @@ def canonical(text: Column) -> Column:
     """``text`` line by line in canonical form: lower case, single spaces, no punctuation, no
     copyright lines, one spelling of each word. Line breaks stay."""
     lower = F.lower(text)
-    copyright_line = r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*$"
+    # Either with a year, or with the sign and a name, but not the blank form "copyright (c) <year> <name>" that some licences end with.
+    copyright_line = r"(?m)^[^\p{L}\p{N}\n]*(?:(?:copyright\b|\(c\)|©)[^\n]*\d{4}[^\n]*|(?:copyright\s*(?:\(c\)|©)|©)[^\n<\[{]*)$"
     # Copyright lines and rare spellings are sought with plain searches before any rewriting.
     noted = lower.contains("copyright") | lower.contains("(c)") | lower.contains("©")
     plain = F.regexp_replace(F.when(noted, F.regexp_replace(lower, copyright_line, "")).otherwise(lower), r"[^\p{L}\p{N}\n]+", " ")

@@ -2,9 +2,9 @@
 
 Fixed base rules reject texts that are too short or mostly repeat themselves. The other limits
 come from the corpus: mergeable quantile sketches of three ratios per (lang, source) give each
-group's median and lower spread, and a text far above its group's median is rejected. Groups of
-few texts use the merged sketch of their language, or else of the whole corpus. As only the
-lower half of a distribution sets its limit, up to half of a group may be junk.
+group's median and lower spread, and a text far above its group's median is rejected. The fewer
+texts a group has, the more its limits lean on those of its language, and these on those of the
+whole corpus, without a size at which they jump. As only the lower half of a distribution sets its limit, up to half of a group may be junk.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ METRICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
 RATIOS = {"symbols": ("n_symbols", 0.25), "same": ("n_same_words", 0.25), "length": ("word_chars", 3.0)}
 #: Multiple of the distance from the 5th percentile to the median that rejects.
 SPREADS = 8
-#: Texts that a group needs for limits of its own.
-LEAST_TEXTS = 200
+#: Texts of a group at which its own limits weigh as much as those of its language.
+EVEN_TEXTS = 50
 
 _WINDOW = 5
 _SYMBOLS, _SPACES = "#*$%&|<>", " \t\n\v\f\r"
@@ -82,27 +82,27 @@ def limits(measured: DataFrame) -> DataFrame:
         return sketches.groupBy(*keys).agg(
             F.sum("n").alias("n"), *[F.kll_merge_agg_double(name).alias(name) for name in RATIOS])
 
-    own = sketches.select("lang", "source", _limits("own"))
-    language = merged("lang").select(F.col("lang").alias("of"), _limits("language"))
-    corpus = merged().select(_limits("corpus", least=1)).first()["corpus"]
-    corpus = F.struct(*(F.lit(corpus[name] if corpus else None).cast("double").alias(name) for name in RATIOS))
-    joined = own.join(language, own["lang"].eqNullSafe(language["of"]), "left")
-    limit = F.coalesce("own", "language", corpus).alias("limit")
+    corpus = merged().select(*map(_limit, RATIOS)).first()
+    language = merged("lang").select(F.col("lang").alias("of"), *[_leaning(name, F.lit(corpus[name]).cast("double")).alias(f"of_{name}") for name in RATIOS])
+    joined = sketches.join(language, sketches["lang"].eqNullSafe(language["of"]))
     # Staged, so that its known size lets the texts stay where they are when they meet their limits.
-    return stage(joined.select("lang", "source", limit).select("lang", "source", *[F.col(f"limit.{name}").alias(f"max_{name}") for name in RATIOS]), "limits")
+    return stage(joined.select("lang", "source", *[_leaning(name, F.col(f"of_{name}")).alias(f"max_{name}") for name in RATIOS]), "limits")
 
 
 def _ratio(name: str) -> Column:
     return F.try_divide(F.col(RATIOS[name][0]).cast("double"), F.col("n_words"))
 
 
-def _limits(alias: str, least: int = LEAST_TEXTS) -> Column:
-    """The limits that a row of sketches gives; null where it holds too few texts."""
-    def limit(name: str) -> Column:
-        low, middle = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.05, 0.5))
-        return (middle + F.greatest(SPREADS * (middle - low), F.lit(RATIOS[name][1]))).alias(name)
+def _limit(name: str) -> Column:
+    """The limit that a row's sketch of a ratio gives; null without texts."""
+    low, middle = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.05, 0.5))
+    return F.when(F.col("n") > 0, middle + F.greatest(SPREADS * (middle - low), F.lit(RATIOS[name][1]))).alias(name)
 
-    return F.when(F.col("n") >= least, F.struct(*map(limit, RATIOS))).alias(alias)
+
+def _leaning(name: str, wider: Column) -> Column:
+    """A row's own limit and that of the wider group, weighed by the square of the row's number of texts."""
+    weight = F.pow("n", F.lit(2)) / (F.pow("n", F.lit(2)) + EVEN_TEXTS**2)
+    return weight * _limit(name) + (1 - weight) * wider
 
 
 def judge(measured: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -28,6 +28,9 @@ def prose(seed: int, words: int, syllables: str = "ka lo mi ne ru ta so ve") ->
     return " ".join("".join(draw.choices(syllables.split(), k=draw.randint(1, 4))) for _ in range(words))
 
 
+#: Where many systems keep whole licence texts.
+SYSTEM_LICENSES = "/usr/share/common-licenses"
+
 #: Nulls in each column, empty, blank and very long texts, repeated rows, marks of other scripts.
 ODD = [(1, None, "en", "a"), (2, "", "en", None), (None, prose(1, 40), None, None), (3, " \n\t\x0b  ", None, "b"), (4, prose(1, 40), "en", "a"),
        (4, prose(1, 40), "en", "a"), (5, prose(2, 60_000), "fr", "a"), (6, "word " * 30, "de", "a"), (7, "été ́ 漢字 ½ <|endoftext|>  x", "fr", "b"),
@@ -180,6 +183,18 @@ def test_quality_limits_adapt_to_their_group(spark):
     assert kept == {r[0] for r in code + plain}
 
 
+def test_quality_limits_differ_by_group_and_size_without_a_jump(spark):
+    # Made-up sources that hold 0 to 5, 4 to 11, or 8 to 15 symbols in 20 words, the last in few texts.
+    def texts(source: str, count: int, low: int, wide: int) -> list[tuple]:
+        return [(k, " ".join(["#"] * (low + k % wide) + prose(k, 20 - low - k % wide).split()), "en", source) for k in range(count)]
+
+    rows = texts("plain", 400, 0, 6) + texts("marked", 400, 4, 8) + texts("few", 12, 8, 8)
+    found = {r.source: r.max_symbols for r in quality.limits(quality.measure(table(spark, rows))).collect()}
+    own = {r.source: r.max_symbols for r in quality.limits(quality.measure(table(spark, texts("few", 400, 8, 8)))).collect()}
+    assert 0.6 < found["plain"] < 1.2 and found["marked"] > found["plain"] + 0.3
+    assert found["few"] != own["few"]
+
+
 def test_quality_of_odd_rows(docs):
     kept = quality.keep_good(docs)
     assert kept.columns == docs.columns
@@ -285,6 +300,16 @@ def test_decontamination_catches_reordered_passages(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 7, 8]
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Made-up items: three words, a Chinese and a Thai sentence without spaces.
+    chinese, thai = "水在一百度时会沸腾吗", "น้ำเดือดที่กี่องศา"
+    benchmark = spark.createDataFrame([(1, "Why oceans boil?"), (2, chinese), (3, thai), (4, "?!")], "item_id long, text string")
+    rows = [(1, "Nobody knows why, oceans boil. " + prose(1, 30)), (2, "他问：" + chinese + "？然后走了。"), (3, "ถาม" + thai), (4, "why boil oceans"), (5, chinese[::-1]), (6, "Why oceans"), (7, "")]
+    docs = table(spark, rows)
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in decontaminate.leaks(docs, benchmark).collect()) == [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)]
+    assert sorted(r.doc_id for r in decontaminate.keep_clean(docs, benchmark).collect()) == [4, 5, 6, 7]
+
+
 def test_benchmark_blocks_find_the_same(spark, monkeypatch, docs):
     benchmark = spark.createDataFrame([(k, prose(k, 40)) for k in range(5)], "item_id long, text string")
     want = sorted(map(tuple, decontaminate.leaks(docs, benchmark).collect()), key=str)
@@ -327,6 +352,21 @@ def test_entire_licenses_and_headers_of_several_lines(spark):
     assert sorted((r.doc_id, r.license_id, r.line) for r in found.collect()) == [(1, "BSD-3-Clause", 0), (2, "BSD-2-Clause", 0), (3, "Apache-2.0", 3)]
 
 
+def test_copyright_lines_without_a_year_do_not_count(spark):
+    mit = dict(licenses.TEXTS)["MIT"]
+    head, body = mit.split("\n\n", 1)
+    rows = [(1, f"{head}\n\nCopyright (c) Some Company Inc.\n\n{body}"), (2, f"{head}\n\n© Some Person\n\n{body}"), (3, f"{head}\n\nCopyright notices matter.\n\n{body}")]
+    assert {(r.doc_id, r.line) for r in licenses.find_licenses(table(spark, rows), licenses.known_licenses(spark)).collect()} == {(1, 0), (2, 0)}
+
+
+@pytest.mark.skipif(not os.path.isdir(SYSTEM_LICENSES), reason="the system has no licence texts")
+def test_known_digests_fit_the_canonical_form(spark):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2", "GPL-3", "LGPL-2.1", "LGPL-3", "MPL-2.0"]
+    rows = [(k, open(os.path.join(SYSTEM_LICENSES, name), encoding="utf-8").read()) for k, name in enumerate(names)]
+    found = licenses.find_licenses(table(spark, rows), licenses.known_licenses(spark)).where("line = 0")
+    assert {r.doc_id for r in found.collect()} == set(range(len(names)))
+
+
 def test_licenses_in_odd_rows(spark, docs):
     assert licenses.find_licenses(docs, licenses.known_licenses(spark)).isEmpty()
 
@@ -396,6 +436,18 @@ def test_layout_classes_do_not_hide_the_text(spark):
     assert texts_of(spark, rows) == [text, text, text, f"H\n\n{text}", "Short", text]
 
 
+def test_sections_of_an_article_are_kept_whatever_their_name(spark):
+    # Made-up article parts whose names also mark menus and the like, and such menus beside them.
+    kept = ['<section id="related"><h2>Related work</h2><p>Others <a href="/a">tried</a> this before.</p></section>', '<section id="search"><p>We looked for it everywhere.</p></section>',
+            '<div class="reply"><p>No, never.</p></div>', '<p class="social">In social terms it failed.</p>', "<blockquote><p>Be brief.</p><footer>A. Writer</footer></blockquote>"]
+    texts = ["Related work\n\nOthers tried this before.", "We looked for it everywhere.", "No, never.", "In social terms it failed.", "Be brief.\n\nA. Writer"]
+    dropped = ['<div class="related"><p>See also</p><ul><li><a href="/b">Ten more things. Read on!</a></li></ul></div>', '<div class="search"><label>Search</label></div>', '<div class="ad">Buy now.</div>',
+               '<div class="comments"><div class="reply"><p>I agree with you.</p></div></div>', '<div class="social"><a href="/s">Follow us.</a></div>']
+    lead = prose(1, 60)
+    rows = [page(k, f"<article><h1>H</h1><p>{lead}</p>{part}{dropped[k]}</article>") for k, part in enumerate(kept)]
+    assert texts_of(spark, rows) == [f"H\n\n{lead}\n\n{text}" for text in texts]
+
+
 def test_wrappers_hold_optional_and_repeated_groups():
     wrapper = html_text.page_wrapper("<body><h1>a</h1><p>b<p>c</body>")
     html_text.merge(wrapper, html_text.page_wrapper("<body><h1>a</h1><div>x</div><p>b</p></body>"))
