@@ -16,13 +16,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrat.llm.common import columns, map_batches, slices, stage
 
-#: Labelled texts per language, and characters from each, that its automaton is built on.
-TEXTS, CHARACTERS = 150, 200
+#: Labelled texts drawn per language, and characters of them that its automaton is built on at most.
+TEXTS, CHARACTERS = 150, 50_000
+#: Texts that are shorter by this many characters are taken first, so that many fit.
+_LENGTH_STEP = 1000
 #: Characters that one lane parses; a phrase ends with its lane.
 LANE = 256
 _PAD, _SPACE, _FIRST = 0, 1, 2
@@ -148,19 +150,20 @@ def fit(samples: dict[str, list[str]]) -> Languages:
 def train(docs: DataFrame, usable: Column) -> Languages:
     """Learn the languages of ``docs`` (doc_id, text, lang) where ``usable``, a condition on doc_id, holds.
 
-    Each language is learned from about TEXTS texts, chosen by a hash, and CHARACTERS from the middle of each.
+    A hash draws about TEXTS texts of each language. As many of them as CHARACTERS allows are
+    learned from whole, shorter ones first, at least one; the order of rows doesn't matter.
     """
     labelled = columns(docs, doc_id="long", text="string", lang="string").where("lang IS NOT NULL AND text <> ''").where(usable)
     # One row per language; staged, so that its known size lets the texts stay where they are.
     shares = stage(labelled.groupBy("lang").agg((F.lit(1.2 * TEXTS) / F.count("*")).alias("share")), "languages")
-    draw = F.pmod(F.xxhash64(F.lit("languages"), "doc_id"), F.lit(1 << 30)) / (1 << 30)
-    middle = F.substring("text", F.greatest(F.lit(1), F.floor(F.length("text") / 2 - CHARACTERS / 2).cast("int")), F.lit(CHARACTERS))
-    chosen = labelled.join(shares, "lang").where(draw < F.col("share")).select("lang", middle.alias("text"))
+    draw = F.pmod(F.xxhash64(F.lit("languages"), "doc_id", "text"), F.lit(1 << 30)) / (1 << 30)
+    drawn = labelled.join(shares, "lang").select("lang", "text", "share", draw.alias("draw")).where("draw < share")
+    order = Window.partitionBy("lang").orderBy(F.floor(F.length("text") / _LENGTH_STEP), "draw", "text")
+    chosen = drawn.select("lang", "text", F.row_number().over(order).alias("rank"),
+                          F.sum(F.length("text")).over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("characters"))
     samples: dict[str, set[str]] = {}
-    for row in chosen.toLocalIterator():
-        texts = samples.setdefault(row["lang"], set())
-        if len(texts) < TEXTS:
-            texts.add(row["text"])
+    for row in chosen.where((F.col("characters") <= CHARACTERS) | (F.col("rank") == 1)).toLocalIterator():
+        samples.setdefault(row["lang"], set()).add(row["text"])
     return fit({language: sorted(texts) for language, texts in samples.items()})
 
 
