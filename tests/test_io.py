@@ -66,6 +66,25 @@ def test_upload_round_trip_keeps_rows_nulls_and_headers(spark, tmp_path):
     assert out == [("count", 3, 3, True, 0, 0), ("empty", 0, 0, True, 0, 0)]
 
 
+def test_equal_tables_are_not_compared_row_by_row(spark, tmp_path, monkeypatch):
+    df = spark.createDataFrame([("a", None, 1.5), (None, "a", -0.0), (None, "a", -0.0)], "x string, y string, z double")
+
+    def refuse(*_):
+        raise AssertionError("rows compared one by one")
+    monkeypatch.setattr(type(df), "exceptAll", refuse)
+    assert rows_of(roundtrip.stage_and_reload(spark, {"t": df}, str(tmp_path / "staged"))) == [("t", 3, 3, 0, 0)]
+    assert rows_of(roundtrip.upload_round_trip(spark, {"t": df}, str(tmp_path / "upload"))) == [("t", 3, 3, True, 0, 0)]
+
+
+def test_rows_changed_on_the_way_are_counted(spark, tmp_path):
+    # Made-up rows: the text NA comes back as NULL, a value moves to another column, a repeated row gets lost.
+    df = spark.createDataFrame([("NA", "b"), ("c", None), ("d", "d"), ("d", "d")], "x string, y string")
+    assert rows_of(roundtrip.upload_round_trip(spark, {"t": df}, str(tmp_path / "upload"))) == [("t", 4, 4, True, 1, 1)]
+    damaged = spark.createDataFrame([("NA", "b"), (None, "c"), ("d", "d")], "x string, y string")
+    found = roundtrip._write_and_compare(df, lambda out: out.write.parquet(str(tmp_path / "kept")), lambda: damaged)
+    assert found == (4, 3, 2, 1)
+
+
 def test_per_method_and_per_campaign_writers(spark, tmp_path):
     df = spark.createDataFrame(
         [("2024-04_Bay_BOSS", "1", 3.0), ("2024-04_Bay_stereo-BRUVs", "2", 4.0),
