@@ -80,3 +80,10 @@ def test_maxn_never_exceeds_summed_number(spark, obs):
         best = max(per_frame.values(), default=0)
         assert got.get(stage, 0.0) == (best if best > 0 else 0.0)
         assert got.get(stage, 0.0) <= sum(n for _, n, s in obs if s == stage)
+
+
+def test_annotations_are_dealt_once_and_to_as_many_tasks_as_they_need(spark):
+    points = spark.createDataFrame([pt(str(k % 20), k, "a", "1") for k in range(100)], POINTS)
+    assert abundance.by_deployment(points, rows_per_task=10).rdd.getNumPartitions() == 11
+    plan = abundance.maxn_by_stage(points)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1, plan
