@@ -95,3 +95,28 @@ def test_one_large_campaign_spreads_over_many_tasks(spark):
     dense = zerofill.densify(samples, taxa, rows_per_task=10_000)
     sizes = [r["count"] for r in dense.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 200_000 and max(sizes) <= 50_000
+
+
+def _counted(spark, rows):
+    """Non-zero counts, and an accumulator of how many of them were computed."""
+    read = spark.sparkContext.accumulator(0)
+
+    def passing(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+    df = spark.createDataFrame(rows, "campaignid string, sample string, family string, genus string, species string, scientific string, count double")
+    return df.mapInPandas(passing, df.schema), read
+
+
+COUNTED = [("c", "1", "F", "G", "a", "F G a", 2.0), ("c", "2", "F", "G", "b", "F G b", 1.0), ("d", "1", "F", "G", "a", "F G a", 4.0)]
+
+
+def test_count_matrix_does_not_gather_a_campaign_in_one_task(spark):
+    positive, _ = _counted(spark, COUNTED)
+    samples = spark.createDataFrame([("c", "1"), ("c", "2"), ("d", "1"), ("e", "1")], "campaignid string, sample string")
+    matrix = zerofill.count_matrix(positive, samples)
+    assert "SortMergeJoin" not in matrix._jdf.queryExecution().executedPlan().toString()
+    assert {(r["campaignid"], r["sample"]): (r["counts"], r["total"]) for r in matrix.collect()} == {
+        ("c", "1"): ({"F G a": 2.0, "F G b": 0.0}, 2.0), ("c", "2"): ({"F G a": 0.0, "F G b": 1.0}, 1.0),
+        ("d", "1"): ({"F G a": 4.0}, 4.0), ("e", "1"): ({}, 0.0)}
