@@ -120,3 +120,13 @@ def test_count_matrix_does_not_gather_a_campaign_in_one_task(spark):
     assert {(r["campaignid"], r["sample"]): (r["counts"], r["total"]) for r in matrix.collect()} == {
         ("c", "1"): ({"F G a": 2.0, "F G b": 0.0}, 2.0), ("c", "2"): ({"F G a": 0.0, "F G b": 1.0}, 1.0),
         ("d", "1"): ({"F G a": 4.0}, 4.0), ("e", "1"): ({}, 0.0)}
+
+
+def test_region_abundance_reads_the_counts_once(spark):
+    positive, read = _counted(spark, COUNTED)
+    samples = spark.createDataFrame([("c", "1"), ("c", "2"), ("d", "1")], "campaignid string, sample string")
+    regions = spark.createDataFrame([("c", "1", "west"), ("d", "1", "west")], "campaignid string, sample string, marine_region string")
+    found = {(r["marine_region"], r["species"]): (r["n_samples"], r["n_present"], r["mean_count"])
+             for r in zerofill.region_abundance(positive, samples, regions).collect()}
+    assert found == {("west", "a"): (2, 2, 3.0), ("west", "b"): (1, 0, 0.0)}
+    assert read.value == len(COUNTED)
