@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quadrat.functions.columns import FLAG_YES, SAMPLE_KEY, TAXON
 from quadrat.operators.abundance import STAGE_KEY, frame_totals, successful_samples
+from quadrat.session import checkpoint_root
 
 # Zone names by the letters of their spellings.
 ZONES = {"fished": "Fished", "notake": "No-take"}
@@ -130,19 +133,36 @@ def length_by_zone(fish: DataFrame, zones: DataFrame) -> DataFrame:
         median["notake"].alias("median_no_take_mm"), F.max(gap).alias("largest_gap"))
 
 
-def taxa_by_effort(positive: DataFrame, deployments: DataFrame) -> DataFrame:
+def log_factorial(n: Column) -> Column:
+    """The natural logarithm of n!, for whole n from 0."""
+    x = F.greatest(n, F.lit(1)).cast("double")
+    series = x * F.ln(x) - x + F.ln(2 * math.pi * x) / 2 + (1 - (1 - 2 / (7 * x * x)) / (30 * x * x)) / (12 * x)
+    return F.when(n > 20, series).otherwise(F.ln(F.factorial(F.least(n, F.lit(20)).cast("int"))))
+
+
+def taxa_by_effort(positive: DataFrame, deployments: DataFrame, pairs_per_task: int = 5_000_000) -> DataFrame:
     """How many taxa a campaign would find on average with each smaller number of its deployments.
 
     A taxon seen in k of N deployments is missed by n of them with the chance
-    of drawing n from the N - k others.  Taxa with equal k share that chance,
-    which is a running product over n, so no choice of deployments is drawn.
+    of drawing all n from the N - k others, (N - k)! (N - n)! / (N! (N - k - n)!),
+    so no choice of deployments is drawn.  Taxa with equal k share that chance.
+    Each n meets the few k of its campaign in one place, where their taxa are
+    added up at once.
     """
     n_all = deployments.groupBy("campaignid").agg(F.count("*").alias("n_all"))
-    seen = positive.groupBy("campaignid", *TAXON).agg(F.count("*").alias("k")).groupBy("campaignid", "k").agg(F.count("*").alias("taxa"))
-    steps = (n_all.join(seen, "campaignid", "left").select("campaignid", "n_all", F.coalesce("k", F.lit(0)).alias("k"), F.coalesce("taxa", F.lit(0)).alias("taxa"))
-             .withColumn("n_samples", F.explode(F.sequence(F.lit(1).cast("long"), "n_all"))))
-    before = F.col("n_samples") - 1
-    others = F.greatest(F.col("n_all") - F.col("k") - before, F.lit(0)) / (F.col("n_all") - before)
-    so_far = Window.partitionBy("campaignid", "k").orderBy("n_samples").rowsBetween(Window.unboundedPreceding, 0)
-    missed = F.when(F.min(others).over(so_far) > 0, F.exp(F.sum(F.when(others > 0, F.ln(others))).over(so_far))).otherwise(0.0)
-    return steps.withColumn("found", F.col("taxa") * (1 - missed)).groupBy("campaignid", "n_samples").agg(F.sum("found").alias("expected_taxa"))
+    seen = (positive.groupBy("campaignid", *TAXON).agg(F.count("*").alias("k")).groupBy("campaignid", "k").agg(F.count("*").alias("taxa"))
+            .groupBy("campaignid").agg(F.collect_list(F.struct("k", "taxa")).alias("seen")))
+    # One row per campaign.
+    checkpoint_root(positive.sparkSession)
+    campaigns = n_all.join(seen, "campaignid", "left").checkpoint()
+    pairs = campaigns.agg(F.sum(F.col("n_all") * F.greatest(F.size("seen"), F.lit(1)))).first()[0] or 0
+    steps = campaigns.select("campaignid", "n_all", F.explode(F.sequence(F.lit(1).cast("long"), "n_all")).alias("n_samples"))
+    steps = (steps.repartition(pairs // pairs_per_task + 1, "campaignid", "n_samples")
+             .withColumn("drawn", log_factorial(F.col("n_all") - F.col("n_samples")) - log_factorial(F.col("n_all")))
+             .join(F.broadcast(campaigns.select("campaignid", "seen")), "campaignid")
+             .select("campaignid", "n_samples", "n_all", "drawn", F.explode_outer("seen").alias("s")))
+    others = F.col("n_all") - F.col("s.k")
+    left = others - F.col("n_samples")
+    missed = F.when(left >= 0, F.exp(log_factorial(others) + F.col("drawn") - log_factorial(left))).otherwise(0.0)
+    return (steps.select("campaignid", "n_samples", (F.col("s.taxa") * (1 - missed)).alias("found"))
+            .groupBy("campaignid", "n_samples").agg(F.coalesce(F.sum("found"), F.lit(0.0)).alias("expected_taxa")))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from itertools import combinations
 
 from quadrat.operators import abundance, comparisons
@@ -76,3 +78,16 @@ def test_taxa_by_effort_is_the_mean_over_all_choices(spark):
         choices = list(combinations(seen.values(), n))
         want["c", n] = sum(len(set("".join(choice))) for choice in choices) / len(choices)
     assert found.keys() == want.keys() and all(abs(found[k] - want[k]) < 1e-12 for k in want)
+
+
+def test_effort_curve_needs_no_ordered_window_and_stays_exact(spark):
+    n_all, counts = 60, {"a": 1, "b": 7, "c": 7, "d": 60}
+    deployments = spark.createDataFrame([("c", str(k)) for k in range(n_all)] + [("none", "1")], "campaignid string, sample string")
+    positive = spark.createDataFrame([("c", str(k), "F", "G", name) for name, n in counts.items() for k in range(n)],
+                                     "campaignid string, sample string, family string, genus string, species string")
+    curve = comparisons.taxa_by_effort(positive, deployments)
+    assert "Window" not in curve._jdf.queryExecution().executedPlan().toString()
+    found = {(r["campaignid"], r["n_samples"]): r["expected_taxa"] for r in curve.collect()}
+    assert found.pop(("none", 1)) == 0 and len(found) == n_all
+    for (_, n), taxa in found.items():
+        assert abs(taxa - sum(1 - math.comb(n_all - k, n) / math.comb(n_all, n) for k in counts.values())) < 1e-9
