@@ -97,3 +97,13 @@ def test_point_stream_passes_files_without_a_successful_deployment(spark, tmp_pa
         spark.createDataFrame([row], schema).write.mode("append").parquet(source)
         maxn_stream.run_maxn_stream(spark, source, samples, spark.createDataFrame([], schema).schema, *places)
     assert [(r["sample"], r["maxn"]) for r in maxn_stream.current_maxn(spark, places[0]).collect()] == [("good", 3.0)]
+
+
+def test_a_batch_takes_no_more_than_its_bytes(spark, tmp_path):
+    samples = spark.createDataFrame([(C, "1", "Yes")], "campaignid string, sample string, successful_count string")
+    source, places = str(tmp_path / "in"), (str(tmp_path / "out"), str(tmp_path / "state"))
+    for number in ("2", "3", "1"):
+        spark.createDataFrame([pt("1", 1, "a", number)], POINTS).coalesce(1).write.mode("append").parquet(source)
+    maxn_stream.run_maxn_stream(spark, source, samples, spark.createDataFrame([], POINTS).schema, *places, max_bytes_per_trigger=10)
+    assert sorted(name for name in os.listdir(f"{places[0]}/maxn") if "=" in name) == ["batch_id=-1", "batch_id=0", "batch_id=1", "batch_id=2"]
+    assert [r["maxn"] for r in maxn_stream.current_maxn(spark, places[0]).collect()] == [6.0]
