@@ -15,7 +15,7 @@ from quadrat.operators import (abundance, checks, comparisons, habitat, models,
                                taxonomy, zerofill)
 from quadrat.operators.abundance import successful_samples
 from quadrat.plans import audit, legacy, roundtrip, uploads
-from quadrat.session import run_folder
+from quadrat.session import checkpoint_dealt, run_folder
 from quadrat.sources.exports import stage
 from quadrat.sources.tables import SurveyTables, stream_source
 from quadrat.streaming import length_alerts, maxn_stream
@@ -206,8 +206,9 @@ def length_vs_maxn(spark: SparkSession, root: str) -> DataFrame:
     """Deployment-taxon pairs whose measured fish differ from MaxN."""
     t = _t(spark, root)
     samples = t.survey_samples
-    return zerofill.length_vs_maxn(zerofill.positive_counts(t.frame_points, samples),
-                                   zerofill.length_sums(t.stereo_lengths, samples),
+    # Both are read several times.
+    return zerofill.length_vs_maxn(checkpoint_dealt(zerofill.positive_counts(t.frame_points, samples)),
+                                   checkpoint_dealt(zerofill.length_sums(t.stereo_lengths, samples)),
                                    successful_samples(samples),
                                    successful_samples(samples, "successful_length"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from quadrat.plans import queries
 from quadrat.plans.audit import CHECK_ORDER
+from quadrat.session import checkpoint_dealt
 
 # Checks whose findings belong to one campaign, so a campaign's audit finds exactly its share.
 CAMPAIGN_LOCAL = ("duplicate_samples", "periods_without_end", "wrong_period_length",
@@ -42,3 +43,14 @@ def test_staged_intermediates_reload_unchanged(spark, data_root):
              "complete_count": queries.complete_count(spark, folder).count(),
              "complete_length": queries.complete_length(spark, folder).count()}
     assert got == {name: (n, n, 0, 0) for name, n in sizes.items()}
+
+
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_grouping_a_dealt_checkpoint_shuffles_nothing(spark):
+    rows = spark.createDataFrame([("c", "s1", "g", 1), ("c", "s2", "g", 2)], "campaignid string, sample string, genus string, n int")
+    kept = checkpoint_dealt(rows.repartition(3, "campaignid", "sample"))
+    assert "Exchange" not in plan_of(kept.groupBy("campaignid", "sample", "genus").count())
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
