@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quadrat.functions.columns import (FLAG_YES, SAMPLE_KEY, TAXON, finite, method_of,
-                                       null_safe_join, paste, strict_sum)
+                                       paste, strict_sum)
 from quadrat.operators.taxonomy import CORRECTED, apply_synonyms, length_bounds, unique_synonyms
 
 FLAGS = ("successful_count", "successful_length")
@@ -162,7 +162,9 @@ def count_length_reconciliation(count_up: DataFrame, length_up: DataFrame,
     c = count_up.groupBy(*keys).agg(F.sum("count").alias("maxn_total"))
     lg = (length_up.withColumnRenamed("opcode", "sample").groupBy(*keys)
           .agg(strict_sum("count").alias("n_lengths"), F.sum("count").alias("length_count_total")))
-    both = null_safe_join(c, lg, keys, "full")
+    # Each side has one row per key; stacked and grouped, rows already dealt by deployment stay where they are.
+    both = (c.unionByName(lg, allowMissingColumns=True).groupBy(*keys)
+            .agg(*[F.max(total).alias(total) for total in ("maxn_total", "n_lengths", "length_count_total")]))
     zero_l = F.lit(0).cast("long")
     out = both.select(
         *keys, F.coalesce("maxn_total", F.lit(0.0)).alias("maxn_total"),
@@ -179,9 +181,10 @@ def count_length_reconciliation(count_up: DataFrame, length_up: DataFrame,
 def lengths_without_count(length_up: DataFrame, count_up: DataFrame) -> DataFrame:
     """Taxa measured in a deployment but absent from its counts (NULL equal to NULL)."""
     keys = [*SAMPLE_KEY, *TAXON]
-    measured = length_up.select("campaignid", F.col("opcode").alias("sample"), *TAXON).distinct()
-    counted = count_up.select(*keys).distinct()
-    return null_safe_join(measured, counted, keys, "left_anti")
+    measured = length_up.select("campaignid", F.col("opcode").alias("sample"), *TAXON, F.lit(False).alias("counted"))
+    counted = count_up.select(*keys, F.lit(True).alias("counted"))
+    return (measured.unionByName(counted).groupBy(*keys).agg(F.max("counted").alias("counted"))
+            .where(~F.col("counted")).select(*keys))
 
 
 # --- taxonomy ---------------------------------------------------------------------
@@ -283,11 +286,12 @@ def over_range(fish: DataFrame, limit: float = RANGE_LIMIT_MM) -> DataFrame:
 def missing_codes(count_up: DataFrame, length_up: DataFrame) -> DataFrame:
     """Upload rows without a taxon code: how many, which species, how many deployment-taxa."""
     def one(df: DataFrame, source: str, sample_col: str) -> DataFrame:
-        nocode = df.where(F.col("caab_code").isNull())
+        nocode = (df.where(F.col("caab_code").isNull()).groupBy("campaignid", sample_col, *TAXON)
+                  .agg(F.count(F.lit(1)).alias("n")))
         return nocode.agg(
-            F.count(F.lit(1)).alias("n_rows"),
+            F.coalesce(F.sum("n"), F.lit(0).cast("long")).alias("n_rows"),
             F.array_join(F.array_sort(F.collect_set("species")), ", ").alias("species_list"),
-            F.count_distinct(F.struct("campaignid", sample_col, *TAXON)).alias("n_sample_taxa"),
+            F.count(F.lit(1)).alias("n_sample_taxa"),
         ).select(F.lit(source).alias("source"), "n_rows", "species_list", "n_sample_taxa")
     return one(count_up, "count", "sample").unionByName(one(length_up, "length", "opcode"))
 

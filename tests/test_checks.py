@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from quadrat.operators import checks, habitat
+from quadrat.session import checkpoint_dealt
 from tests.conftest import bag, rows_of
 
 PERIODS = ("campaignid string, sample string, period string, time_start double, time_end double, "
@@ -82,3 +83,14 @@ def test_wrong_point_count_example(spark):
     got = rows_of(habitat.wrong_point_count(pts, sheet)
                   .select("layer", "sample", "points_annotated", "expected"))
     assert got == [("habitat", "2", 40, 20)]
+
+
+def test_uploads_dealt_by_deployment_are_compared_where_they_are(spark):
+    counts = spark.createDataFrame([("c", "s1", "F", "g", "a", 2.0), ("c", "s1", None, "g", "b", 1.0)],
+                                   "campaignid string, sample string, family string, genus string, species string, count double")
+    lengths = spark.createDataFrame([("c", "s1", None, "g", "b"), ("c", "s2", "F", "g", "a"), ("c", "s2", "F", "g", "a")],
+                                    "campaignid string, opcode string, family string, genus string, species string")
+    found = checks.lengths_without_count(checkpoint_dealt(lengths.repartition(3, "campaignid", "opcode")),
+                                         checkpoint_dealt(counts.repartition(3, "campaignid", "sample")))
+    assert [tuple(r) for r in found.collect()] == [("c", "s2", "F", "g", "a")]
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
