@@ -16,9 +16,10 @@ from __future__ import annotations
 
 import csv
 import re
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -90,17 +91,19 @@ def list_exports(spark: SparkSession, folder: str, suffix: str) -> dict[str, str
 
 
 def read_headers(spark: SparkSession, paths: list[str], options: dict[str, str]) -> dict[str, tuple[str, ...]]:
-    """The column names in each file's first line, read from all files in one pass."""
-    lines = (spark.read.text(paths).where("_metadata.file_block_start = 0")
-             .select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("line"))
-             .groupBy("path").agg(F.min_by("value", "line").alias("header")))
+    """The column names in each file's first line; no more of a file is read, however large it is."""
     quote = options.get("quote") or None
-    found = {}
-    for path, header in lines.collect():
-        names = next(csv.reader([header.removeprefix("\ufeff")], delimiter=options.get("sep", ","), quotechar=quote,
-                                quoting=csv.QUOTE_MINIMAL if quote else csv.QUOTE_NONE))
-        found[unquote(path).split(":", 1)[-1].lstrip("/")] = tuple(names)
-    return {path: found.get(unquote(path).split(":", 1)[-1].lstrip("/"), ()) for path in paths}
+
+    @inheritable_thread_target(spark)
+    def header(path: str) -> tuple[str, ...]:
+        first = spark.read.text(path).where("_metadata.file_block_start = 0").head()
+        if first is None:
+            return ()
+        return tuple(next(csv.reader([first["value"].removeprefix("\ufeff")], delimiter=options.get("sep", ","), quotechar=quote,
+                                     quoting=csv.QUOTE_MINIMAL if quote else csv.QUOTE_NONE)))
+
+    with ThreadPoolExecutor(8) as pool:
+        return dict(zip(paths, pool.map(header, paths), strict=True))
 
 
 def copy_first_present(df: DataFrame, sources: dict[str, tuple[str, ...]]) -> DataFrame:

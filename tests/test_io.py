@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+
 from pyspark.sql import functions as F
 
 from quadrat.plans import jobs, roundtrip, uploads
@@ -54,6 +56,17 @@ def test_label_export_aliases(spark, tmp_path):
         [("C1", "S1", "u1", "Biota > Kelp")]
 
 
+def test_headers_are_found_without_reading_the_rows_below(spark, tmp_path):
+    # Made-up annotations, deliberately cut off in the middle: whoever reads on past the start fails.
+    rows = "".join(f"{hash((7, n))}\t{n}\n" for n in range(200_000))
+    whole = gzip.compress(f"OpCode\tFrame\n{rows}".encode())
+    cut, empty = tmp_path / "2024-04_Bay_stereo-BRUVs_Points.txt.gz", tmp_path / "2021-03_Bay_BOSS_Points.txt"
+    cut.write_bytes(whole[: len(whole) // 2])
+    empty.write_text("")
+    got = exports.read_headers(spark, [str(cut), str(empty)], exports.TAB_READ_OPTIONS)
+    assert got == {str(cut): ("OpCode", "Frame"), str(empty): ()}
+
+
 def test_upload_round_trip_keeps_rows_nulls_and_headers(spark, tmp_path):
     # Made-up upload rows with quotes, commas, a padded id and non-ASCII text.
     df = spark.createDataFrame(
