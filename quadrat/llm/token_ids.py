@@ -14,9 +14,13 @@ from array import array
 from collections.abc import Iterable
 from functools import lru_cache
 from itertools import islice
+from typing import TYPE_CHECKING
 
 import numpy as np
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: White space other than a single space or line breaks between printed characters; also the mark used here.
 _UNSAFE = re.compile(r"[\t\r\f\v\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\0]")
 _RUNS = ("  ", " \n", "\n ")
@@ -45,9 +49,7 @@ class TokenIds(dict[str, bytes]):
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
-        #: What the model sees of the space before a word, and whether it sees capitals.
-        self._space, self._capitals = "".join(self._parts(" a"))[:-1], self._parts("A") == ["A"]
+        self._tokenize, self._letters = self._tokenizer.model.tokenize, _Letters(self._tokenizer)
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; a null text has none."""
@@ -70,18 +72,26 @@ class TokenIds(dict[str, bytes]):
             ids = self[match[1]] + self[match[2]]
         else:
             # Past the tokenizer's bookkeeping of positions, which takes longer than finding a word's ids.
-            if piece.isascii():
-                parts = [(piece if self._capitals else piece.lower()).replace(" ", self._space)]
-            else:
-                parts = self._parts(piece)
-            ids = array("I", [token.id for part in parts for token in self._model.tokenize(part)]).tobytes()
+            ids = array("I", [token.id for token in self._tokenize(piece.translate(self._letters))]).tobytes()
         self[piece] = ids
         return ids
 
-    def _parts(self, text: str) -> list[str]:
-        """The strings that the tokenizer hands to its model."""
+
+class _Letters(dict[int, str]):
+    """What a tokenizer's model sees of each letter of a word and of the space before it."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer = tokenizer
+        self[ord(" ")] = self._seen(" a")[:-1]
+
+    def __missing__(self, letter: int) -> str:
+        seen = self[letter] = self._seen(chr(letter))
+        return seen
+
+    def _seen(self, text: str) -> str:
         normalizer = self._tokenizer.normalizer
-        return [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+        return "".join(part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text))
 
 
 def _cut(text: str) -> list[str]:

@@ -57,6 +57,13 @@ def test_token_ids_equal_whole_encoding(path):
         assert encoder.encode(texts) == [encoder.whole(t or "") for t in texts]
 
 
+def test_new_words_of_known_letters_are_encoded_by_the_model_alone():
+    encoder, whole = TokenIds(WORDS), TokenIds(WORDS).whole("x Étéà, àét")
+    encoder.encode(["x É, é t à"])
+    encoder._tokenizer = None
+    assert encoder.encode(["x Étéà, àét"]) == [whole]
+
+
 def test_packing_places_every_id_once(docs):
     pieces = packing.pack(docs, BYTES, capacity=64).collect()
     sequences, documents = defaultdict(list), defaultdict(list)
